@@ -7,6 +7,7 @@ twenty times faster than as many ``Column`` objects, each of which is a call int
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from math import isfinite
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,11 @@ def quoted(name: str) -> str:
 
 def number(value: float | None, sql_type: str = "double") -> str:
     """An exact SQL literal for a number, infinities, NaN and null included."""
-    text = "NULL" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return f"CAST(NULL AS {sql_type})"
+    if sql_type not in _FLOATING:
+        return f"CAST({int(value)} AS {sql_type})"
+    text = f"{float(value)!r}D" if isfinite(value) else f"'{value}'"
     return f"CAST({text} AS {sql_type})"
 
 

@@ -6,10 +6,10 @@ enough for the JIT compiler, and spreads the final merge over one task per colum
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import quoted
@@ -21,6 +21,8 @@ COLUMN_NAME = "column_name"
 VALUE = "value"
 VALUE_RANGE = "_value_range"
 
+_MERGE_LANES = 512
+
 
 def present_values(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """A row ``(*carry, column_no, value)`` per cell of ``columns`` that is not null or NaN."""
@@ -40,19 +42,6 @@ def name_columns(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(stats), COLUMN_NO, "left").drop(COLUMN_NO)
 
 
-def column_stats(
-    rows: DataFrame, columns: Sequence[str], statistics: Mapping[str, str]
-) -> DataFrame:
-    """Per ``column_name``: ``n_present`` and the named aggregates of its present ``value``s."""
-    aggregates = {"n_present": "count(*)", **statistics}
-    stats = (
-        present_values(rows, columns)
-        .groupBy(COLUMN_NO)
-        .agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
-    )
-    return name_columns(stats, columns).fillna(0, ["n_present"])
-
-
 @dataclass(frozen=True)
 class ColumnProfile:
     """How many cells of a column are missing and present, and the mean of the present ones."""
@@ -61,11 +50,15 @@ class ColumnProfile:
     n_present: int
     mean: float | None
 
+    @property
+    def n_rows(self) -> int:
+        """The size of the table."""
+        return self.n_missing + self.n_present
+
     @property
     def missing_share(self) -> float | None:
         """The share of missing cells, or ``None`` for an empty table."""
-        n_rows = self.n_missing + self.n_present
-        return self.n_missing / n_rows if n_rows else None
+        return self.n_missing / self.n_rows if self.n_rows else None
 
 
 def column_profiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, ColumnProfile]:
@@ -145,6 +138,29 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return _per_column(middle, columns, f"avg({VALUE})")
 
 
+def _merge_lane() -> Column:
+    """Each task builds a sketch, and lanes merge them first, so no task has to merge them all."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES)).alias("_lane")
+
+
+def approx_medians(rows: DataFrame, columns: Sequence[str], sketch_size: int = 6000) -> DataFrame:
+    """Per ``column_name``: the exact ``n_present`` and a ``median`` from a KLL quantile sketch.
+
+    No value is shuffled. The rank error is about ``3 / sketch_size`` at 99% confidence.
+    """
+    lanes = (
+        present_values(rows.select(*columns, _merge_lane()), columns, carry=["_lane"])
+        .groupBy(COLUMN_NO, "_lane")
+        .agg(F.expr("count(*) AS n"), F.expr(f"kll_sketch_agg_double({VALUE}, {sketch_size}) AS s"))
+    )
+    merged = f"kll_merge_agg_double(s, {sketch_size})"
+    stats = lanes.groupBy(COLUMN_NO).agg(
+        F.expr("sum(n) AS n_present"),
+        F.expr(f"kll_sketch_get_quantile_double({merged}, 0.5) AS median"),
+    )
+    return name_columns(stats, columns).fillna(0, ["n_present"])
+
+
 def frequent_values(
     rows: DataFrame, keys: Sequence[str], min_share: float, name: str = "n_rows"
 ) -> DataFrame:
@@ -157,12 +173,19 @@ def frequent_values(
     if not 0.00002 <= min_share <= 1:
         raise ValueError(f"the share must be from 0.00002 to 1, not {min_share}")
     tracked, reported = int(16 / min_share), int(2 / min_share)
-    key_type = rows.select(*keys).schema
-    items = rows.select(F.to_json(F.struct(*keys)).alias("item"))
-    sketch = items.selectExpr(f"approx_top_k(item, {reported}, {tracked}) AS top", "count(*) AS n")
+    # Spark fails to combine zero sketches, so an empty table still yields one, of a null item.
+    placeholder = literal_table(rows.sparkSession, [(None, 0)], "item string, _lane int")
+    lanes = (
+        rows.select(F.to_json(F.struct(*keys)).alias("item"), _merge_lane())
+        .union(placeholder)
+        .groupBy("_lane")
+        .agg(F.expr("count(item) AS n"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS s"))
+    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(s, {tracked}), {reported})"
     return (
-        sketch.selectExpr("inline(top)", "n")
-        .where(F.col("count") >= 0.75 * min_share * F.col("n"))
-        .select(F.from_json("item", key_type).alias("key"), F.col("count").alias(name))
-        .select("key.*", name)
+        lanes.selectExpr(f"{top} AS top", "sum(n) AS n")
+        .selectExpr("inline(top)", "n")
+        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("n")))
+        .select(F.from_json("item", rows.select(*keys).schema).alias("key"), "count")
+        .select("key.*", F.col("count").alias(name))
     )

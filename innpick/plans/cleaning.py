@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from innpick.functions.expressions import derive
 from innpick.functions.ids import any_malformed, checked_id_number
-from innpick.operators.distributions import COLUMN_NAME, VALUE, column_profiles, column_stats
+from innpick.operators.distributions import COLUMN_NAME, approx_medians, column_profiles
 from innpick.operators.imputation import CONSTANT, MEAN, MEDIAN, Imputer, rules_by_name
 from innpick.schema import (
     ID_COLUMNS,
@@ -94,10 +94,9 @@ def save_fill_values(offers: DataFrame, table: Table) -> DataFrame:
     return table.replace(literal_table(offers.sparkSession, report, schema))
 
 
-def save_approx_medians(offers: DataFrame, table: Table, rank_error: float = 0.0005) -> DataFrame:
+def save_approx_medians(offers: DataFrame, table: Table) -> DataFrame:
     """Store a sketched median of every column as its fill value: one pass, no shuffle of values."""
-    median = f"percentile_approx({VALUE}, 0.5, {round(1 / rank_error)})"
-    report = column_stats(offers, VALUE_COLUMNS, {"fill_value": median})
+    report = approx_medians(offers, VALUE_COLUMNS).withColumnRenamed("median", "fill_value")
     return table.replace(report.withColumn("fill_rule", F.lit(MEDIAN)))
 
 

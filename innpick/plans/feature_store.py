@@ -19,7 +19,7 @@ from innpick.operators.group_features import (
 )
 from innpick.operators.grouping import add_group_features
 from innpick.schema import KEY_COLUMNS, ORDER, ROOM, ROOM_TYPE, SEQ
-from innpick.sources.tables import Table
+from innpick.sources.tables import Table, staged
 
 ROW_IDENTITY = (SEQ, ORDER)
 
@@ -34,7 +34,8 @@ class SavedFeatures:
 
 def offer_features(cleaned: DataFrame) -> DataFrame:
     """``seq``, ``orderid`` and the 19 order and room-type features, narrowed to 32 bits."""
-    features = add_group_features(keep(cleaned, [SEQ, *GROUP_FEATURE_INPUTS]), OFFER_FAMILIES)
+    inputs = staged(keep(cleaned, [SEQ, *GROUP_FEATURE_INPUTS]))
+    features = add_group_features(inputs, OFFER_FAMILIES)
     return narrow_types(keep(features, [*ROW_IDENTITY, *OFFER_FEATURES]), except_for=ROW_IDENTITY)
 
 
@@ -78,7 +79,8 @@ def model_group_features(cleaned: DataFrame, table: Table) -> SavedFeatures:
     identity = (*ROW_IDENTITY, "inputs_hash")
 
     def compute(source: DataFrame) -> DataFrame:
-        return keep(add_group_features(source, MODEL_FAMILIES), [*identity, *GROUP_FEATURES])
+        features = add_group_features(staged(source), MODEL_FAMILIES)
+        return keep(features, [*identity, *GROUP_FEATURES])
 
     return reuse_or_compute(rows, compute, table, identity=identity)
 

@@ -7,16 +7,28 @@ a :class:`FeatureRecipe`, from which later offers get the same columns on the sa
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from innpick.functions.expressions import derive, keep, narrow_types
 from innpick.functions.row_features import ROW_FEATURES
-from innpick.operators.distributions import column_profiles
-from innpick.operators.group_features import GROUP_FEATURES, OFFER_COUNT
-from innpick.operators.imputation import Imputer, fill_with
+from innpick.operators.distributions import ColumnProfile, column_profiles
+from innpick.operators.group_features import (
+    GROUP_FEATURE_INPUTS,
+    GROUP_FEATURES,
+    MODEL_FAMILIES,
+    OFFER_COUNT,
+)
+from innpick.operators.grouping import add_group_features
+from innpick.operators.imputation import (
+    MEAN,
+    Imputer,
+    fill_with,
+    fill_with_group_means,
+    rules_by_name,
+)
 from innpick.plans.cleaning import (
     fit_imputer,
     quarantine_malformed,
@@ -24,10 +36,10 @@ from innpick.plans.cleaning import (
     with_id_numbers,
 )
 from innpick.plans.feature_store import attach_by_seq, model_group_features
-from innpick.schema import ID_COLUMNS, SEQ, SchemaError
+from innpick.schema import ID_COLUMNS, LABEL, SEQ, UNKNOWN_CODE, VALUE_COLUMNS, SchemaError
 from innpick.session import run_together
 from innpick.sources.folders import VersionedFolder
-from innpick.sources.tables import Table
+from innpick.sources.tables import Table, staged
 
 DERIVED_FEATURES = (*ROW_FEATURES, *GROUP_FEATURES)
 
@@ -36,18 +48,15 @@ DERIVED_FEATURES = (*ROW_FEATURES, *GROUP_FEATURES)
 class FeatureRecipe:
     """What was learned from the training offers.
 
-    ``feature_means`` lists the derived columns in order, each with the value for its gaps.
+    ``features`` names the derived columns in order. ``final_fills`` has a value for every column,
+    raw or derived, that can still have gaps after cleaning.
     """
 
     imputer: Imputer
-    feature_means: Mapping[str, float | None]
+    features: tuple[str, ...]
+    final_fills: Mapping[str, float]
     n_training_rows: int
 
-    @property
-    def features(self) -> tuple[str, ...]:
-        """The names of the derived columns, in order."""
-        return tuple(self.feature_means)
-
     @property
     def needs_groups(self) -> bool:
         """Whether some feature depends on other rows, which rules out scoring a stream."""
@@ -56,7 +65,8 @@ class FeatureRecipe:
     @classmethod
     def from_document(cls, document: dict) -> FeatureRecipe:
         """The inverse of ``dataclasses.asdict``."""
-        return cls(**{**document, "imputer": Imputer(**document["imputer"])})
+        typed = {"imputer": Imputer(**document["imputer"]), "features": tuple(document["features"])}
+        return cls(**{**document, **typed})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the recipe as a new version under ``path``."""
@@ -70,7 +80,9 @@ class FeatureRecipe:
         return cls.from_document(folder.document(folder.latest()))
 
 
-def fit_recipe(offers: DataFrame, group_table: Table | None) -> tuple[FeatureRecipe, DataFrame | None]:
+def fit_recipe(
+    offers: DataFrame, group_table: Table | None
+) -> tuple[FeatureRecipe, DataFrame | None]:
     """Learn the recipe from raw training offers, and return it with their group features.
 
     The group features are saved in ``group_table``. Without one the recipe has row features only.
@@ -80,37 +92,43 @@ def fit_recipe(offers: DataFrame, group_table: Table | None) -> tuple[FeatureRec
     imputer = fit_imputer(numbered)
     cleaned = imputer.apply(numbered)
 
-    def profile_rows() -> dict:
-        return column_profiles(derive(cleaned, ROW_FEATURES), list(ROW_FEATURES))
+    def profile_rows() -> dict[str, ColumnProfile]:
+        # Only a division or a column without any value leaves gaps, and the schema tells which.
+        rows = derive(cleaned, ROW_FEATURES).drop(SEQ, LABEL, *ID_COLUMNS)
+        return column_profiles(rows, [field.name for field in rows.schema if field.nullable])
 
-    def profile_groups() -> tuple[dict, DataFrame | None]:
+    def profile_groups() -> tuple[dict[str, ColumnProfile], DataFrame | None]:
         if group_table is None:
             return {}, None
         saved = model_group_features(cleaned, group_table).rows
         return column_profiles(saved, GROUP_FEATURES), saved
 
     of_rows, (of_groups, groups) = run_together(offers.sparkSession, [profile_rows, profile_groups])
-    profiles = {**of_rows, **of_groups}
-    means = {name: profile.mean for name, profile in profiles.items()}
-    n_rows = max(profile.n_missing + profile.n_present for profile in profiles.values())
-    return FeatureRecipe(imputer, means, n_rows), groups
-
-
-def featurize(offers: DataFrame, recipe: FeatureRecipe, groups: DataFrame | None = None) -> DataFrame:
+    recipe = FeatureRecipe(
+        imputer,
+        features=(*ROW_FEATURES, *of_groups),
+        final_fills={name: column.mean or 0.0 for name, column in (of_rows | of_groups).items()},
+        n_training_rows=of_rows["discount_ratio"].n_rows,
+    )
+    return recipe, groups
+
+
+def featurize(
+    offers: DataFrame, recipe: FeatureRecipe, groups: DataFrame | None = None
+) -> DataFrame:
     """Clean raw offers, derive the row features and attach ``groups``, the offers' group features.
 
     Remaining gaps take the training mean, or 0 if training had no value. Arithmetic is in double
     precision, and narrowing comes last. Without ``groups`` the offers may be a stream.
     """
-    rows = derive(recipe.imputer.apply(with_id_numbers(offers)), ROW_FEATURES)
+    features = (*ROW_FEATURES, *(() if groups is None else GROUP_FEATURES))
+    if features != recipe.features:
+        raise SchemaError(f"features {features} differ from those of training, {recipe.features}")
+    rows = with_id_numbers(offers)
     if groups is not None:
-        rows = attach_by_seq(rows, keep(groups, [SEQ, *GROUP_FEATURES]))
-    derived = tuple(rows.columns[len(offers.columns) :])
-    if derived != recipe.features:
-        raise SchemaError(f"features {derived} differ from those of training, {recipe.features}")
-    fills = {name: 0.0 for name, value in recipe.imputer.values.items() if value is None}
-    fills.update({name: mean or 0.0 for name, mean in recipe.feature_means.items()})
-    return narrow_types(fill_with(rows, fills), except_for=[SEQ, *ID_COLUMNS])
+        rows = attach_by_seq(rows, groups)
+    rows = fill_with(derive(recipe.imputer.apply(rows), ROW_FEATURES), recipe.final_fills)
+    return narrow_types(keep(rows, [*offers.columns, *features]), except_for=[SEQ, *ID_COLUMNS])
 
 
 def scoring_features(offers: DataFrame, recipe: FeatureRecipe, group_table: Table) -> DataFrame:
@@ -127,6 +145,32 @@ def scoring_features(offers: DataFrame, recipe: FeatureRecipe, group_table: Tabl
     return featurize(offers, recipe, derive(groups, {OFFER_COUNT: scaled}))
 
 
+def features_within(offers: DataFrame, scope: str) -> DataFrame:
+    """The feature table with each part of the offers, named by ``scope``, treated on its own.
+
+    All fill values and group statistics come from the row's own part, such as a chunk or a day, so
+    the result is that of building the features part by part. Ids must already be numbers.
+    """
+    rules = rules_by_name(VALUE_COLUMNS)
+    by_mean = [name for name, rule in rules.items() if rule == MEAN]
+    by_constant = {name: UNKNOWN_CODE for name, rule in rules.items() if rule != MEAN}
+    cleaned = fill_with(fill_with_group_means(offers, [scope], by_mean), by_constant)
+    rows = staged(derive(cleaned, ROW_FEATURES))
+    families = [family.within(scope) for family in MODEL_FAMILIES]
+    groups = staged(add_group_features(keep(rows, [SEQ, scope, *GROUP_FEATURE_INPUTS]), families))
+
+    def without_gaps(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        gaps = [name for name, found in column_profiles(table, columns).items() if found.n_missing]
+        types = dict(table.dtypes)
+        filled = fill_with_group_means(table, [scope], gaps)
+        return derive(filled, {name: f"{types[name]}(coalesce({name}, 0))" for name in gaps})
+
+    table = attach_by_seq(
+        without_gaps(rows, [*by_mean, *ROW_FEATURES]), without_gaps(groups, GROUP_FEATURES)
+    )
+    return narrow_types(table, except_for=[SEQ, scope, *ID_COLUMNS])
+
+
 def build_training_features(offers: DataFrame, output: str) -> DataFrame:
     """Write ``features``, ``recipe``, ``group_features`` and ``quarantine`` under ``output``."""
     spark = offers.sparkSession

@@ -169,6 +169,17 @@ class TuningPlan:
         for trial in self.trials:
             self.start.with_settings(trial)
 
+    @classmethod
+    def from_document(cls, document: dict) -> TuningPlan:
+        """A plan from JSON, where a grid gives each setting as ``[start, stop, step]``."""
+        parts = dict(document, start=cls.start.with_settings(document.get("start", {})))
+        if "grids" in document:
+            parts["grids"] = [
+                {name: tuning.steps(*span) for name, span in grid.items()}
+                for grid in document["grids"]
+            ]
+        return cls(**parts)
+
 
 def tune(data: TrainingSet, plan: TuningPlan, output: str) -> DataFrame:
     """Choose the tree count, search the grids, and keep the best trial as ``<output>/model``.

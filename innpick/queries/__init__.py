@@ -5,3 +5,39 @@ writes goes to a new folder under ``spark.checkpoint.dir``; call :mod:`innpick.p
 choose the place. The ``*_sql`` module beside a query module states the same results in DuckDB SQL,
 and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERY_MODULES = (
+    "ingest",
+    "cleaning",
+    "splits",
+    "row_features",
+    "group_features",
+    "feature_tables",
+    "encoding",
+    "models",
+    "picks",
+    "metrics",
+    "audits",
+    "streams",
+)
+
+
+def find_queries() -> dict[str, Query]:
+    """All queries by name: the public functions of the query modules."""
+    modules = [import_module(f"{__name__}.{name}") for name in QUERY_MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -40,6 +40,12 @@ def clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep(cleaning.clean_offers(offers, new_run_folder(spark, "clean")), SHOWN_LABELLED)
 
 
+def impute_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned offers with the mode as fallback, so that ranks and stars stay whole numbers."""
+    offers = read_table(spark, data_dir, "train_offers")
+    return keep(cleaning.cleaned(offers, fallback=imputation.MODE), SHOWN_LABELLED)
+
+
 def fit_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save each column's fill value, so that later data is cleaned the same way."""
     table = Table(spark, new_run_folder(spark, "fill-values"))

@@ -38,6 +38,12 @@ IMPUTE_MODE = f"""
     WITH offers AS {TRAIN_OFFERS}
     SELECT seq, {each(f"coalesce($c, {_MODE}) AS $c", FALLBACK_COLUMNS)} FROM offers"""
 
+IMPUTE_BY_RULE = f"""
+    WITH offers AS {well_formed("train_offers")},
+    by_mode AS (SELECT seq, {each(f"coalesce($c, {_MODE}) AS $c", FALLBACK_COLUMNS)} FROM offers),
+    by_name AS (SELECT * EXCLUDE ({each("$c", FALLBACK_COLUMNS)}) FROM {filled("offers", "offers")})
+    SELECT {each("$c", SHOWN_LABELLED)} FROM by_name JOIN by_mode USING (seq)"""
+
 IMPUTE_MEDIAN = f"""
     WITH offers AS {TRAIN_OFFERS}
     SELECT seq,

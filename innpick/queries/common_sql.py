@@ -71,10 +71,13 @@ def cells(table: str, *carry: str) -> str:
         FROM {table})"""
 
 
-TRAIN_OFFERS = without_nan("train_offers")
+def chunked(table: str) -> str:
+    """A table with each row's number and its chunk, one of eight."""
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY seq) AS row_no,
+            ((row_no - 1) // ((count(*) OVER () + 7) // 8))::INT AS chunk_no
+        FROM {table})"""
 
-# The training offers with their row number and their chunk, one of eight.
-CHUNKED_OFFERS = f"""(
-    SELECT *, row_number() OVER (ORDER BY seq) AS row_no,
-        ((row_number() OVER (ORDER BY seq) - 1) // ((count(*) OVER () + 7) // 8))::INT AS chunk_no
-    FROM {TRAIN_OFFERS})"""
+
+TRAIN_OFFERS = without_nan("train_offers")
+CHUNKED_OFFERS = chunked(TRAIN_OFFERS)

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from innpick.queries.common_sql import aliased, each, filled, well_formed, without_nan
+from innpick.queries.common_sql import (
+    CODE_COLUMNS,
+    MEAN_COLUMNS,
+    aliased,
+    chunked,
+    each,
+    filled,
+    well_formed,
+    without_nan,
+)
 from innpick.queries.group_features_sql import GROUP_FEATURE_EXPRESSIONS, OFFER_FEATURE_EXPRESSIONS
 from innpick.queries.overview import SHOWN_FEATURES, SHOWN_TRAINING_FEATURES
 from innpick.queries.row_features_sql import ROW_FEATURE_EXPRESSIONS
@@ -51,6 +60,25 @@ BUILD_SCORING_FEATURES = f"""
         {_finished(SHOWN_FEATURES, basic_room_size="FLOAT")}
     FROM test_features t JOIN train_means m ON true"""
 
+_CHUNK_MEAN = "avg($c) OVER (PARTITION BY chunk_no)"
+_FINISHED_BY_CHUNK = aliased(
+    {
+        name: each(f"coalesce($c, {_CHUNK_MEAN}, 0)::{_narrow_type(name)}", [name])
+        for name in SHOWN_TRAINING_FEATURES
+        if name in _FILLED_COLUMNS
+    }
+)
+BUILD_FEATURES_BY_CHUNK = f"""
+    WITH cleaned AS (
+        SELECT * REPLACE (
+            {each("coalesce($c, 10) AS $c", CODE_COLUMNS)},
+            {each(f"coalesce($c, {_CHUNK_MEAN}) AS $c", MEAN_COLUMNS)})
+        FROM {chunked(well_formed("train_offers"))})
+    SELECT seq, orderid, uid, basicroomid, roomid, orderlabel, {_FINISHED_BY_CHUNK}, chunk_no
+    FROM (
+        SELECT *, {aliased(_DERIVED).replace("PARTITION BY", "PARTITION BY chunk_no,")}
+        FROM cleaned)"""
+
 _OFFER_FEATURES = aliased(
     {name: f"({sql})::{_narrow_type(name)}" for name, sql in OFFER_FEATURE_EXPRESSIONS.items()}
 )

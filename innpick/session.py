@@ -8,31 +8,41 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these. The offer tables are wide, and the JVM only interprets generated
-# methods above 8000 bytes, so Spark is told to split such code instead.
+# No result depends on these. They suit wide rows: such rows are not sorted for a join whose other
+# side is measured to fit in memory, and generated methods too long for the JIT compiler are split.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
+def job_session() -> SparkSession:
+    """The session for a job. Whatever ``spark-submit`` or the cluster sets takes precedence."""
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def local_session(cores: int = 4, memory: str = "8g", **settings: str) -> SparkSession:
     """A session on this machine, for tests and small runs."""
     local = {
         "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
-        "spark.ui.enabled": "false",
+        "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("innpick")

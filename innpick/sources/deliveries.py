@@ -84,22 +84,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data_lines = (
         attach_group_stats(lines, _file_layouts(lines), ["file_name"])
         .where(f"{SEQ} != header_seq AND line NOT IN ('', char(13))")
-        .withColumn("fields", F.expr(_fields("line")))
+        .selectExpr("*", f"{_fields('line')} AS fields")
     )
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    bound = "transform(positions, position -> get(fields, position))"
-    cells = f"transform({bound}, cell -> IF(cell IN ({markers}), NULL, cell))"
-    # Without the generator, a later filter would be pushed below the split and repeat it per cell.
     texts = data_lines.selectExpr(
-        "*", f"inline(array(struct(size(fields), {cells}))) AS (n_fields, cells)"
-    ).selectExpr(
         SEQ,
         "file_name",
         "line",
-        "n_fields",
+        "size(fields) AS n_fields",
         "n_header_fields",
         "has_all_columns",
-        *(f"cells[{i}] AS {name}" for i, name in enumerate(OFFER_TYPES)),
+        *(f"{_cell(column_no)} AS {name}" for column_no, name in enumerate(OFFER_TYPES)),
     )
     reason = f"""CASE
         WHEN NOT has_all_columns THEN 'missing_column'
@@ -107,10 +101,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN {any_malformed(ID_COLUMNS)} THEN 'bad_id'
         WHEN NOT ({" AND ".join(map(_all_valid, NUMBER_PATTERNS))}) THEN 'bad_number'
     END"""
-    return derive(texts, {"reason": reason}).selectExpr(
-        *REJECT_TYPES,
-        *(f"{kind}(IF(reason IS NULL, {name}, NULL)) AS {name}" for name, kind in OFFER_TYPES.items()),
-    )
+    # The generator stops a filter on the reason from sinking down and splitting once per cell.
+    judged = texts.selectExpr("*", f"explode(array({reason})) AS reason")
+    typed = (f"{kind}(IF(reason IS NULL, {n}, NULL)) AS {n}" for n, kind in OFFER_TYPES.items())
+    return judged.selectExpr(*REJECT_TYPES, *typed)
 
 
 def _fields(line: str) -> str:
@@ -118,6 +112,12 @@ def _fields(line: str) -> str:
     return f"split({unix_line}, char(9), -1)"
 
 
+def _cell(column_no: int) -> str:
+    field = f"get(fields, positions[{column_no}])"
+    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
+    return f"IF({field} IN ({markers}), NULL, {field})"
+
+
 def _file_layouts(lines: DataFrame) -> DataFrame:
     """Per file, where its header puts each offer column; -1 for one that is absent or unwanted."""
     headers = group_stats(

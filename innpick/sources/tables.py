@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from innpick.session import new_run_folder
 from innpick.sources.folders import Version, VersionedFolder
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_CHANGES = "changes-"
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
@@ -37,7 +37,7 @@ class Table:
         """The rows of the last finished write."""
         return self.spark.read.parquet(self.folder.latest().path)
 
-    def replace(self, rows: DataFrame, label: str = _SNAPSHOT) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "snapshot") -> DataFrame:
         """Make ``rows`` the table's content and return them as stored.
 
         The rows and the label become visible together, and the rows may derive from the table.
@@ -47,8 +47,13 @@ class Table:
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
-class KeyedTable:
-    """A table that takes frequent small upserts at a cost that follows the change, not the table.
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, as Parquet so that readers can skip columns."""
+    return Table(rows.sparkSession, new_run_folder(rows.sparkSession, "staged")).replace(rows)
+
+
+class KeyedTable(Table):
+    """A table that also takes upserts, at a cost that follows the change and not the table.
 
     An upsert stores just its rows, and readers take each key's rows from the newest write that has
     the key. After ``max_change_sets`` upserts the table is written whole, to keep reading cheap.
@@ -57,36 +62,35 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], max_change_sets: int = 16
     ):
-        self.spark = spark
-        self.folder = VersionedFolder(spark, path)
+        super().__init__(spark, path)
         self.key = list(key)
         self.max_change_sets = max_change_sets
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows of the keys in ``rows``, and return ``rows`` as stored.
+    def labels(self) -> set[str]:
+        return {label.removeprefix(_CHANGES) for label in super().labels()}
 
-        Doing so twice is harmless, so a micro-batch can be replayed after a stop.
-        """
+    def upsert(self, rows: DataFrame, label: str = "upsert") -> None:
+        """Replace all rows of the keys in ``rows``. Doing so twice is harmless."""
         if len(self._live_versions()) > self.max_change_sets:
-            marking_writer(self.read()).parquet(self.folder.next_path(_SNAPSHOT))
-        path = self.folder.next_path(_CHANGES)
-        marking_writer(rows).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+            self.replace(self.read())
+        marking_writer(rows).parquet(self.folder.next_path(_CHANGES + label))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that share its key columns' values."""
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``keys_of``, only those whose key occurs in it."""
         paths = [version.path for version in self._live_versions()]
         if not paths:
             raise FileNotFoundError(f"no finished write in {self.folder.path}")
         version = F.regexp_extract("_metadata.file_path", r"/v([0-9]{8})-[^/]+/[^/]+$", 1)
         rows = self.spark.read.parquet(*paths).withColumn("_version", version)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        if keys_of is not None:
+            same_key = [rows[name].eqNullSafe(keys_of[name]) for name in self.key]
+            rows = rows.join(keys_of, same_key, "left_semi")
+        # A key has one set of rows per live version, so this window stays small.
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         ranked = rows.withColumn("_age", F.rank().over(newest_first))
         return ranked.where("_age = 1").drop("_version", "_age")
 
     def _live_versions(self) -> list[Version]:
         versions = self.folder.finished()
-        snapshots = [version.number for version in versions if version.label == _SNAPSHOT]
-        return [version for version in versions if version.number >= max(snapshots, default=0)]
+        whole = [version.number for version in versions if not version.label.startswith(_CHANGES)]
+        return [version for version in versions if version.number >= max(whole, default=0)]

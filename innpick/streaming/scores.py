@@ -13,17 +13,19 @@ from innpick.functions.expressions import nan_to_null
 from innpick.operators.metrics import hit_rates_of_picks
 from innpick.operators.ranking import pick_best
 from innpick.schema import LABEL, ORDER, ROOM, SCORE, SEQ
+from innpick.session import checkpointed
 from innpick.sources.tables import KeyedTable, Table
 from innpick.streaming.sinks import StreamingJob, on_each_batch
 
 SESSION_GAP_MINUTES = 30
 
 _FIRST, _LAST = "first_scored_at", "last_scored_at"
+_PICK = (SEQ, ROOM, SCORE)
 
 
 def track_picks(scores: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
     """Keep each order's best-scored offer in ``<output>/picks``."""
-    picks = pick_best(nan_to_null(scores), [ORDER], [SEQ, ROOM, SCORE], {_LAST: "max(scored_at)"})
+    picks = pick_best(nan_to_null(scores), [ORDER], _PICK, {_LAST: "max(scored_at)"})
     table = KeyedTable(scores.sparkSession, f"{output}/picks", [ORDER])
     return StreamingJob([on_each_batch(picks, "update", table.upsert, output, interval)], table.read)
 
@@ -37,38 +39,49 @@ def track_session_picks(
     """Keep a pick for each burst of scoring of an order in ``<output>/sessions``.
 
     A late row may join two sessions, which Spark's session windows cannot report as an update. So
-    the stream summarises fixed time slots as long as the gap, inside which no session can end, and
-    the sessions of the orders that a micro-batch touched are rebuilt from their slots. The busiest
-    order is thus spread over time slots, and meets in one task only as one row per slot.
+    each micro-batch is summarised in time slots as long as the gap, inside which no session can
+    end, and the slots are merged with the stored sessions of their orders. The busiest order thus
+    meets in one task only as a row per slot and session.
     """
-    spark = scores.sparkSession
-    slot = F.window("scored_at", f"{gap_minutes} minutes")["start"]
-    slots = pick_best(
-        nan_to_null(scores).dropDuplicates([SEQ]).withColumn("slot", slot),
-        [ORDER, "slot"],
-        [SEQ, ROOM, SCORE],
-        {_FIRST: "min(scored_at)", _LAST: "max(scored_at)", "n_offers": "count(*)"},
-    )
-    slot_table = KeyedTable(spark, f"{output}/slots", [ORDER, "slot"])
-    session_table = KeyedTable(spark, f"{output}/sessions", [ORDER])
+    table = KeyedTable(scores.sparkSession, f"{output}/sessions", [ORDER])
+    slot = F.window("scored_at", f"{gap_minutes} minutes")
+    spans = {_FIRST: "min(scored_at)", _LAST: "max(scored_at)", "n_offers": "count(*)"}
+
+    def merge(arrivals: DataFrame, label: str) -> None:
+        new_rows = arrivals.where("is_new").withColumn("slot", slot)
+        pieces = checkpointed(pick_best(new_rows, [ORDER, "slot"], _PICK, spans).drop("slot"))
+        merged_before = table.labels()
+        if label in merged_before:
+            return
+        if merged_before:
+            pieces = pieces.unionByName(table.read(keys_of=pieces))
+        table.upsert(_join_into_sessions(pieces, gap_minutes), label)
+
+    query = on_each_batch(_arrivals(scores), "update", merge, output, interval)
+    return StreamingJob([query], lambda: table.read().select(ORDER, *spans, ROOM, SCORE))
 
-    def rebuild_sessions(changed_slots: DataFrame) -> None:
-        touched = slot_table.upsert(changed_slots).select(ORDER)
-        session_table.upsert(_sessions(slot_table.read(matching=touched), gap_minutes))
 
-    query = on_each_batch(slots, "update", rebuild_sessions, output, interval)
-    return StreamingJob([query], session_table.read)
+def _arrivals(scores: DataFrame) -> DataFrame:
+    """Each row once, with ``is_new`` false if an earlier micro-batch has brought it already.
+
+    Unlike ``dropDuplicates``, an aggregate combines a flood of copies before the shuffle. In a
+    stream, ``current_timestamp`` is fixed per micro-batch, also across a replay.
+    """
+    stamped = nan_to_null(scores).withColumn("arrived_at", F.current_timestamp())
+    return stamped.groupBy(ORDER, "scored_at", *_PICK).agg(
+        F.expr("min(arrived_at) = max(arrived_at) AS is_new")
+    )
 
 
-def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_time = Window.partitionBy(ORDER).orderBy("slot")
-    resumes_by = F.lag(_LAST).over(in_time) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    numbered = slots.withColumn("after_gap", F.col(_FIRST) > resumes_by).withColumn(
+def _join_into_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    in_time = Window.partitionBy(ORDER).orderBy(_FIRST, SEQ)
+    reached = F.max(_LAST).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col(_FIRST) > reached + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    numbered = pieces.withColumn("after_gap", after_gap).withColumn(
         "session_no", F.count_if("after_gap").over(in_time)
     )
     spans = {_FIRST: f"min({_FIRST})", _LAST: f"max({_LAST})", "n_offers": "sum(n_offers)"}
-    sessions = pick_best(numbered, [ORDER, "session_no"], [ROOM, SCORE], spans)
-    return sessions.select(ORDER, *spans, ROOM, SCORE)
+    return pick_best(numbered, [ORDER, "session_no"], _PICK, spans).drop("session_no")
 
 
 def track_hit_rates(scores: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
@@ -79,7 +92,7 @@ def track_hit_rates(scores: DataFrame, output: str, interval: str | None = None)
     picks = pick_best(scores, ["trial_no", ORDER], [LABEL])
     table = Table(scores.sparkSession, f"{output}/hit_rates")
 
-    def publish(current_picks: DataFrame) -> None:
-        table.replace(hit_rates_of_picks(current_picks, ["trial_no"]))
+    def publish(current_picks: DataFrame, label: str) -> None:
+        table.replace(hit_rates_of_picks(current_picks, ["trial_no"]), label)
 
     return StreamingJob([on_each_batch(picks, "complete", publish, output, interval)], table.read)

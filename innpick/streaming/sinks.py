@@ -1,7 +1,7 @@
 """Start streaming writes that resume after a stop with no row lost or counted twice.
 
 Spark replays the micro-batch that a stop cut off. The file sink ignores the replay's duplicates,
-and every other write here is a replacement or an upsert, which may safely happen twice.
+replacements and upserts may safely happen twice, and merges recognise a replay by its label.
 """
 
 from __future__ import annotations
@@ -50,10 +50,15 @@ def append_files(rows: DataFrame, output: str, name: str, interval: str | None)
 def on_each_batch(
     rows: DataFrame,
     mode: str,
-    write: Callable[[DataFrame], object],
+    write: Callable[[DataFrame, str], object],
     output: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand an aggregate to ``write``: its changed rows in mode ``update``, all in ``complete``."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: write(batch))
+    """Hand an aggregate to ``write``, with a label that a replay of the micro-batch has too.
+
+    Mode ``update`` gives the rows that changed, and ``complete`` gives all.
+    """
+    writer = rows.writeStream.outputMode(mode).foreachBatch(
+        lambda batch, batch_id: write(batch, f"batch-{batch_id}")
+    )
     return _start(writer, f"{output}/checkpoints/state", interval)

@@ -11,7 +11,7 @@ from tests.awkward_data import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, memory="6g")
+    session = local_session(4, memory="4g")
     yield session
     session.stop()
 
