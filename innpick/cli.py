@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
         if reads_files:
-            job.add_argument("input", help="folder of train* and test* files, or a .parquet of lines")
+            job.add_argument("input", help="folder of train* and test* files, or a lines table")
             job.add_argument("output", help="folder for everything that the job writes")
         return job
 

@@ -105,28 +105,24 @@ def encode(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _inline_lookups(entries: Sequence[Row], fold: str | None) -> dict[str, str]:
-    unique_radix = 2**32
-    tables = defaultdict(lambda: defaultdict(list))
-    for entry in sorted(entries):
-        key = entry.tag_code * unique_radix + entry.service_code
+    """Per column pair and fold, a map literal whose keys hold both 32-bit codes in one number."""
+    maps = defaultdict(lambda: defaultdict(list))
+    for entry in sorted(entries, key=lambda entry: -entry.n_rows):
         applies = f"{fold} = {entry[fold]}" if fold else "true"
-        tables[entry.tag_no, entry.service_no][applies].append(f'"{key}": {entry.rate!r}')
+        item = f"{entry.tag_code << 32 ^ entry.service_code}L, {entry.rate!r}D"
+        maps[entry.tag_no, entry.service_no][applies].append(item)
 
     def lookup(pair: tuple[int, int]) -> str:
-        key = cross_code(*_codes(*pair), unique_radix)
+        key = "shiftleft(bigint({}), 32) ^ {}".format(*_codes(*pair))
         branches = [
-            f"WHEN {applies} THEN try_element_at({_rate_map(items)}, {key})"
-            for applies, items in tables[pair].items()
+            f"WHEN {applies} THEN try_element_at(map({', '.join(items)}), {key})"
+            for applies, items in maps[pair].items()
         ]
         return f"CASE {' '.join(branches)} END" if branches else number(None)
 
     return {name: lookup(pair) for pair, name in RATE_COLUMNS.items()}
 
 
-def _rate_map(items: Sequence[str]) -> str:
-    return f"CAST(from_json('{{{', '.join(items)}}}', 'map<string, double>') AS map<bigint, double>)"
-
-
 def _join_rates(rows: DataFrame, rates: DataFrame, fold: str | None) -> DataFrame:
     keys = [*([fold] if fold else []), "tag_code", "service_code"]
     for (tag_no, service_no), name in RATE_COLUMNS.items():

@@ -62,7 +62,9 @@ def fill_with(
     return derive(rows, {name: filled(name, value) for name, value in values.items()})
 
 
-def fill_from_neighbour(rows: DataFrame, columns: Sequence[str], backward: bool = False) -> DataFrame:
+def fill_from_neighbour(
+    rows: DataFrame, columns: Sequence[str], backward: bool = False
+) -> DataFrame:
     """Fill with the previous present value in arrival order, or with the next if ``backward``."""
     nearest = {f"_nearest{i}": quoted(name) for i, name in enumerate(columns)}
     joined = ArrivalOrder(nan_to_null(rows)).with_nearest(nearest, following=backward)

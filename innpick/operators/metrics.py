@@ -164,9 +164,9 @@ def roc_auc_approx(
         [*by, "bin_no"],
         *_SUM_CLASSES,
         "min(level) < max(level) AS mixed",
-    )
+    ).selectExpr("*", _TIED_WINS)
     in_doubt = "sum(IF(mixed, wins, 0D)) AS wins_in_doubt"
-    estimates = checkpointed(_merge_ranges(bins.selectExpr("*", _TIED_WINS), by, "bin_no", in_doubt))
+    estimates = checkpointed(_merge_ranges(bins, by, "bin_no", in_doubt))
     too_coarse = estimates.where(f"wins_in_doubt > {max_error!r}D * n_positive * n_negative")
     if not too_coarse.isEmpty():
         return roc_auc(scored, by, score)

@@ -12,9 +12,10 @@ from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from innpick.functions.expressions import derive
 from innpick.operators.grouping import GroupFeatures, add_group_features
 from innpick.schema import SEQ
 
@@ -58,12 +59,11 @@ class ArrivalOrder:
     """
 
     def __init__(self, rows: DataFrame, n_ranges: int | None = None):
-        seqs = rows.select(SEQ)
-        ranged = seqs.repartitionByRange(n_ranges, SEQ) if n_ranges else seqs.repartitionByRange(SEQ)
+        ranged = rows.select(SEQ).repartitionByRange(*([n_ranges] if n_ranges else []), SEQ)
         summaries = ranged.groupBy(F.spark_partition_id()).agg(F.min(SEQ), F.count("*"))
         ranges = sorted((start, size) for _, start, size in summaries.collect())
         self.rows = rows
-        self._borders = [start for start, _ in ranges[1:]]
+        self._starts = [start for start, _ in ranges] or [0]
         self._rows_before = [0, *accumulate(size for _, size in ranges)]
         self.n_rows = self._rows_before[-1]
 
@@ -98,7 +98,7 @@ class ArrivalOrder:
             raise ValueError(f"the chunk size must be at least 1, not {chunk_size}")
         starts = range(chunk_size + 1, self.n_rows + 1, chunk_size)
         if len(starts) > MAX_CHUNK_BORDERS:
-            return self.numbered(name).withColumn(name, F.expr(f"int(({name} - 1) DIV {chunk_size})"))
+            return derive(self.numbered(name), {name: f"int(({name} - 1) DIV {chunk_size})"})
         return self.rows.withColumn(name, _count_reached(self.seq_at(starts)))
 
     def chunk(self, chunk_size: int, skip: int = 0) -> DataFrame:
@@ -122,27 +122,21 @@ class ArrivalOrder:
         With ``following``, the nearest later row. The distance is unlimited: each range hands on
         its last values, and these hand-overs (one row per range) are scanned and broadcast.
         """
-        direction, outermost = (F.desc, "min_by") if following else (F.asc, "max_by")
-        rows = self._with_range(self.rows)
-        earlier = (Window.unboundedPreceding, -1)
-        last_values = rows.groupBy(_RANGE).agg(
-            *(
-                F.expr(f"{outermost}({sql}, {SEQ}) FILTER (WHERE {sql} IS NOT NULL)").alias(name)
-                for name, sql in values.items()
-            )
-        )
-        earlier_ranges = Window.orderBy(direction(_RANGE)).rowsBetween(*earlier)
-        handed_over = last_values.select(
-            _RANGE,
-            F.struct(*(F.last(name, True).over(earlier_ranges).alias(name) for name in values)).alias(
-                "_handed_over"
-            ),
+        direction, last_by = (F.desc, "min_by") if following else (F.asc, "max_by")
+
+        def nearest(window: WindowSpec) -> dict[str, Column]:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: F.last(name, ignorenulls=True).over(earlier) for name in values}
+
+        rows = self._with_range(derive(self.rows, values))
+        last = (f"{last_by}({n}, {SEQ}) FILTER (WHERE {n} IS NOT NULL) AS {n}" for n in values)
+        last_values = rows.groupBy(_RANGE).agg(*map(F.expr, last))
+        handed_over = last_values.withColumns(nearest(Window.orderBy(direction(_RANGE)))).select(
+            _RANGE, F.struct(*values).alias("_handed_over")
         )
-        earlier_rows = Window.partitionBy(_RANGE).orderBy(direction(SEQ)).rowsBetween(*earlier)
-        in_range = {name: F.last(F.expr(sql), True).over(earlier_rows) for name, sql in values.items()}
         return (
             self._one_range_per_task(rows)
-            .withColumns(in_range)
+            .withColumns(nearest(Window.partitionBy(_RANGE).orderBy(direction(SEQ))))
             .join(F.broadcast(handed_over), _RANGE)
             .withColumns({name: F.coalesce(name, F.col("_handed_over")[name]) for name in values})
             .drop(_RANGE, "_handed_over")
@@ -152,10 +146,10 @@ class ArrivalOrder:
         return bisect_left(self._rows_before, place) - 1
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_RANGE, _count_reached(self._borders))
+        return rows.withColumn(_RANGE, _count_reached(self._starts) - 1)
 
     def _one_range_per_task(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(len(self._borders) + 1, _RANGE)
+        return rows.repartitionById(len(self._starts), _RANGE)
 
     def _number(self, whole_ranges: DataFrame, name: str) -> DataFrame:
         before = F.expr(f"{_long_array(self._rows_before)}[{_RANGE}]")

@@ -120,7 +120,7 @@ def merge_offer_stats(table: Table, offers: DataFrame, delivery: str) -> DataFra
     )
     if table.exists():
         parts = parts.unionByName(table.read().drop("outcome").withColumn("is_new", F.lit(False)))
-    outcome = "CASE WHEN every(is_new) THEN 'inserted' WHEN any(is_new) THEN 'updated' ELSE 'kept' END"
+    outcome = "IF(every(is_new), 'inserted', IF(any(is_new), 'updated', 'kept'))"
     merged = parts.groupBy(ROOM_TYPE, ROOM).agg(
         F.sum(OFFER_COUNT).alias(OFFER_COUNT),
         F.max("max_ordnumratio").alias("max_ordnumratio"),

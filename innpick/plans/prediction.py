@@ -47,10 +47,11 @@ def score_offers(offers: DataFrame, model: BookingModel, output: str) -> DataFra
     """Score raw offers. Their group features and malformed rows are stored under ``output``."""
     spark = offers.sparkSession
     require_offers(offers)
+    group_table = Table(spark, f"{output}/group_features")
     features, _ = run_together(
         spark,
         [
-            lambda: scoring_features(offers, model.recipe, Table(spark, f"{output}/group_features")),
+            lambda: scoring_features(offers, model.recipe, group_table),
             lambda: quarantine_malformed(offers, output),
         ],
     )

@@ -37,7 +37,8 @@ def publish(predictions: DataFrame, file: PredictionFile) -> DataFrame:
     written = file.replace(predictions)
     repeated = duplicate_keys(written, [ORDER]).first()
     if repeated is not None:
-        raise ValueError(f"{repeated[ORDER]} comes {repeated.n_rows} times in {file.current_path()}")
+        order, n_rows = repeated
+        raise ValueError(f"{order} comes {n_rows} times in {file.current_path()}")
     return written
 
 
@@ -71,7 +72,9 @@ def batch_numbers(scores: DataFrame) -> list[int]:
     return sorted(row[BATCH] for row in scores.select(BATCH).distinct().collect())
 
 
-def merge_batches(scores: DataFrame, table: Table, batches: Sequence[int] | None = None) -> DataFrame:
+def merge_batches(
+    scores: DataFrame, table: Table, batches: Sequence[int] | None = None
+) -> DataFrame:
     """Merge batches of scores, by default all, into the stored picks, skipping finished ones.
 
     A batch is recorded as finished by the very write that adds it, so one that is cut off midway

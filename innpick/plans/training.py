@@ -13,6 +13,7 @@ from math import ceil
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innpick.models import stacking, tuning
 from innpick.models.boosting import BoostedTrees, split_counts
@@ -106,7 +107,7 @@ def prepare(
     )
     spread = offers.repartition(_partitions_for(recipe.n_training_rows), SEQ)
     rows = featurize(spread, recipe, groups)
-    rows = rows.selectExpr("*", f"'{TRAIN}' AS {SIDE}") if split is None else attach_by_seq(rows, split)
+    rows = rows.withColumn(SIDE, F.lit(TRAIN)) if split is None else attach_by_seq(rows, split)
     return TrainingSet(rows, (*raw_inputs, *recipe.features), recipe)
 
 
@@ -229,5 +230,6 @@ def score_with_stacked_model(data: TrainingSet, learner: Learner = BoostedTrees(
     inputs = (*data.inputs, *encoding.ENCODED_COLUMNS)
     extended = TrainingSet(encoding.add_cross_codes(rated), inputs, data.recipe)
     stack = stacking.fit_stack(extended.training)
-    classifier = learner.fit(checkpointed(trainable(stacking.apply_stack(stack, extended.training))))
+    stacked = checkpointed(stacking.apply_stack(stack, extended.training))
+    classifier = learner.fit(trainable(stacked))
     return scored(classifier, stacking.apply_stack(stack, extended.holdout))

@@ -55,7 +55,7 @@ def feature_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the saved training features to both datasets; one they do not cover computes its own."""
+    """Offer the saved training features to both datasets; one not covered computes its own."""
     output = new_run_folder(spark, "group-features")
     saved = Table(spark, f"{output}/saved")
     train = _cleaned_inputs(spark, data_dir, "train")

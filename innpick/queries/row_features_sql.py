@@ -25,7 +25,8 @@ _HORIZON_CODES = {
 
 
 def _in_range(suffix: str) -> str:
-    return f"coalesce(price_deduct BETWEEN user_minprice{suffix} AND user_maxprice{suffix}, false)::INT"
+    inside = f"price_deduct BETWEEN user_minprice{suffix} AND user_maxprice{suffix}"
+    return f"coalesce({inside}, false)::INT"
 
 
 def _share(service: int, shares: Mapping[int, str], suffix: str) -> str:

@@ -8,7 +8,6 @@ and bound by the header of their own file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from innpick.functions.expressions import derive
 from innpick.functions.ids import any_malformed

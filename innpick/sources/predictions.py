@@ -10,7 +10,7 @@ from innpick.sources.tables import marking_writer
 
 PREDICTED_ROOM = "predict_roomid"
 
-# RFC 4180 quoting, with white space and empty text kept, so that any id survives a round trip.
+# RFC 4180 quoting, with white space and empty text kept, so that any id is read back as it was.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',

@@ -27,8 +27,8 @@ def _append_with_quarantine(
         append_files(result, output, name, interval),
         append_files(with_malformed_id(offers), output, "quarantine", interval),
     ]
-    spark = offers.sparkSession
-    return StreamingJob(queries, lambda: spark.read.schema(result.schema).parquet(f"{output}/{name}"))
+    reader = offers.sparkSession.read.schema(result.schema)
+    return StreamingJob(queries, lambda: reader.parquet(f"{output}/{name}"))
 
 
 def clean(
@@ -65,10 +65,13 @@ def track_user_prices(offers: DataFrame, output: str, interval: str | None = Non
         F.avg(price).alias("avg_price"),
     )
     table = KeyedTable(offers.sparkSession, f"{output}/users", [USER])
-    return StreamingJob([on_each_batch(users, "update", table.upsert, output, interval)], table.read)
+    query = on_each_batch(users, "update", table.upsert, output, interval)
+    return StreamingJob([query], table.read)
 
 
-def track_booking_rates(offers: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
+def track_booking_rates(
+    offers: DataFrame, output: str, interval: str | None = None
+) -> StreamingJob:
     """Keep the booking rate of each tag-and-service value pair in ``<output>/rates``."""
     table = Table(offers.sparkSession, f"{output}/rates")
     query = on_each_batch(fit_rates(offers), "complete", table.replace, output, interval)

@@ -27,7 +27,8 @@ def track_picks(scores: DataFrame, output: str, interval: str | None = None) ->
     """Keep each order's best-scored offer in ``<output>/picks``."""
     picks = pick_best(nan_to_null(scores), [ORDER], _PICK, {_LAST: "max(scored_at)"})
     table = KeyedTable(scores.sparkSession, f"{output}/picks", [ORDER])
-    return StreamingJob([on_each_batch(picks, "update", table.upsert, output, interval)], table.read)
+    query = on_each_batch(picks, "update", table.upsert, output, interval)
+    return StreamingJob([query], table.read)
 
 
 def track_session_picks(

@@ -37,8 +37,8 @@ def write_table(folder: Path, name: str, rows: list[dict]) -> None:
 def write_awkward_tables(folder: Path, seed: int) -> None:
     random = Random(seed)
     tables = {
-        "train_offers": _offers(random, 400, empty=("user_roomservice_4_5ratio_1week", "star_lastord")),
-        "test_offers": _offers(random, 150, empty=("user_stdprice",)),
+        "train_offers": _offers(random, 400, ("user_roomservice_4_5ratio_1week", "star_lastord")),
+        "test_offers": _offers(random, 150, ("user_stdprice",)),
         "offer_lines": _lines(random),
         "offer_scores": _scores(random),
         "holdout_scores": _holdout_scores(random),

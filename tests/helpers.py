@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from innpick.functions.expressions import derive
 from innpick.schema import TABLE_TYPES, ddl
 from innpick.sources.catalog import literal_table, table_path
 
@@ -21,6 +23,22 @@ def offers(spark: SparkSession, *rows: dict, table: str = "train_offers") -> Dat
     return frame(spark, ddl(types), *(tuple(map(row.get, types)) for row in numbered))
 
 
+def failing(rows: DataFrame, name: str, condition: str) -> DataFrame:
+    """The rows with a column that raises where the condition holds, to stop a job midway."""
+    return derive(rows, {name: f"IF({condition}, raise_error('stopped by the test'), {name})"})
+
+
+def pairwise_auc(scores, labels) -> float:
+    """The AUC by comparing every booked row with every other labelled row."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def hit_rate(scored: pd.DataFrame) -> float:
+    picks = scored.sort_values(["score", "seq"], ascending=[False, True]).drop_duplicates("orderid")
+    return (picks.orderlabel == 1).mean()
+
+
 def column(rows: DataFrame, name: str) -> list:
     """A column's values in ``seq`` order."""
     return [value for _, value in sorted(rows.select("seq", name).collect(), key=lambda r: r[0])]
