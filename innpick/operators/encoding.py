@@ -106,19 +106,17 @@ def encode(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _inline_lookups(entries: Sequence[Row], fold: str | None) -> dict[str, str]:
     """Per column pair and fold, a map literal whose keys hold both 32-bit codes in one number."""
-    maps = defaultdict(lambda: defaultdict(list))
+    items = defaultdict(lambda: defaultdict(list))
     for entry in sorted(entries, key=lambda entry: -entry.n_rows):
-        applies = f"{fold} = {entry[fold]}" if fold else "true"
         item = f"{entry.tag_code << 32 ^ entry.service_code}L, {entry.rate!r}D"
-        maps[entry.tag_no, entry.service_no][applies].append(item)
+        items[entry.tag_no, entry.service_no][entry[fold] if fold else 0].append(item)
 
     def lookup(pair: tuple[int, int]) -> str:
+        if pair not in items:
+            return number(None)
+        folds = ", ".join(f"{k}, map({', '.join(rates)})" for k, rates in items[pair].items())
         key = "shiftleft(bigint({}), 32) ^ {}".format(*_codes(*pair))
-        branches = [
-            f"WHEN {applies} THEN try_element_at(map({', '.join(items)}), {key})"
-            for applies, items in maps[pair].items()
-        ]
-        return f"CASE {' '.join(branches)} END" if branches else number(None)
+        return f"map({folds})[{fold or 0}][{key}]"
 
     return {name: lookup(pair) for pair, name in RATE_COLUMNS.items()}
 

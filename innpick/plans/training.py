@@ -39,7 +39,7 @@ SIDE = "side"
 
 def _partitions_for(n_rows: int) -> int:
     """About 250,000 rows each; a smaller set still gets up to 8, to occupy a few cores."""
-    return max(ceil(n_rows / 250_000), min(8, ceil(n_rows / 10_000)), 1)
+    return max(ceil(n_rows / 250_000), min(8, ceil(n_rows / 40_000)), 1)
 
 
 @dataclass(frozen=True)

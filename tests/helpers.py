@@ -59,9 +59,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; floating values may differ by rounding only."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    order = [(f.name, "ascending") for f in actual.schema if not pa.types.is_floating(f.type)]
-    if order:
-        actual, expected = actual.sort_by(order), expected.sort_by(order)
+    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
