@@ -12,7 +12,7 @@ from math import isfinite
 from pyspark.sql import DataFrame
 
 _FLOATING = ("float", "double")
-_NARROWER = {"double": "float", "bigint": "int"}
+_NARROWED = {"double": "float({0})", "bigint": "int(IF({0} > 2147483647, 2147483647, {0}))"}
 
 
 def quoted(name: str) -> str:
@@ -65,13 +65,16 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 
 def narrow_types(rows: DataFrame, except_for: Iterable[str]) -> DataFrame:
-    """Halve the storage of 64-bit columns: doubles become floats and bigints become ints."""
+    """Halve the storage of 64-bit columns: doubles become floats and bigints become ints.
+
+    A count beyond 32 bits, such as that of a very hot offer, becomes the largest int.
+    """
     wide = set(except_for)
     return derive(
         rows,
         {
-            name: f"CAST({quoted(name)} AS {_NARROWER[kind]})"
+            name: _NARROWED[kind].format(quoted(name))
             for name, kind in rows.dtypes
-            if kind in _NARROWER and name not in wide
+            if kind in _NARROWED and name not in wide
         },
     )

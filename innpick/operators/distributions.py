@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import quoted
-from innpick.session import checkpointed
-from innpick.sources.catalog import literal_table
+from innpick.session import checkpointed, literal_table
 
 COLUMN_NO = "column_no"
 COLUMN_NAME = "column_name"

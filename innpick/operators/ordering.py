@@ -1,9 +1,9 @@
 """Operations in arrival order across a whole table, without a single-task window.
 
-The table is cut into ``seq`` ranges of about equal size, one per shuffle partition. Windows run
-inside the ranges, and one summary per range carries counts and values across their borders. Cuts
-by position (holdout, slice, chunks) are translated into ``seq`` values, so they become plain
-filters and expressions that reach the scan and never shuffle the wide rows.
+The table is cut into ``seq`` ranges of about equal size, one per task. Windows run inside the
+ranges, and one summary per range carries counts and values across their borders. Cuts by position
+(holdout, slice, chunks) are translated into ``seq`` values, so they become plain filters and
+expressions that reach the scan and never shuffle the wide rows.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from innpick.functions.expressions import derive
 from innpick.operators.grouping import GroupFeatures, add_group_features
 from innpick.schema import SEQ
+from innpick.session import partitions_for
 
 TRAIN = "train"
 HOLDOUT = "holdout"
 TRAIN_SHARE = 0.7
 
-# Above this many chunks their borders are not collected, and rows are numbered instead.
+# Bounds on what is collected. A larger table gets larger ranges, and more chunks than this are
+# found by numbering the rows.
+MAX_RANGES = 100_000
 MAX_CHUNK_BORDERS = 100_000
+ROWS_PER_RANGE = 1_000_000
 
 _RANGE = "_range"
 _MAX_INLINE_BORDERS = 64
@@ -55,11 +59,12 @@ def _count_reached(borders: Sequence[int]) -> Column:
 class ArrivalOrder:
     """A table with the measured ranges of its unique ``seq``.
 
-    Measuring shuffles the ``seq`` column once and collects two numbers per shuffle partition.
+    Measuring shuffles the ``seq`` column once and collects two numbers per range.
     """
 
     def __init__(self, rows: DataFrame, n_ranges: int | None = None):
-        ranged = rows.select(SEQ).repartitionByRange(*([n_ranges] if n_ranges else []), SEQ)
+        n_ranges = n_ranges or min(partitions_for(rows.count(), ROWS_PER_RANGE), MAX_RANGES)
+        ranged = rows.select(SEQ).repartitionByRange(n_ranges, SEQ)
         summaries = ranged.groupBy(F.spark_partition_id()).agg(F.min(SEQ), F.count("*"))
         ranges = sorted((start, size) for _, start, size in summaries.collect())
         self.rows = rows

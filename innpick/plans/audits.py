@@ -19,8 +19,7 @@ from innpick.operators.distributions import (
 from innpick.operators.metrics import BOOKED, LABELLED, roc_auc
 from innpick.operators.ordering import ArrivalOrder
 from innpick.schema import KEY_COLUMNS, LABEL, ORDER, ROOM, SEQ, USER, VALUE_COLUMNS
-from innpick.session import run_together
-from innpick.sources.catalog import literal_table
+from innpick.session import literal_table, run_together
 
 
 def irregular_orders(offers: DataFrame) -> DataFrame:

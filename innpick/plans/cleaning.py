@@ -19,8 +19,7 @@ from innpick.schema import (
     VALUE_COLUMNS,
     require_types,
 )
-from innpick.session import run_together
-from innpick.sources.catalog import literal_table
+from innpick.session import literal_table, run_together
 from innpick.sources.tables import Table
 
 

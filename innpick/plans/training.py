@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, fields, replace
 from functools import cached_property
-from math import ceil
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -27,19 +26,18 @@ from innpick.plans.cleaning import with_id_numbers
 from innpick.plans.feature_store import attach_by_seq
 from innpick.plans.features import FeatureRecipe, featurize, fit_recipe
 from innpick.schema import LABEL, ORDER, POPULARITY_RATIOS, PRICE, REBATE, ROOM, SEQ
-from innpick.session import checkpointed, run_together
-from innpick.sources.catalog import literal_table
+from innpick.session import checkpointed, literal_table, partitions_for, run_together
 from innpick.sources.tables import Table
 
 # The cleaned columns that a model takes next to the derived ones.
 RAW_INPUTS = (PRICE, REBATE, "rank", "star", *POPULARITY_RATIOS)
 
 SIDE = "side"
+EXAMPLES_PER_PARTITION = 250_000
 
 
-def _partitions_for(n_rows: int) -> int:
-    """About 250,000 rows each; a smaller set still gets up to 8, to occupy a few cores."""
-    return max(ceil(n_rows / 250_000), min(8, ceil(n_rows / 40_000)), 1)
+def _by_seq(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
+    return rows.repartition(partitions_for(recipe.n_training_rows, EXAMPLES_PER_PARTITION), SEQ)
 
 
 @dataclass(frozen=True)
@@ -58,8 +56,7 @@ class TrainingSet:
         the same after a lost executor, on another cluster, or with other holdout labels.
         """
         vectors = assemble(self.rows, self.inputs, [SEQ, ORDER, ROOM, LABEL, SIDE])
-        spread = vectors.repartition(_partitions_for(self.recipe.n_training_rows), SEQ)
-        return checkpointed(spread.sortWithinPartitions(SEQ))
+        return checkpointed(_by_seq(vectors, self.recipe).sortWithinPartitions(SEQ))
 
     @property
     def training(self) -> DataFrame:
@@ -105,8 +102,8 @@ def prepare(
     (recipe, groups), split = run_together(
         offers.sparkSession, [lambda: fit_recipe(offers, group_table), sides]
     )
-    spread = offers.repartition(_partitions_for(recipe.n_training_rows), SEQ)
-    rows = featurize(spread, recipe, groups)
+    # This one shuffle serves both joins on seq and the layout of the examples.
+    rows = featurize(_by_seq(offers, recipe), recipe, groups)
     rows = rows.withColumn(SIDE, F.lit(TRAIN)) if split is None else attach_by_seq(rows, split)
     return TrainingSet(rows, (*raw_inputs, *recipe.features), recipe)
 

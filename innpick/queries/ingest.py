@@ -8,23 +8,23 @@ from innpick.functions.expressions import keep
 from innpick.plans.ingest import ingest, load_unlabelled, validate_files
 from innpick.queries.overview import SHOWN_LABELLED, SHOWN_UNLABELLED
 from innpick.session import new_run_folder
-from innpick.sources.catalog import read_table
-from innpick.sources.deliveries import TRAIN_FILES, lines_of
+from innpick.sources.catalog import table_path
+from innpick.sources.deliveries import TRAIN_FILES, lines_of, read_lines
 
 
 def ingest_train_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the training files into a typed table, binding columns by each file's own header."""
-    lines = lines_of(read_table(spark, data_dir, "offer_lines"), TRAIN_FILES)
+    lines = lines_of(read_lines(spark, table_path(data_dir, "offer_lines")), TRAIN_FILES)
     return keep(ingest(lines, new_run_folder(spark, "ingest")).train, SHOWN_LABELLED)
 
 
 def load_test_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the unlabelled files straight into a numeric, filled and narrowed table."""
-    lines = read_table(spark, data_dir, "offer_lines")
+    lines = read_lines(spark, table_path(data_dir, "offer_lines"))
     return keep(load_unlabelled(lines, new_run_folder(spark, "load")), SHOWN_UNLABELLED)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered line that cannot be loaded, so that its sender can be told why."""
-    lines = read_table(spark, data_dir, "offer_lines")
+    lines = read_lines(spark, table_path(data_dir, "offer_lines"))
     return validate_files(lines, new_run_folder(spark, "validate"))

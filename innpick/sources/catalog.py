@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from innpick.functions.expressions import keep
 from innpick.schema import TABLE_TYPES, require_types
@@ -24,14 +19,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.parquet(table_path(data_dir, name))
     require_types(rows, types, name)
     return rows if rows.columns == list(types) else keep(rows, types)
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few Python rows, such as a report, as a one-partition table.
-
-    Going through Arrow puts the rows in the plan, so that no Python worker has to start.
-    """
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)

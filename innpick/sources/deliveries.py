@@ -35,6 +35,8 @@ NUMBER_PATTERNS = {
     "double": "-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?",
 }
 
+_IS_TEST_FILE = f"startswith(file_name, '{TEST_FILES}')"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(seq, file_name, line)`` from a folder of delivered files, or from a ``.parquet`` table."""
@@ -42,14 +44,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         return read_text_files(spark, path)
     lines = spark.read.parquet(path)
     require_types(lines, TABLE_TYPES["offer_lines"], path)
-    return lines.select(*TABLE_TYPES["offer_lines"])
+    lines = lines.select(*TABLE_TYPES["offer_lines"])
+    # Parsing costs far more than reading, so a table of a few megabytes is spread over the cores.
+    cores = spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, SEQ) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's files, numbered from 1 by file name and then by place in the file.
 
     Large files are read in blocks, in parallel. A block numbers its own lines, and a running total
-    over the blocks shifts them, so ``seq`` does not depend on how the files were cut.
+    over the blocks shifts them, so ``seq`` does not depend on how the files were cut. Training
+    files come first, so that their numbers do not depend on the test files either.
     """
     reader = spark.read.option("pathGlobFilter", f"{{{TRAIN_FILES},{TEST_FILES}}}*")
     lines = checkpointed(
@@ -61,10 +67,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     block = ["file_name", "block"]
-    blocks = group_stats(lines, block, {"first_read_no": "min(read_no)"})
-    placed = attach_group_stats(
-        lines, with_running_total(blocks, [], block, GROUP_ROWS), block, row_key="read_no"
+    blocks = derive(
+        group_stats(lines, block, {"first_read_no": "min(read_no)"}), {"is_test": _IS_TEST_FILE}
     )
+    offsets = with_running_total(blocks, [], ["is_test", *block], GROUP_ROWS)
+    placed = attach_group_stats(lines, offsets, block, row_key="read_no")
     return placed.selectExpr(f"before + read_no - first_read_no + 1 AS {SEQ}", "file_name", "line")
 
 
@@ -123,7 +130,7 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
         lines, ["file_name"], {"header_seq": f"min({SEQ})", "header": f"min_by(line, {SEQ})"}
     )
     names = "array(" + ", ".join(f"'{name}'" for name in OFFER_TYPES) + ")"
-    unwanted = f"(name = '{LABEL}' AND startswith(file_name, '{TEST_FILES}'))"
+    unwanted = f"(name = '{LABEL}' AND {_IS_TEST_FILE})"
     return derive(headers, {"header": _fields("header")}).selectExpr(
         "file_name",
         GROUP_ROWS,

@@ -23,7 +23,7 @@ def watch_folder(
 def replay(
     spark: SparkSession, data_dir: str, table: str, landing: str, n_deliveries: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of about ``n_deliveries`` micro-batches, for a backfill.
+    """A stored table as a stream of ``n_deliveries`` or a few more micro-batches, for a backfill.
 
     A file source cannot divide a file. A table with enough files is read where it lies; a smaller
     one is first cut into files in ``landing``, which must not exist yet.
@@ -34,4 +34,4 @@ def replay(
         rows_per_file = max(1, ceil(rows.count() / n_deliveries))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
         folder, n_files = landing, len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return watch_folder(spark, folder, table, ceil(n_files / n_deliveries))
+    return watch_folder(spark, folder, table, max(1, n_files // n_deliveries))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innpick.functions.expressions import derive
 from innpick.schema import TABLE_TYPES, ddl
-from innpick.sources.catalog import literal_table, table_path
+from innpick.session import literal_table
+from innpick.sources.catalog import table_path
 
 
 def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:

@@ -84,6 +84,11 @@ def test_narrowing_spares_the_named_columns(spark):
     assert tuple(narrowed.first()) == (2**40, 3, 0.5, "x")
 
 
+def test_a_count_beyond_32_bits_saturates(spark):
+    rows = frame(spark, "seq long, n long", (1, 2**35), (2, None))
+    assert column(narrow_types(rows, except_for=["seq"]), "n") == [2**31 - 1, None]
+
+
 @pytest.mark.parametrize("value", [0.1 + 0.2, -1e-300, 1.7976931348623157e308, inf, -inf, None])
 def test_literals_are_exact(spark, value):
     found, not_a_number = spark.sql(f"SELECT {number(value)}, {number(nan)}").first()
