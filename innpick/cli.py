@@ -5,17 +5,34 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from innpick.models.boosting import BoostedTrees
-from innpick.plans import prediction, training
+from innpick.models.examples import Learner
+from innpick.models.stacking import Stacked
+from innpick.plans import prediction
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.ingest import Ingested, ingest
+from innpick.plans.selection import TuningPlan
 from innpick.queries import find_queries
 from innpick.session import job_session
 from innpick.sources.deliveries import read_lines
 from innpick.sources.tables import Table
+from innpick.streaming import offers, scores
+from innpick.streaming.replay import watch_folder
+
+# The streaming jobs that need no model, each with the kind of table that it reads.
+TRACKERS = {
+    "user-prices": (offers.track_user_prices, "train_offers"),
+    "booking-rates": (offers.track_booking_rates, "train_offers"),
+    "picks": (scores.track_picks, "offer_scores"),
+    "session-picks": (scores.track_session_picks, "offer_scores"),
+    "hit-rates": (scores.track_hit_rates, "holdout_scores"),
+}
+
+_FILES = "folder of train* and test* files, or a .parquet table of their lines"
+_ARRIVALS = "folder in which Parquet files arrive"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,18 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _train_and_predict(options: argparse.Namespace) -> None:
     """Fit a model on the training files and predict the orders of the test files."""
-    learner = BoostedTrees().with_settings(options.settings)
-    rows = None
-    if options.chunk_size is not None:
-        rows = prediction.TrainingSlice(options.chunk_size, options.skip_chunks)
-    result = prediction.train_and_predict(
-        job_session(), options.input, options.output, learner, rows
-    )
-    print(json.dumps({"predictions": result.path, **result.model.metrics}))
-
-
-def _delivery(options: argparse.Namespace) -> Ingested:
-    return ingest(read_lines(job_session(), options.input), f"{options.output}/ingested")
+    learner, rows = _learner(options), _training_slice(options)
+    done = prediction.train_and_predict(job_session(), options.input, options.output, learner, rows)
+    print(json.dumps({"predictions": done.path, **done.model.metrics}))
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -50,21 +58,35 @@ def _ingest(options: argparse.Namespace) -> None:
     print(json.dumps(counts))
 
 
-def _tune(options: argparse.Namespace) -> None:
-    """Tune a model on the training files, and save the best one."""
-    plan = training.TuningPlan()
-    if options.plan is not None:
-        plan = training.TuningPlan.from_document(json.loads(options.plan.read_text()))
-    groups = Table(job_session(), f"{options.output}/training/group_features")
-    data = training.prepare(_delivery(options).train, groups)
-    training.tune(data, plan, options.output).where("chosen").orderBy("stage_no").show()
+def _train(options: argparse.Namespace) -> None:
+    """Fit or tune a model on the training files, and save it."""
+    learner, rows = _learner(options), _training_slice(options)
+    model = prediction.train_and_save(
+        _delivery(options).train, options.output, learner, rows, options.for_streams
+    )
+    print(json.dumps({"model": f"{options.output}/model", **model.settings, **model.metrics}))
 
 
 def _predict(options: argparse.Namespace) -> None:
     """Predict the orders of the test files with a saved model."""
     model = BookingModel.load(job_session(), options.model)
-    result = prediction.predict(_delivery(options).test, model, options.output)
-    print(json.dumps({"predictions": result.path}))
+    done = prediction.predict(_delivery(options).test, model, options.output)
+    print(json.dumps({"predictions": done.path}))
+
+
+def _score_stream(options: argparse.Namespace) -> None:
+    """Score unlabelled offers as they arrive, with a model trained for streams."""
+    spark = job_session()
+    model = BookingModel.load(spark, options.model)
+    stream = watch_folder(spark, options.input, "test_offers", options.files_per_batch)
+    offers.score(stream, model, options.output, options.interval).finish()
+
+
+def _track(options: argparse.Namespace) -> None:
+    """Keep a table of picks or statistics current as offers or scores arrive."""
+    start, table = TRACKERS[options.what]
+    stream = watch_folder(job_session(), options.input, table, options.files_per_batch)
+    start(stream, options.output, interval=options.interval).finish().show()
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -77,26 +99,61 @@ def _query(options: argparse.Namespace) -> None:
         Table(spark, options.output).replace(result)
 
 
+def _delivery(options: argparse.Namespace) -> Ingested:
+    return ingest(read_lines(job_session(), options.input), f"{options.output}/ingested")
+
+
+def _learner(options: argparse.Namespace) -> Learner | TuningPlan:
+    if options.plan is None:
+        trees = BoostedTrees().with_settings(options.settings)
+        return Stacked(trees) if options.stacked else trees
+    if options.settings or options.stacked:
+        raise SystemExit("--plan cannot be combined with --settings or --stacked")
+    return TuningPlan.from_document(json.loads(options.plan.read_text()))
+
+
+def _training_slice(options: argparse.Namespace) -> prediction.TrainingSlice | None:
+    return prediction.TrainingSlice(*options.slice) if options.slice else None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="innpick", description="Predict booked hotel offers.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add_job(name: str, run, reads_files: bool = True) -> argparse.ArgumentParser:
+    def add_job(name: str, run: Callable, reads: str | None) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        if reads_files:
-            job.add_argument("input", help="folder of train* and test* files, or a lines table")
+        if reads:
+            job.add_argument("input", help=reads)
             job.add_argument("output", help="folder for everything that the job writes")
         return job
 
-    main_job = add_job("train-and-predict", _train_and_predict)
-    main_job.add_argument("--settings", type=json.loads, default={}, help="tree settings as JSON")
-    main_job.add_argument("--chunk-size", type=int, help="train on one chunk of this many rows")
-    main_job.add_argument("--skip-chunks", type=int, default=0, help="chunks before that one")
-    add_job("ingest", _ingest)
-    add_job("tune", _tune).add_argument("--plan", type=Path, help="JSON file of what to try")
-    add_job("predict", _predict).add_argument("--model", required=True, help="the model's folder")
-    query = add_job("query", _query, reads_files=False)
+    main_job = add_job("train-and-predict", _train_and_predict, _FILES)
+    add_job("ingest", _ingest, _FILES)
+    train = add_job("train", _train, _FILES)
+    predict = add_job("predict", _predict, _FILES)
+    score_stream = add_job("score-stream", _score_stream, _ARRIVALS)
+    track = add_job("track", _track, _ARRIVALS)
+    query = add_job("query", _query, None)
+
+    for job in (main_job, train):
+        job.add_argument("--settings", type=json.loads, default={}, help="tree settings as JSON")
+        job.add_argument("--stacked", action="store_true", help="feed stacked regressions to trees")
+        job.add_argument("--plan", type=Path, help="tune by the plan in this JSON file")
+        job.add_argument(
+            "--slice",
+            type=int,
+            nargs=2,
+            metavar=("SIZE", "SKIP"),
+            help="train only on the chunk of SIZE rows that follows SKIP such chunks",
+        )
+    train.add_argument("--for-streams", action="store_true", help="use no group features")
+    for job in (predict, score_stream):
+        job.add_argument("--model", required=True, help="folder of a saved model")
+    for job in (score_stream, track):
+        job.add_argument("--interval", help="keep running, such as every '1 minute'")
+        job.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+    track.add_argument("--what", required=True, choices=TRACKERS)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="folder of the input tables")
     query.add_argument("--output", help="folder to store the result in, as Parquet")

@@ -19,7 +19,8 @@ FEATURES = "features"
 TARGET = "label"
 PROBABILITY = "probability"
 
-_LARGEST_INPUT = "3.4028234663852886E38D"
+# Above the cube root of any finite 32-bit float.
+_LIMIT = "1E13D"
 
 
 class Learner(Protocol):
@@ -32,13 +33,15 @@ class Learner(Protocol):
 def assemble(rows: DataFrame, inputs: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """The ``carry`` columns, and ``inputs`` in their order as the ``features`` vector.
 
-    MLlib refuses infinite values, so one absurd price is cut to the largest float, not fatal.
+    Values enter by their cube root. Trees see the same order and 0/1 flags stay as they are, but a
+    few extreme prices no longer set a linear model's scale. Infinite values, which MLlib refuses,
+    become merely large.
     """
     leaking = [name for name in inputs if name in (SEQ, LABEL, *ID_COLUMNS)]
     if leaking:
         raise ValueError(f"a model may not take {', '.join(leaking)} as input")
     require_columns(rows, inputs, "model input")
-    values = (f"least(greatest({quoted(n)}, -{_LARGEST_INPUT}), {_LARGEST_INPUT})" for n in inputs)
+    values = (f"least(greatest(cbrt({quoted(name)}), -{_LIMIT}), {_LIMIT})" for name in inputs)
     size = {"ml_attr": {"num_attrs": len(inputs)}}
     vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
     return rows.select(*carry, vector.alias(FEATURES, metadata=size))

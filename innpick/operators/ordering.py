@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from innpick.functions.expressions import derive
 from innpick.operators.grouping import GroupFeatures, add_group_features
 from innpick.schema import SEQ
-from innpick.session import partitions_for
 
 TRAIN = "train"
 HOLDOUT = "holdout"
@@ -28,7 +28,9 @@ TRAIN_SHARE = 0.7
 # found by numbering the rows.
 MAX_RANGES = 100_000
 MAX_CHUNK_BORDERS = 100_000
-ROWS_PER_RANGE = 1_000_000
+
+MIN_ROWS_PER_RANGE = 4_000
+MAX_ROWS_PER_RANGE = 1_000_000
 
 _RANGE = "_range"
 _MAX_INLINE_BORDERS = 64
@@ -56,6 +58,14 @@ def _count_reached(borders: Sequence[int]) -> Column:
     )
 
 
+def _ranges_for(rows: DataFrame) -> int:
+    """One range per shuffle partition, unless that makes them very small or very large."""
+    n_rows = rows.count()
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = min(max(ceil(n_rows / n_partitions), MIN_ROWS_PER_RANGE), MAX_ROWS_PER_RANGE)
+    return min(max(ceil(n_rows / size), 1), MAX_RANGES)
+
+
 class ArrivalOrder:
     """A table with the measured ranges of its unique ``seq``.
 
@@ -63,8 +73,7 @@ class ArrivalOrder:
     """
 
     def __init__(self, rows: DataFrame, n_ranges: int | None = None):
-        n_ranges = n_ranges or min(partitions_for(rows.count(), ROWS_PER_RANGE), MAX_RANGES)
-        ranged = rows.select(SEQ).repartitionByRange(n_ranges, SEQ)
+        ranged = rows.select(SEQ).repartitionByRange(n_ranges or _ranges_for(rows), SEQ)
         summaries = ranged.groupBy(F.spark_partition_id()).agg(F.min(SEQ), F.count("*"))
         ranges = sorted((start, size) for _, start, size in summaries.collect())
         self.rows = rows

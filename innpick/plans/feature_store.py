@@ -82,7 +82,8 @@ def model_group_features(cleaned: DataFrame, table: Table) -> SavedFeatures:
         features = add_group_features(staged(source), MODEL_FAMILIES)
         return keep(features, [*identity, *GROUP_FEATURES])
 
-    return reuse_or_compute(rows, compute, table, identity=identity)
+    found = reuse_or_compute(rows, compute, table, identity=identity)
+    return SavedFeatures(keep(found.rows, [SEQ, *GROUP_FEATURES]), found.reused)
 
 
 def attach_by_seq(rows: DataFrame, other: DataFrame) -> DataFrame:

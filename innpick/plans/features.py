@@ -113,22 +113,18 @@ def fit_recipe(
     return recipe, groups
 
 
-def featurize(
-    offers: DataFrame, recipe: FeatureRecipe, groups: DataFrame | None = None
-) -> DataFrame:
-    """Clean raw offers, derive the row features and attach ``groups``, the offers' group features.
+def featurize(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
+    """Fill offers that have id numbers and any group features, and derive their row features.
 
     Remaining gaps take the training mean, or 0 if training had no value. Arithmetic is in double
-    precision, and narrowing comes last. Without ``groups`` the offers may be a stream.
+    precision, and narrowing comes last. This is a projection, so the rows may be a stream.
     """
-    features = (*ROW_FEATURES, *(() if groups is None else GROUP_FEATURES))
+    features = (*ROW_FEATURES, *(name for name in rows.columns if name in GROUP_FEATURES))
     if features != recipe.features:
         raise SchemaError(f"features {features} differ from those of training, {recipe.features}")
-    rows = with_id_numbers(offers)
-    if groups is not None:
-        rows = attach_by_seq(rows, groups)
-    rows = fill_with(derive(recipe.imputer.apply(rows), ROW_FEATURES), recipe.final_fills)
-    return narrow_types(keep(rows, [*offers.columns, *features]), except_for=[SEQ, *ID_COLUMNS])
+    columns = [*(name for name in rows.columns if name not in features), *features]
+    filled = fill_with(derive(recipe.imputer.apply(rows), ROW_FEATURES), recipe.final_fills)
+    return narrow_types(keep(filled, columns), except_for=[SEQ, *ID_COLUMNS])
 
 
 def scoring_features(offers: DataFrame, recipe: FeatureRecipe, group_table: Table) -> DataFrame:
@@ -137,12 +133,12 @@ def scoring_features(offers: DataFrame, recipe: FeatureRecipe, group_table: Tabl
     How often an offer was shown grows with the table, so it is scaled to the training size.
     """
     require_offers(offers)
-    if not recipe.needs_groups:
-        return featurize(offers, recipe)
-    cleaned = recipe.imputer.apply(with_id_numbers(offers))
-    groups = model_group_features(cleaned, group_table).rows
-    scaled = f"try_divide(double({OFFER_COUNT}) * {recipe.n_training_rows}D, {groups.count()}D)"
-    return featurize(offers, recipe, derive(groups, {OFFER_COUNT: scaled}))
+    rows = with_id_numbers(offers)
+    if recipe.needs_groups:
+        groups = model_group_features(recipe.imputer.apply(rows), group_table).rows
+        scaled = f"try_divide(double({OFFER_COUNT}) * {recipe.n_training_rows}D, {groups.count()}D)"
+        rows = attach_by_seq(rows, derive(groups, {OFFER_COUNT: scaled}))
+    return featurize(rows, recipe)
 
 
 def features_within(offers: DataFrame, scope: str) -> DataFrame:
@@ -179,7 +175,8 @@ def build_training_features(offers: DataFrame, output: str) -> DataFrame:
     def build() -> DataFrame:
         recipe, groups = fit_recipe(offers, Table(spark, f"{output}/group_features"))
         recipe.save(spark, f"{output}/recipe")
-        return Table(spark, f"{output}/features").replace(featurize(offers, recipe, groups))
+        features = featurize(attach_by_seq(with_id_numbers(offers), groups), recipe)
+        return Table(spark, f"{output}/features").replace(features)
 
     return run_together(spark, [build, lambda: quarantine_malformed(offers, output)])[0]
 

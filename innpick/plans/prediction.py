@@ -16,6 +16,7 @@ from innpick.plans.booking_model import BookingModel
 from innpick.plans.cleaning import quarantine_malformed, require_offers
 from innpick.plans.features import scoring_features
 from innpick.plans.ingest import ingest
+from innpick.plans.selection import TuningPlan, tune
 from innpick.schema import ORDER, ROOM, SCORE, SEQ
 from innpick.session import run_together
 from innpick.sources.deliveries import read_lines
@@ -73,25 +74,46 @@ def predict(offers: DataFrame, model: BookingModel, output: str) -> Prediction:
     return Prediction(file.replace(picks), file.current_path(), picks, model)
 
 
+def train_and_save(
+    offers: DataFrame,
+    output: str,
+    learner: Learner | TuningPlan = BoostedTrees(),
+    training_slice: TrainingSlice | None = None,
+    for_streams: bool = False,
+) -> BookingModel:
+    """Fit or tune a model on raw labelled offers, and save it as ``<output>/model``.
+
+    A model ``for_streams`` takes only the features that a row has by itself.
+    """
+    spark = offers.sparkSession
+    if training_slice is not None:
+        offers = ArrivalOrder(offers).chunk(training_slice.chunk_size, training_slice.skip)
+    group_table = None if for_streams else Table(spark, f"{output}/training/group_features")
+    data = training.prepare(offers, group_table)
+    if isinstance(learner, TuningPlan):
+        tune(data, learner, output)
+        model = BookingModel.load(spark, f"{output}/model")
+    else:
+        model = training.train(data, learner)
+        model.save(spark, f"{output}/model")
+    log.info("holdout hit rate: %s", model.metrics["holdout_hit_rate"])
+    return model
+
+
 def train_and_predict(
     spark: SparkSession,
     input_path: str,
     output: str,
-    learner: Learner = BoostedTrees(),
+    learner: Learner | TuningPlan = BoostedTrees(),
     training_slice: TrainingSlice | None = None,
 ) -> Prediction:
     """The main job: load the delivered files, fit a model on ``train*``, and predict ``test*``.
 
-    ``input_path`` is a folder of tab-separated files or a Parquet table of their lines. Test rows
-    never influence the fit. After a stop, run the job again with the same ``output``: saved group
-    features are reused, and readers see the last complete predictions throughout.
+    ``input_path`` is a folder of tab-separated files or a Parquet table of their lines. With a
+    tuning plan as the learner, its winner predicts. Test rows never influence the fit. After a
+    stop, run the job again with the same ``output``: saved group features are reused, and readers
+    see the last complete predictions throughout.
     """
     delivery = ingest(read_lines(spark, input_path), f"{output}/ingested")
-    offers = delivery.train
-    if training_slice is not None:
-        offers = ArrivalOrder(offers).chunk(training_slice.chunk_size, training_slice.skip)
-    data = training.prepare(offers, Table(spark, f"{output}/training/group_features"))
-    model = training.train(data, learner)
-    model.save(spark, f"{output}/model")
-    log.info("holdout hit rate: %s", model.metrics["holdout_hit_rate"])
+    model = train_and_save(delivery.train, output, learner, training_slice)
     return predict(delivery.test, model, output)

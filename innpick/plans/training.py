@@ -1,4 +1,4 @@
-"""From labelled offers to a fitted, tuned and saved model.
+"""From labelled offers to a fitted model.
 
 The earlier orders train and the later ones are held out, unshuffled, because the model will be used
 on orders that come later still. No order is on both sides.
@@ -6,38 +6,42 @@ on orders that come later still. No order is on both sides.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, astuple, dataclass, fields, replace
-from functools import cached_property
+import logging
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, is_dataclass, replace
+from functools import cached_property, reduce
+from math import ceil
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innpick.models import stacking, tuning
 from innpick.models.boosting import BoostedTrees, split_counts
 from innpick.models.examples import Learner, assemble, scored, trainable
 from innpick.operators import encoding
 from innpick.operators.imputation import fill_with
-from innpick.operators.metrics import BOOKED, hit_rates
+from innpick.operators.metrics import classification_report, hit_rates
 from innpick.operators.ordering import HOLDOUT, TRAIN, TRAIN_SHARE, split_groups
 from innpick.plans.booking_model import BookingModel
-from innpick.plans.cleaning import with_id_numbers
+from innpick.plans.cleaning import require_offers, with_id_numbers
 from innpick.plans.feature_store import attach_by_seq
 from innpick.plans.features import FeatureRecipe, featurize, fit_recipe
 from innpick.schema import LABEL, ORDER, POPULARITY_RATIOS, PRICE, REBATE, ROOM, SEQ
-from innpick.session import checkpointed, literal_table, partitions_for, run_together
-from innpick.sources.tables import Table
+from innpick.session import checkpointed, literal_table, run_together
+from innpick.sources.tables import Table, staged
+
+log = logging.getLogger(__name__)
 
 # The cleaned columns that a model takes next to the derived ones.
 RAW_INPUTS = (PRICE, REBATE, "rank", "star", *POPULARITY_RATIOS)
 
 SIDE = "side"
-EXAMPLES_PER_PARTITION = 250_000
 
 
 def _by_seq(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
-    return rows.repartition(partitions_for(recipe.n_training_rows, EXAMPLES_PER_PARTITION), SEQ)
+    """Partitions of 250,000 rows; a smaller set gets up to 8 of 15,000, to occupy a few cores."""
+    n_rows = recipe.n_training_rows
+    return rows.repartition(max(ceil(n_rows / 250_000), min(8, ceil(n_rows / 15_000))), SEQ)
 
 
 @dataclass(frozen=True)
@@ -68,16 +72,21 @@ class TrainingSet:
         """The examples of the later orders."""
         return self.examples.where(f"{SIDE} = '{HOLDOUT}'").drop(SIDE)
 
-    def with_compressed_tails(self) -> TrainingSet:
-        """The same set with its inputs rescaled for linear models; trees are not affected."""
-        return replace(self, rows=stacking.compress_tails(self.rows, self.inputs))
+    def with_booking_rates(self) -> TrainingSet:
+        """The same set with the 32 encoded columns as further inputs.
+
+        The rates are those of the training side. A value pair that is not seen there takes that
+        side's overall booking rate.
+        """
+        rates = checkpointed(encoding.fit_rates(self.rows.where(f"{SIDE} = '{TRAIN}'")))
+        (overall_rate,) = rates.selectExpr("sum(n_booked) / sum(n_rows)").first()
+        encoded = encoding.add_cross_codes(encoding.add_rates(self.rows, rates))
+        rows = fill_with(encoded, dict.fromkeys(encoding.RATE_COLUMNS.values(), overall_rate))
+        return replace(self, rows=rows, inputs=(*self.inputs, *encoding.ENCODED_COLUMNS))
 
     def model_of(self, classifier: Transformer, learner: Learner, **metrics: float) -> BookingModel:
         """Bundle a classifier fitted on these examples with what scoring needs."""
-        if isinstance(learner, BoostedTrees):
-            settings = asdict(learner)
-        else:
-            settings = {"learner": type(learner).__name__}
+        settings = asdict(learner) if is_dataclass(learner) else {"learner": type(learner).__name__}
         return BookingModel(classifier, self.inputs, self.recipe, settings, metrics)
 
 
@@ -92,20 +101,26 @@ def prepare(
     Group features are kept in ``group_table``. Without one the model gets only the features that
     a row has by itself, and can score a stream.
     """
+    require_offers(offers)
+    numbered = with_id_numbers(offers)
 
-    def sides() -> DataFrame | None:
+    def split() -> DataFrame | None:
         if train_share == 1:
             return None
-        keys = checkpointed(with_id_numbers(offers).select(SEQ, ORDER))
-        return split_groups(keys, [ORDER], train_share, SIDE)
+        return split_groups(staged(numbered.select(SEQ, ORDER)), [ORDER], train_share, SIDE)
 
-    (recipe, groups), split = run_together(
-        offers.sparkSession, [lambda: fit_recipe(offers, group_table), sides]
+    (recipe, groups), sides = run_together(
+        offers.sparkSession, [lambda: fit_recipe(offers, group_table), split]
     )
-    # This one shuffle serves both joins on seq and the layout of the examples.
-    rows = featurize(_by_seq(offers, recipe), recipe, groups)
-    rows = rows.withColumn(SIDE, F.lit(TRAIN)) if split is None else attach_by_seq(rows, split)
-    return TrainingSet(rows, (*raw_inputs, *recipe.features), recipe)
+    if recipe.n_training_rows == 0:
+        raise ValueError("there are no offers to train on")
+    # The wide rows are shuffled once, which serves both the join and the layout of the examples.
+    rows = _by_seq(numbered, recipe)
+    if narrow_tables := [table for table in (groups, sides) if table is not None]:
+        rows = attach_by_seq(rows, reduce(attach_by_seq, narrow_tables))
+    if sides is None:
+        rows = rows.withColumn(SIDE, F.lit(TRAIN))
+    return TrainingSet(featurize(rows, recipe), (*raw_inputs, *recipe.features), recipe)
 
 
 def train(data: TrainingSet, learner: Learner = BoostedTrees()) -> BookingModel:
@@ -115,18 +130,6 @@ def train(data: TrainingSet, learner: Learner = BoostedTrees()) -> BookingModel:
     return data.model_of(classifier, learner, holdout_hit_rate=result.hit_rate)
 
 
-def select_best_trial(
-    data: TrainingSet, trials: Sequence[BoostedTrees], model_path: str, refit: bool = False
-) -> list[tuning.Trial]:
-    """Run the trials and save the model of the best; with ``refit``, fitted anew on all rows."""
-    results = tuning.run_trials(data.training, data.holdout, trials)
-    best = tuning.best_of(results)
-    classifier = best.settings.fit(trainable(data.examples)) if refit else best.model
-    model = data.model_of(classifier, best.settings, holdout_hit_rate=best.score)
-    model.save(data.rows.sparkSession, model_path)
-    return results
-
-
 def feature_importance(data: TrainingSet, classifier: Transformer) -> DataFrame:
     """Rank the inputs of a boosted-tree model by how often it splits on them."""
     counts = split_counts(classifier, data.inputs)
@@ -143,90 +146,13 @@ def feature_importance(data: TrainingSet, classifier: Transformer) -> DataFrame:
     return literal_table(data.rows.sparkSession, ranking, schema)
 
 
-@dataclass(frozen=True)
-class TuningPlan:
-    """What to try: start settings, grids to search in turn, and changes to try on the holdout.
-
-    ``start.n_trees`` is the most trees considered. Every setting is checked when the plan is made,
-    so a mistake shows before any fit.
-    """
-
-    start: BoostedTrees = BoostedTrees(n_trees=20, max_depth=3, learning_rate=0.1)
-    grids: Sequence[tuning.Grid] = (
-        {"max_depth": tuning.steps(2, 6, 2), "learning_rate": tuning.steps(0.125, 0.375, 0.125)},
-        {"subsample": tuning.steps(0.5, 1.5, 0.5)},
-    )
-    trials: Sequence[Mapping[str, float]] = ({"positive_weight": 1}, {"positive_weight": 3})
-    patience: int = tuning.PATIENCE
-
-    def __post_init__(self) -> None:
-        if not self.trials:
-            raise ValueError("at least one trial is needed")
-        for grid in self.grids:
-            tuning.grid_candidates(self.start, grid)
-        for trial in self.trials:
-            self.start.with_settings(trial)
-
-    @classmethod
-    def from_document(cls, document: dict) -> TuningPlan:
-        """A plan from JSON, where a grid gives each setting as ``[start, stop, step]``."""
-        parts = dict(document, start=cls.start.with_settings(document.get("start", {})))
-        if "grids" in document:
-            parts["grids"] = [
-                {name: tuning.steps(*span) for name, span in grid.items()}
-                for grid in document["grids"]
-            ]
-        return cls(**parts)
-
-
-def tune(data: TrainingSet, plan: TuningPlan, output: str) -> DataFrame:
-    """Choose the tree count, search the grids, and keep the best trial as ``<output>/model``.
-
-    Each stage starts from the winner of the one before, and only the last sees the holdout. Every
-    candidate is recorded in ``<output>/candidates``, which is returned; ``chosen`` marks the
-    winner of each stage.
-    """
-    curve = tuning.validate_tree_counts(data.training, plan.start, plan.patience)
-    searches = tuning.search_grids(data.training, tuning.best_of(curve).settings, plan.grids)
-    tuned = tuning.best_of(searches[-1] if searches else curve).settings
-    trials = [tuned.with_settings(trial) for trial in plan.trials]
-    stages = [
-        ("rounds", "auc", [curve]),
-        ("grid", "auc", searches),
-        ("trials", "hit_rate", [select_best_trial(data, trials, f"{output}/model")]),
-    ]
-    record = [
-        (stage_no, stage, search_no, index + 1, *astuple(result.settings), metric, result.score)
-        + (search_no == len(lists) and index == tuning.best_index(results),)
-        for stage_no, (stage, metric, lists) in enumerate(stages, start=1)
-        for search_no, results in enumerate(lists, start=1)
-        for index, result in enumerate(results)
-    ]
-    settings = ", ".join(
-        f"{setting.name} {'int' if isinstance(setting.default, int) else 'double'}"
-        for setting in fields(BoostedTrees)
-    )
-    schema = (
-        f"stage_no int, stage string, search_no int, candidate_no int, {settings},"
-        " metric string, score double, chosen boolean"
-    )
-    spark = data.rows.sparkSession
-    return Table(spark, f"{output}/candidates").replace(literal_table(spark, record, schema))
-
-
-def score_with_stacked_model(data: TrainingSet, learner: Learner = BoostedTrees()) -> DataFrame:
-    """Score the holdout with booking rates and stacked probabilities added to the inputs.
+def report_on_training_rows(data: TrainingSet, settings: BoostedTrees, output: str) -> DataFrame:
+    """Fit, and measure accuracy and AUC on the fitted rows themselves: the most a holdout can give.
 
-    Rates, regressions and the learner are all fitted on the training side. A value pair that is
-    not seen there takes that side's overall booking rate.
+    The splits per feature, largest first, are logged and stored in ``<output>/splits``.
     """
-    training_rows = data.rows.where(f"{SIDE} = '{TRAIN}'")
-    overall_rate = training_rows.selectExpr(f"avg(double({BOOKED}))").first()[0]
-    rated = encoding.add_rates(data.with_compressed_tails().rows, encoding.fit_rates(training_rows))
-    rated = fill_with(rated, dict.fromkeys(encoding.RATE_COLUMNS.values(), overall_rate))
-    inputs = (*data.inputs, *encoding.ENCODED_COLUMNS)
-    extended = TrainingSet(encoding.add_cross_codes(rated), inputs, data.recipe)
-    stack = stacking.fit_stack(extended.training)
-    stacked = checkpointed(stacking.apply_stack(stack, extended.training))
-    classifier = learner.fit(trainable(stacked))
-    return scored(classifier, stacking.apply_stack(stack, extended.holdout))
+    classifier = settings.fit(trainable(data.training))
+    used = {name: n for name, n in split_counts(classifier, data.inputs).items() if n}
+    log.info("splits per feature: %s", used)
+    Table(data.rows.sparkSession, f"{output}/splits").replace(feature_importance(data, classifier))
+    return classification_report(scored(classifier, data.training))

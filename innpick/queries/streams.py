@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innpick.functions.expressions import keep
-from innpick.plans import training
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.cleaning import fit_imputer, with_id_numbers
+from innpick.plans.prediction import train_and_save
 from innpick.queries.overview import SHOWN_UNLABELLED
 from innpick.session import new_run_folder
 from innpick.sources.catalog import read_table
@@ -31,8 +31,7 @@ def stream_clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the unlabelled offers as they arrive, with a saved model of row features only."""
     stream, output = _backfill(spark, data_dir, "test_offers")
-    data = training.prepare(read_table(spark, data_dir, "train_offers"), group_table=None)
-    training.train(data).save(spark, f"{output}/model")
+    train_and_save(read_table(spark, data_dir, "train_offers"), output, for_streams=True)
     return offers.score(stream, BookingModel.load(spark, f"{output}/model"), output).finish()
 
 

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from math import ceil
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,17 +18,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these. They suit wide rows: such rows are not sorted for a join whose other
-# side is measured to fit in memory, and generated methods too long for the JIT compiler are split.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Wide rows are not sorted for a join whose other side fits in memory, nor to write partitions.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Wide plans generate much code: keep it, and keep its methods short enough to be compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -82,11 +83,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def partitions_for(n_rows: int, rows_each: int) -> int:
-    """Partitions of at most ``rows_each`` rows; a smaller table gets up to 8 of 40,000 rows."""
-    return max(ceil(n_rows / rows_each), min(8, ceil(n_rows / 40_000)), 1)
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows, such as a report, as a one-partition table.
 

@@ -50,7 +50,7 @@ def score(
     if model.recipe.needs_groups:
         raise ValueError("a stream can only be scored by a model without group features")
     require_offers(offers)
-    scores = model.score(featurize(offers, model.recipe))
+    scores = model.score(featurize(with_id_numbers(offers), model.recipe))
     return _append_with_quarantine(offers, scores, output, "scores", interval)
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from innpick.models import tuning
 from innpick.models.boosting import BoostedTrees, split_counts, staged_scores
 from innpick.models.examples import assemble, scored, trainable
-from innpick.plans.training import TuningPlan
+from innpick.plans.selection import TuningPlan
 from innpick.schema import SchemaError
 from tests.helpers import column, frame, hit_rate, pairwise_auc
 

@@ -42,11 +42,11 @@ def test_a_saved_recipe_gives_new_offers_the_training_columns(spark, awkward_dir
     assert not any(values.null_count for values in scoring.toArrow())
 
 
-def test_a_recipe_with_other_features_is_refused(spark, built):
+def test_a_recipe_with_other_features_is_refused(spark, built, tmp_path):
     recipe = features.FeatureRecipe.load(spark, f"{built}/recipe")
-    groups = Table(spark, f"{built}/group_features").read()
+    reordered = replace(recipe, features=recipe.features[::-1])
     with pytest.raises(SchemaError, match="differ from those of training"):
-        features.featurize(offers(spark), replace(recipe, features=recipe.features[::-1]), groups)
+        features.build_scoring_features(offers(spark, {}), reordered, str(tmp_path))
 
 
 @pytest.mark.parametrize(

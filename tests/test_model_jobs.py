@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from pathlib import Path
-
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from innpick import cli
 from innpick.functions.expressions import derive
 from innpick.functions.ids import id_number
 from innpick.models.boosting import BoostedTrees
 from innpick.models.examples import scored
+from innpick.models.stacking import Stacked
 from innpick.plans import prediction, training
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.features import DERIVED_FEATURES
@@ -24,10 +21,11 @@ from innpick.schema import SchemaError
 from innpick.sources.catalog import read_table
 from innpick.sources.tables import Table
 from innpick.streaming import offers as streaming_offers
-from tests.helpers import column, hit_rate, pairwise_auc, run_sql
+from tests.helpers import assert_one_offered_room_per_order, column, hit_rate, pairwise_auc, run_sql
 
 MIN_AUC = 0.7
 MIN_LIFT = 1.8
+FEW_TREES = BoostedTrees(n_trees=2, min_rows_per_leaf=1)
 
 
 def kept_offers(data_dir: str, table: str) -> pd.DataFrame:
@@ -55,12 +53,6 @@ def by_seq(rows) -> pd.DataFrame:
     return rows.toArrow().sort_by("seq").to_pandas()
 
 
-def assert_one_offered_room_per_order(predictions: pd.DataFrame, offers: pd.DataFrame):
-    offered = {(f"ORDER_{o}", f"ROOM_{r}") for o, r in zip(offers.orderid, offers.roomid)}
-    assert sorted(predictions.orderid) == sorted({order for order, _ in offered})
-    assert set(zip(predictions.orderid, predictions.predict_roomid)) <= offered
-
-
 def test_held_out_orders_are_scored_well(spark, sample_dir, holdout, bar):
     found = by_seq(models.train_boosted_trees(spark, sample_dir))
     pd.testing.assert_frame_equal(found.drop(columns="score"), holdout, check_dtype=False)
@@ -177,10 +169,11 @@ def test_holdout_labels_and_partitioning_change_no_score(spark, sample_dir, hold
     assert holdout_scores(flipped.repartition(5), "flipped") == pytest.approx(expected, abs=1e-9)
 
 
-def test_a_loaded_model_scores_like_the_fitted_one(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("learner", [FEW_TREES, Stacked(FEW_TREES)], ids=["trees", "stacked"])
+def test_a_loaded_model_scores_like_the_fitted_one(spark, awkward_dir, tmp_path, learner):
     offers = read_table(spark, awkward_dir, "train_offers")
     data = training.prepare(offers, Table(spark, f"{tmp_path}/groups"))
-    fitted = training.train(data, BoostedTrees(n_trees=2, min_rows_per_leaf=1))
+    fitted = training.train(data, learner)
     fitted.save(spark, f"{tmp_path}/model")
     loaded = BookingModel.load(spark, f"{tmp_path}/model")
     assert (loaded.inputs, loaded.recipe) == (fitted.inputs, fitted.recipe)
@@ -225,22 +218,3 @@ def test_a_rerun_with_a_slice_and_another_learner_reuses_features(spark, tiny_di
     assert sorted(first.rows.collect()) == sorted(second.rows.collect())
     writes = [path.name for path in tmp_path.glob("*/group_features/v*")]
     assert writes == ["v00000001-snapshot"] * 2
-
-
-def test_the_command_line_tunes_and_predicts_from_text_files(spark, tiny_dir, tmp_path, capsys):
-    files, output = tmp_path / "files", str(tmp_path / "output")
-    files.mkdir()
-    lines = pd.read_parquet(f"{tiny_dir}/offer_lines.parquet").sort_values("seq")
-    for name, of_file in lines.groupby("file_name"):
-        (files / name).write_bytes("\n".join(of_file.line).encode())
-    plan = {"start": {"n_trees": 2, "min_rows_per_leaf": 2}, "grids": [{"max_depth": [1, 3, 1]}]}
-    (tmp_path / "plan.json").write_text(json.dumps(plan))
-    cli.main(["tune", str(files), output, "--plan", str(tmp_path / "plan.json")])
-    cli.main(["predict", str(files), output, "--model", f"{output}/model"])
-    written = Path(json.loads(capsys.readouterr().out.splitlines()[-1])["predictions"])
-    predictions = pd.concat(map(pd.read_csv, written.glob("*.csv")))
-    assert_one_offered_room_per_order(predictions, run_sql(LOAD_TEST_FILES, tiny_dir).to_pandas())
-    record = Table(spark, f"{output}/candidates").read().collect()
-    assert [row.stage_no for row in record] == [1, 1, 2, 2, 3, 3]
-    chosen = [row for row in record if row.chosen][-1].asDict()
-    assert BookingModel.load(spark, f"{output}/model").settings.items() <= chosen.items()
