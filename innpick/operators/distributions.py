@@ -172,19 +172,17 @@ def frequent_values(
     if not 0.00002 <= min_share <= 1:
         raise ValueError(f"the share must be from 0.00002 to 1, not {min_share}")
     tracked, reported = int(16 / min_share), int(2 / min_share)
-    # Spark fails to combine zero sketches, so an empty table still yields one, of a null item.
-    placeholder = literal_table(rows.sparkSession, [(None, 0)], "item string, _lane int")
     lanes = (
         rows.select(F.to_json(F.struct(*keys)).alias("item"), _merge_lane())
-        .union(placeholder)
         .groupBy("_lane")
-        .agg(F.expr("count(item) AS n"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS s"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS s"))
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(s, {tracked}), {reported})"
+    # Without a grouping key, approx_top_k_combine fails on every empty partition.
+    merged = lanes.groupBy(F.lit("all")).agg(F.expr(f"{top} AS top"), F.expr("sum(n) AS n"))
     return (
-        lanes.selectExpr(f"{top} AS top", "sum(n) AS n")
-        .selectExpr("inline(top)", "n")
-        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("n")))
+        merged.selectExpr("inline(top)", "n")
+        .where(F.col("count") >= 0.75 * min_share * F.col("n"))
         .select(F.from_json("item", rows.select(*keys).schema).alias("key"), "count")
         .select("key.*", F.col("count").alias(name))
     )

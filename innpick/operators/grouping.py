@@ -55,27 +55,26 @@ def attach_group_stats(
     Null keys match each other. ``row_key`` is what scatters the rows of a hot group, so a retried
     task sends each row to the same place.
     """
-    key_list = ", ".join(map(quoted, keys))
-    values = ", ".join(quoted(name) for name in stats.columns if name not in keys)
-
-    def side(source: DataFrame, prefix: str) -> DataFrame:
-        return source.selectExpr(
-            *(f"{quoted(key)} AS {prefix}_key{i}" for i, key in enumerate(keys)),
-            f"xxhash64({key_list}) AS {prefix}_route",
-            f"struct({values}) AS {prefix}",
-        )
-
-    def same_keys(prefix: str) -> str:
-        return " AND ".join(f"{quoted(key)} <=> {prefix}_key{i}" for i, key in enumerate(keys))
-
-    large = stats.where(f"{GROUP_ROWS} >= {MIN_HOT_GROUP_ROWS}")
-    hot = large.orderBy(F.desc(GROUP_ROWS)).limit(MAX_HOT_GROUPS)
-    route = f"IF(_hot IS NULL, xxhash64({key_list}), xxhash64({quoted(row_key)}))"
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    own_keys = [f"{quoted(key)} AS _key{i}" for i, key in enumerate(keys)]
+    same_keys = [f"{quoted(key)} <=> _key{i}" for i, key in enumerate(keys)]
+    values = f"struct({', '.join(quoted(name) for name in stats.columns if name not in keys)})"
+    hot_groups = (
+        stats.where(f"{GROUP_ROWS} >= {MIN_HOT_GROUP_ROWS}")
+        .orderBy(F.desc(GROUP_ROWS))
+        .limit(MAX_HOT_GROUPS)
+        .selectExpr(*own_keys, f"{values} AS _hot")
+    )
+    all_groups = stats.selectExpr(*own_keys, f"{key_hash} AS _hash", f"{values} AS _any")
+    route = f"IF(_hot IS NULL, {key_hash}, xxhash64({quoted(row_key)})) AS _route"
+    # least() is an AND that Spark does not take for join keys: sorting by one number is faster.
+    same_group = f"_route = _hash AND least(true, {', '.join(same_keys)})"
     columns = [quoted(name) for name in rows.columns]
     return (
-        rows.join(F.broadcast(side(hot, "_hot")), F.expr(same_keys("_hot")), "left")
-        .join(side(stats, "_all"), F.expr(f"{route} = _all_route AND {same_keys('_all')}"), "left")
-        .selectExpr(*columns, "coalesce(_hot, _all) AS _stats")
+        rows.join(F.broadcast(hot_groups), F.expr(" AND ".join(same_keys)), "left")
+        .selectExpr(*columns, "_hot", route)
+        .join(all_groups, F.expr(same_group), "left")
+        .selectExpr(*columns, "coalesce(_hot, _any) AS _stats")
         .selectExpr(*columns, "_stats.*")
     )
 

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from innpick.functions.expressions import keep
+from innpick.operators import encoding
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.cleaning import fit_imputer, with_id_numbers
 from innpick.plans.prediction import train_and_save
 from innpick.queries.overview import SHOWN_UNLABELLED
+from innpick.schema import LABEL, PRICE, USER
 from innpick.session import new_run_folder
 from innpick.sources.catalog import read_table
 from innpick.streaming import offers, scores
 from innpick.streaming.replay import replay
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str]:
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None
+) -> tuple[DataFrame, str]:
     """The table as a stream, and a new output folder for the job that reads it."""
     output = new_run_folder(spark, "stream")
-    return replay(spark, data_dir, table, f"{output}/landing"), output
+    return replay(spark, data_dir, table, f"{output}/landing", columns), output
 
 
 def stream_clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +43,14 @@ def stream_score_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lowest, highest and mean price shown to each user current as offers arrive."""
-    return offers.track_user_prices(*_backfill(spark, data_dir, "train_offers")).finish()
+    stream, output = _backfill(spark, data_dir, "train_offers", [USER, PRICE])
+    return offers.track_user_prices(stream, output).finish()
 
 
 def stream_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the booking rates of tag-and-service value pairs current as labelled offers arrive."""
-    return offers.track_booking_rates(*_backfill(spark, data_dir, "train_offers")).finish()
+    stream, output = _backfill(spark, data_dir, "train_offers", [LABEL, *encoding.INPUT_COLUMNS])
+    return offers.track_booking_rates(stream, output).finish()
 
 
 def stream_pick_top1(spark: SparkSession, data_dir: str) -> DataFrame:

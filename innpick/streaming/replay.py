@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innpick.functions.expressions import keep
 from innpick.schema import TABLE_TYPES, ddl
 from innpick.sources.catalog import read_table, table_path
 
@@ -21,17 +23,23 @@ def watch_folder(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, landing: str, n_deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    landing: str,
+    columns: Sequence[str] | None = None,
+    n_deliveries: int = 3,
 ) -> DataFrame:
     """A stored table as a stream of ``n_deliveries`` or a few more micro-batches, for a backfill.
 
-    A file source cannot divide a file. A table with enough files is read where it lies; a smaller
-    one is first cut into files in ``landing``, which must not exist yet.
+    A file source cannot divide a file. A table with enough files is read where it lies. Otherwise
+    its ``columns``, by default all, are first cut into files in ``landing``, a new folder.
     """
     rows = read_table(spark, data_dir, table)
+    rows = keep(rows, columns or rows.columns)
     folder, n_files = table_path(data_dir, table), len(rows.inputFiles())
     if n_files < n_deliveries:
         rows_per_file = max(1, ceil(rows.count() / n_deliveries))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
         folder, n_files = landing, len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return watch_folder(spark, folder, table, max(1, n_files // n_deliveries))
+    return keep(watch_folder(spark, folder, table, max(1, n_files // n_deliveries)), rows.columns)

@@ -11,6 +11,8 @@ from innpick.queries import cleaning, group_features, metrics, metrics_sql, spli
 from innpick.schema import VALUE_COLUMNS
 from tests.helpers import column, run_sql
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:

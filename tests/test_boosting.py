@@ -130,6 +130,10 @@ def test_each_fold_is_scored_by_a_model_of_the_other(examples):
     assert result.score == pytest.approx(sum(result.fold_aucs) / 2)
 
 
+def test_a_single_fold_cannot_be_validated(examples):
+    assert tuning.cross_validate(examples.where("orderid = 0"), [SMALL])[0].score is None
+
+
 def test_the_curve_ends_when_patience_runs_out(examples):
     overfitting = BoostedTrees(n_trees=500, max_depth=4, learning_rate=1, min_rows_per_leaf=1)
     curve = tuning.validate_tree_counts(examples, overfitting, patience=2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -32,6 +34,14 @@ def kept_offers(data_dir: str, table: str) -> pd.DataFrame:
     return run_sql(f"SELECT * FROM {well_formed(table)} ORDER BY seq", data_dir).to_pandas()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_training_sets():
+    """Most queries start by building the same features; once is enough here."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(models, "_training_set", cache(models._training_set))
+        yield
+
+
 @pytest.fixture(scope="module")
 def labelled(sample_dir) -> pd.DataFrame:
     return kept_offers(sample_dir, "train_offers")[["seq", "orderid", "roomid", "orderlabel"]]
