@@ -1,7 +1,7 @@
 """Jobs on a stream of scores: the current picks and how often they are right.
 
-A score counts however late it comes, so there is no watermark and state is kept for every order.
-On a cluster, keep that state off the heap with Spark's RocksDB state store.
+A score counts however late it comes, so there is no watermark. State is kept for every order, and
+for sessions for every row. On a cluster, keep it off the heap with the RocksDB state store.
 """
 
 from __future__ import annotations
