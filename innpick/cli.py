@@ -13,11 +13,10 @@ from innpick.models.examples import Learner
 from innpick.models.stacking import Stacked
 from innpick.plans import prediction
 from innpick.plans.booking_model import BookingModel
-from innpick.plans.ingest import Ingested, ingest
+from innpick.plans.ingest import Ingested, ingest_delivery
 from innpick.plans.selection import TuningPlan
 from innpick.queries import find_queries
 from innpick.session import job_session
-from innpick.sources.deliveries import read_lines
 from innpick.sources.tables import Table
 from innpick.streaming import offers, scores
 from innpick.streaming.replay import watch_folder
@@ -100,7 +99,7 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _delivery(options: argparse.Namespace) -> Ingested:
-    return ingest(read_lines(job_session(), options.input), f"{options.output}/ingested")
+    return ingest_delivery(job_session(), options.input, f"{options.output}/ingested")
 
 
 def _learner(options: argparse.Namespace) -> Learner | TuningPlan:

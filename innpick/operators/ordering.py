@@ -95,12 +95,12 @@ class ArrivalOrder:
         found = self._number(seqs, "place").where(f"place IN ({', '.join(map(str, wanted))})")
         return sorted(row[SEQ] for row in found.collect())
 
-    def among_first(self, share: float, seq: str = SEQ) -> str:
-        """The SQL condition that ``seq`` is that of one of the first ``floor(share * n)`` rows."""
+    def among_first(self, share: float) -> str:
+        """The SQL condition that holds for the first ``floor(share * n)`` rows."""
         if not 0 <= share <= 1:
             raise ValueError(f"the share must be from 0 to 1, not {share}")
         last = self.seq_at([int(share * self.n_rows)])
-        return f"{seq} <= {last[0]}L" if last else "false"
+        return f"{SEQ} <= {last[0]}L" if last else "false"
 
     def chunk_size_for(self, n_chunks: int) -> int:
         """The least chunk size that covers the table in ``n_chunks`` chunks."""

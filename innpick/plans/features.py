@@ -175,8 +175,9 @@ def build_training_features(offers: DataFrame, output: str) -> DataFrame:
     def build() -> DataFrame:
         recipe, groups = fit_recipe(offers, Table(spark, f"{output}/group_features"))
         recipe.save(spark, f"{output}/recipe")
-        features = featurize(attach_by_seq(with_id_numbers(offers), groups), recipe)
-        return Table(spark, f"{output}/features").replace(features)
+        # A large table needs this shuffle for the join anyway; a small one gains parallel writers.
+        rows = attach_by_seq(with_id_numbers(offers).repartition(SEQ), groups)
+        return Table(spark, f"{output}/features").replace(featurize(rows, recipe))
 
     return run_together(spark, [build, lambda: quarantine_malformed(offers, output)])[0]
 

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from innpick.functions.expressions import derive, keep, narrow_types
 from innpick.plans.cleaning import fit_imputer, with_id_numbers
 from innpick.schema import ID_COLUMNS, OFFER_TYPES, SEQ, TABLE_TYPES, ddl
-from innpick.sources.deliveries import REJECT_TYPES, TEST_FILES, TRAIN_FILES, lines_of, parse_lines
+from innpick.sources.deliveries import (
+    REJECT_TYPES,
+    TEST_FILES,
+    TRAIN_FILES,
+    fingerprint,
+    lines_of,
+    parse_lines,
+    read_lines,
+)
 from innpick.sources.folders import VersionedFolder
 from innpick.sources.tables import Table, marking_writer
 
@@ -25,7 +33,7 @@ class Ingested:
     quarantine: DataFrame
 
 
-def ingest(lines: DataFrame, folder: str) -> Ingested:
+def ingest(lines: DataFrame, folder: str, label: str = "snapshot") -> Ingested:
     """Parse training and test files into ``dataset=train``, ``=test`` and ``=quarantine``.
 
     The three are partitions of one write: each line is parsed once, they can never disagree, and
@@ -38,11 +46,20 @@ def ingest(lines: DataFrame, folder: str) -> Ingested:
         ELSE '{TEST_FILES}'
     END"""
     routed = derive(parsed, {"dataset": dataset, "line": "IF(reason IS NULL, NULL, line)"})
-    target = VersionedFolder(lines.sparkSession, folder).next_path("snapshot")
+    target = VersionedFolder(lines.sparkSession, folder).next_path(label)
     marking_writer(routed).partitionBy("dataset").parquet(target)
     return read_ingested(lines.sparkSession, folder)
 
 
+def ingest_delivery(spark: SparkSession, path: str, folder: str) -> Ingested:
+    """:func:`ingest` the delivery at ``path``, unless ``folder`` already holds these very files."""
+    label = f"delivery-{fingerprint(spark, path)}"
+    versions = VersionedFolder(spark, folder).finished()
+    if versions and versions[-1].label == label:
+        return read_ingested(spark, folder)
+    return ingest(read_lines(spark, path), folder, label)
+
+
 def read_ingested(spark: SparkSession, folder: str) -> Ingested:
     """The tables of the last finished :func:`ingest` into ``folder``."""
     schema = ddl({**REJECT_TYPES, **OFFER_TYPES, "dataset": "string"})

@@ -15,11 +15,10 @@ from innpick.plans import submission, training
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.cleaning import quarantine_malformed, require_offers
 from innpick.plans.features import scoring_features
-from innpick.plans.ingest import ingest
+from innpick.plans.ingest import ingest_delivery
 from innpick.plans.selection import TuningPlan, tune
 from innpick.schema import ORDER, ROOM, SCORE, SEQ
 from innpick.session import run_together
-from innpick.sources.deliveries import read_lines
 from innpick.sources.predictions import PredictionFile
 from innpick.sources.tables import Table
 
@@ -111,9 +110,9 @@ def train_and_predict(
 
     ``input_path`` is a folder of tab-separated files or a Parquet table of their lines. With a
     tuning plan as the learner, its winner predicts. Test rows never influence the fit. After a
-    stop, run the job again with the same ``output``: saved group features are reused, and readers
-    see the last complete predictions throughout.
+    stop, run the job again with the same ``output``: loaded files and saved group features are
+    reused, and readers see the last complete predictions throughout.
     """
-    delivery = ingest(read_lines(spark, input_path), f"{output}/ingested")
+    delivery = ingest_delivery(spark, input_path, f"{output}/ingested")
     model = train_and_save(delivery.train, output, learner, training_slice)
     return predict(delivery.test, model, output)

@@ -35,12 +35,26 @@ NUMBER_PATTERNS = {
     "double": "-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?",
 }
 
+_FILE_PATTERN = f"{{{TRAIN_FILES},{TEST_FILES}}}*"
 _IS_TEST_FILE = f"startswith(file_name, '{TEST_FILES}')"
 
 
+def _is_line_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A hash of the names, sizes and change times of a delivery's files. No content is read."""
+    files = spark.read.format("binaryFile").load(
+        path, pathGlobFilter="*" if _is_line_table(path) else _FILE_PATTERN
+    )
+    combined = "bit_xor(xxhash64(path, length, modificationTime))"
+    return files.selectExpr(f"hex(coalesce({combined}, 0))").first()[0]
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(seq, file_name, line)`` from a folder of delivered files, or from a ``.parquet`` table."""
-    if not path.rstrip("/").endswith(".parquet"):
+    if not _is_line_table(path):
         return read_text_files(spark, path)
     lines = spark.read.parquet(path)
     require_types(lines, TABLE_TYPES["offer_lines"], path)
@@ -57,9 +71,8 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     over the blocks shifts them, so ``seq`` does not depend on how the files were cut. Training
     files come first, so that their numbers do not depend on the test files either.
     """
-    reader = spark.read.option("pathGlobFilter", f"{{{TRAIN_FILES},{TEST_FILES}}}*")
     lines = checkpointed(
-        reader.text(folder, lineSep="\n").selectExpr(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=_FILE_PATTERN).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS read_no",

@@ -67,6 +67,7 @@ class KeyedTable(Table):
         self.max_change_sets = max_change_sets
 
     def labels(self) -> set[str]:
+        """The labels of all finished replacements and upserts."""
         return {label.removeprefix(_CHANGES) for label in super().labels()}
 
     def upsert(self, rows: DataFrame, label: str = "upsert") -> None:
