@@ -7,11 +7,12 @@ import pytest
 
 from innpick.session import local_session
 from tests.awkward_data import write_awkward_tables
+from tests.helpers import large_table_plans
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, memory="4g")
+    session = local_session(8, memory="4g", **{"spark.sql.shuffle.partitions": "4"})
     yield session
     session.stop()
 
@@ -35,13 +36,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small tables like large ones: nothing broadcast by size, and no partitions merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_table_plans(spark):
+        yield

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -12,6 +14,22 @@ from innpick.session import literal_table
 from innpick.sources.catalog import table_path
 
 
+@contextmanager
+def large_table_plans(spark: SparkSession):
+    """Plan small tables like large ones: nothing broadcast by size, and no partitions merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     """The rows as a table of several partitions, so that nothing can lean on their order."""
     return literal_table(spark, rows, schema).repartition(3)
