@@ -11,12 +11,13 @@ from pathlib import Path
 from innpick.models.boosting import BoostedTrees
 from innpick.models.examples import Learner
 from innpick.models.stacking import Stacked
-from innpick.plans import prediction
+from innpick.plans import prediction, submission
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.ingest import Ingested, ingest_delivery
 from innpick.plans.selection import TuningPlan
 from innpick.queries import find_queries
 from innpick.session import job_session
+from innpick.sources.predictions import PredictionFile, read_draft
 from innpick.sources.tables import Table
 from innpick.streaming import offers, scores
 from innpick.streaming.replay import watch_folder
@@ -73,6 +74,14 @@ def _predict(options: argparse.Namespace) -> None:
     print(json.dumps({"predictions": done.path}))
 
 
+def _repair(options: argparse.Namespace) -> None:
+    """Rewrite a prediction file that repeats orders, keeping the first row of each."""
+    spark = job_session()
+    file = PredictionFile(spark, f"{options.output}/predictions")
+    submission.repair(read_draft(spark, options.input), file)
+    print(json.dumps({"predictions": file.current_path()}))
+
+
 def _score_stream(options: argparse.Namespace) -> None:
     """Score unlabelled offers as they arrive, with a model trained for streams."""
     spark = job_session()
@@ -131,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     add_job("ingest", _ingest, _FILES)
     train = add_job("train", _train, _FILES)
     predict = add_job("predict", _predict, _FILES)
+    add_job("repair", _repair, "CSV file of predictions, or a folder of such files")
     score_stream = add_job("score-stream", _score_stream, _ARRIVALS)
     track = add_job("track", _track, _ARRIVALS)
     query = add_job("query", _query, None)

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import quoted
-from innpick.operators.metrics import LABELLED
-from innpick.schema import ID_COLUMNS, LABEL, SCORE, SEQ, require_columns
+from innpick.schema import ID_COLUMNS, LABEL, LABELLED, SCORE, SEQ, require_columns
 
 # MLlib's default column names, so that any of its classifiers works without further settings.
 FEATURES = "features"

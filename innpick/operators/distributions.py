@@ -9,16 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import quoted
-from innpick.session import checkpointed, literal_table
+from innpick.operators.running_totals import with_running_total
+from innpick.session import literal_table
 
 COLUMN_NO = "column_no"
 COLUMN_NAME = "column_name"
 VALUE = "value"
-VALUE_RANGE = "_value_range"
 
 _MERGE_LANES = 512
 
@@ -72,39 +72,6 @@ def column_profiles(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column
     }
 
 
-def in_value_ranges(distinct: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Append the number of the row's range when the rows are sorted by ``order`` and cut evenly.
-
-    The borders are sampled, so a result that is read twice must be checkpointed.
-    """
-    return distinct.repartitionByRange(*order).withColumn(VALUE_RANGE, F.spark_partition_id())
-
-
-def with_running_total(
-    distinct: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str
-) -> DataFrame:
-    """Append ``before``, the sum of ``amount`` over a group's earlier rows, and its ``total``.
-
-    Rows must be distinct in ``keys`` and ``order``. A large group is summed range by range, and
-    only its range totals, at most one per shuffle partition, meet in one task.
-    """
-    ranged = checkpointed(in_value_ranges(distinct, [*keys, *order]))
-    group = Window.partitionBy(*keys)
-    range_totals = ranged.groupBy(*keys, VALUE_RANGE).agg(F.sum(amount).alias(amount))
-    offsets = range_totals.select(
-        *keys,
-        VALUE_RANGE,
-        (F.sum(amount).over(group.orderBy(VALUE_RANGE)) - F.col(amount)).alias("before"),
-        F.sum(amount).over(group).alias("total"),
-    )
-    in_range = Window.partitionBy(*keys, VALUE_RANGE).orderBy(*order)
-    return (
-        ranged.join(offsets, [*keys, VALUE_RANGE])
-        .withColumn("before", F.col("before") + F.sum(amount).over(in_range) - F.col(amount))
-        .drop(VALUE_RANGE)
-    )
-
-
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return present_values(rows, columns).groupBy(COLUMN_NO, VALUE).agg(F.count("*").alias("n"))
 

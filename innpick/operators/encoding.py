@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from innpick.functions.expressions import derive, keep, number
 from innpick.operators.grouping import GROUP_ROWS, attach_group_stats
-from innpick.operators.metrics import BOOKED
-from innpick.schema import UNKNOWN_CODE
+from innpick.schema import BOOKED, UNKNOWN_CODE
 from innpick.session import checkpointed
 
 # The tags and services whose 16 column pairs are encoded.

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import flag
-from innpick.operators.distributions import VALUE_RANGE, in_value_ranges
 from innpick.operators.ranking import best_places, best_row, pick_best
-from innpick.schema import LABEL, ORDER, SCORE
+from innpick.operators.running_totals import VALUE_RANGE, in_value_ranges
+from innpick.schema import BOOKED, LABEL, LABELLED, ORDER, SCORE
 from innpick.session import checkpointed
 
-BOOKED = f"{LABEL} <=> 1"
-LABELLED = f"{LABEL} IN (0, 1)"
-
 _HIT_RATE = "try_divide(n_hits, n_orders) AS hit_rate"
 _CLASS_COUNTS = ("n_positive", "n_negative")
+_SUM_CLASSES = tuple(f"sum({name}) AS {name}" for name in _CLASS_COUNTS)
+_TIED_WINS = "double(n_positive) * n_negative / 2 AS wins"
+_AUC = "try_divide(wins, double(n_positive) * n_negative) AS auc"
 
 
 def _aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
@@ -129,11 +129,6 @@ def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str, *extra: str)
     )
 
 
-_SUM_CLASSES = tuple(f"sum({name}) AS {name}" for name in _CLASS_COUNTS)
-_TIED_WINS = "double(n_positive) * n_negative / 2 AS wins"
-_AUC = "try_divide(wins, double(n_positive) * n_negative) AS auc"
-
-
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
     """The exact area under the ROC curve, with the class counts; null if a class is absent.
 

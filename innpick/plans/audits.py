@@ -16,9 +16,19 @@ from innpick.operators.distributions import (
     name_columns,
     present_values,
 )
-from innpick.operators.metrics import BOOKED, LABELLED, roc_auc
+from innpick.operators.metrics import roc_auc
 from innpick.operators.ordering import ArrivalOrder
-from innpick.schema import KEY_COLUMNS, LABEL, ORDER, ROOM, SEQ, USER, VALUE_COLUMNS
+from innpick.schema import (
+    BOOKED,
+    KEY_COLUMNS,
+    LABEL,
+    LABELLED,
+    ORDER,
+    ROOM,
+    SEQ,
+    USER,
+    VALUE_COLUMNS,
+)
 from innpick.session import literal_table, run_together
 
 

@@ -8,7 +8,6 @@ from innpick.functions.expressions import keep
 from innpick.functions.ids import id_number
 from innpick.models.tuning import order_fold
 from innpick.operators.grouping import attach_group_stats, group_stats
-from innpick.operators.metrics import BOOKED
 from innpick.operators.ordering import (
     TRAIN_SHARE,
     ArrivalOrder,
@@ -17,7 +16,7 @@ from innpick.operators.ordering import (
     stratified_folds,
 )
 from innpick.queries.overview import SHOWN_VALUES
-from innpick.schema import KEY_COLUMNS, LABEL, ORDER, SEQ
+from innpick.schema import BOOKED, KEY_COLUMNS, LABEL, ORDER, SEQ
 from innpick.sources.catalog import read_table
 
 N_CHUNKS = 8

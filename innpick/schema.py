@@ -20,6 +20,10 @@ PRICE = "price_deduct"
 REBATE = "returnvalue"
 SCORE = "score"
 
+# SQL conditions on the label. Any other label, or null, counts as neither.
+BOOKED = f"{LABEL} <=> 1"
+LABELLED = f"{LABEL} IN (0, 1)"
+
 HORIZONS = ("1week", "1month", "3month")
 HORIZON_STATISTICS = ("avg", "med", "min", "max")
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innpick.functions.expressions import derive
 from innpick.functions.ids import any_malformed
-from innpick.operators.distributions import with_running_total
 from innpick.operators.grouping import GROUP_ROWS, attach_group_stats, group_stats
+from innpick.operators.running_totals import with_running_total
 from innpick.schema import ID_COLUMNS, LABEL, OFFER_TYPES, SEQ, TABLE_TYPES, require_types
 from innpick.session import checkpointed
 
@@ -64,7 +64,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.repartition(cores, SEQ) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_text_files(spark: SparkSession, folder: str, pattern: str = _FILE_PATTERN) -> DataFrame:
     """The lines of a folder's files, numbered from 1 by file name and then by place in the file.
 
     Large files are read in blocks, in parallel. A block numbers its own lines, and a running total
@@ -72,7 +72,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     files come first, so that their numbers do not depend on the test files either.
     """
     lines = checkpointed(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=_FILE_PATTERN).selectExpr(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS read_no",

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innpick.schema import ORDER
+from innpick.schema import ORDER, SEQ
+from innpick.sources.deliveries import read_text_files
 from innpick.sources.folders import VersionedFolder
 from innpick.sources.tables import marking_writer
 
 PREDICTED_ROOM = "predict_roomid"
 
+_SCHEMA = f"{ORDER} string, {PREDICTED_ROOM} string"
+
 # RFC 4180 quoting, with white space and empty text kept, so that any id is read back as it was.
 _CSV_OPTIONS = {
     "header": "true",
@@ -39,5 +43,14 @@ class PredictionFile:
 
     def read(self) -> DataFrame:
         """The current predictions."""
-        reader = self.spark.read.schema(f"{ORDER} string, {PREDICTED_ROOM} string")
-        return reader.options(**_CSV_OPTIONS, multiLine="true").csv(self.current_path()).fillna("")
+        reader = self.spark.read.schema(_SCHEMA).options(**_CSV_OPTIONS, multiLine="true")
+        return reader.csv(self.current_path()).fillna("")
+
+
+def read_draft(spark: SparkSession, path: str) -> DataFrame:
+    """Predictions from any CSV file or folder, one per line, with ``seq`` giving the line order."""
+    line = F.regexp_replace("line", "\r$", "")
+    is_data = ~line.isin("", f"{ORDER},{PREDICTED_ROOM}")
+    rows = read_text_files(spark, path, "*").where(is_data)
+    picks = rows.select(SEQ, F.from_csv(line, _SCHEMA, {"escape": '"'}).alias("pick"))
+    return picks.select(SEQ, "pick.*").fillna("")

@@ -12,6 +12,7 @@ from innpick.operators.ordering import ArrivalOrder
 from innpick.queries import find_queries
 from innpick.session import checkpointed
 from innpick.sources.catalog import read_table
+from tests.helpers import assert_same_rows
 
 N_ROWS = 60_000
 
@@ -99,3 +100,15 @@ def test_groups_are_reduced_inside_the_jvm_before_they_are_shuffled(
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
     sent_to_one_task = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
     assert all("keys=[], functions=[partial_" in source for source in sent_to_one_task)
+
+
+@pytest.mark.parametrize("name", ["roc_auc", "roc_auc_approx", "fill_forward", "user_price_spread"])
+def test_a_result_survives_losing_all_that_executors_hold(spark, sample_dir, as_if_large, name):
+    result = find_queries()[name](spark, sample_dir)
+    before = result.toArrow()
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result.toArrow(), before)
