@@ -12,7 +12,7 @@ from math import isfinite
 from pyspark.sql import DataFrame
 
 _FLOATING = ("float", "double")
-_NARROWED = {"double": "float({0})", "bigint": "int(IF({0} > 2147483647, 2147483647, {0}))"}
+_INT_RANGE = f"{-(2**31)} AND {2**31 - 1}"
 
 
 def quoted(name: str) -> str:
@@ -64,17 +64,28 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
-def narrow_types(rows: DataFrame, except_for: Iterable[str]) -> DataFrame:
+def failure(message: str) -> str:
+    """An expression that stops the job with ``message``."""
+    escaped = message.replace("\\", "\\\\").replace("'", "\\'")
+    return f"raise_error('{escaped}')"
+
+
+def narrow_types(
+    rows: DataFrame, except_for: Iterable[str], wide_counts: bool = False
+) -> DataFrame:
     """Halve the storage of 64-bit columns: doubles become floats and bigints become ints.
 
-    A count beyond 32 bits, such as that of a very hot offer, becomes the largest int.
+    A count beyond 32 bits, such as that of a very hot offer, is an error that names its column.
+    With ``wide_counts``, bigints stay as they are.
     """
+
+    def checked_int(name: str) -> str:
+        too_large = failure(f"{name} does not fit in 32 bits; pass wide_counts=True")
+        return f"int(IF({quoted(name)} NOT BETWEEN {_INT_RANGE}, {too_large}, {quoted(name)}))"
+
     wide = set(except_for)
-    return derive(
-        rows,
-        {
-            name: _NARROWED[kind].format(quoted(name))
-            for name, kind in rows.dtypes
-            if kind in _NARROWED and name not in wide
-        },
-    )
+    kinds = {name: kind for name, kind in rows.dtypes if name not in wide}
+    narrowed = {name: f"float({quoted(name)})" for name, kind in kinds.items() if kind == "double"}
+    if not wide_counts:
+        narrowed |= {name: checked_int(name) for name, kind in kinds.items() if kind == "bigint"}
+    return derive(rows, narrowed)

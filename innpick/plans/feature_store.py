@@ -32,11 +32,14 @@ class SavedFeatures:
     reused: bool
 
 
-def offer_features(cleaned: DataFrame) -> DataFrame:
-    """``seq``, ``orderid`` and the 19 order and room-type features, narrowed to 32 bits."""
+def offer_features(cleaned: DataFrame, wide_counts: bool = False) -> DataFrame:
+    """``seq``, ``orderid`` and the 19 order and room-type features, narrowed to 32 bits.
+
+    A count that does not fit is an error, unless ``wide_counts`` keeps the counts as bigints.
+    """
     inputs = staged(keep(cleaned, [SEQ, *GROUP_FEATURE_INPUTS]))
     features = add_group_features(inputs, OFFER_FAMILIES)
-    return narrow_types(keep(features, [*ROW_IDENTITY, *OFFER_FEATURES]), except_for=ROW_IDENTITY)
+    return narrow_types(keep(features, [*ROW_IDENTITY, *OFFER_FEATURES]), ROW_IDENTITY, wide_counts)
 
 
 def covers(saved: DataFrame, rows: DataFrame, identity: Sequence[str] = ROW_IDENTITY) -> bool:

@@ -3,6 +3,9 @@
 Group features are computed on a narrow projection and saved, so the 111 cleaned columns are
 shuffled at most once, for the join on ``seq``. All that training teaches about features is kept in
 a :class:`FeatureRecipe`, from which later offers get the same columns on the same scale.
+
+Stored tables hold counts as ints, and a job fails on one that does not fit. Where an offer or an
+order can have over two billion rows, pass ``wide_counts=True`` to store them as bigints.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from innpick.operators.imputation import (
     fill_with_group_means,
     rules_by_name,
 )
+from innpick.operators.ordering import ArrivalOrder
 from innpick.plans.cleaning import (
     fit_imputer,
     quarantine_malformed,
@@ -43,6 +47,8 @@ from innpick.sources.tables import Table, staged
 
 DERIVED_FEATURES = (*ROW_FEATURES, *GROUP_FEATURES)
 
+_KEYS = (SEQ, *ID_COLUMNS)
+
 
 @dataclass(frozen=True)
 class FeatureRecipe:
@@ -117,14 +123,14 @@ def featurize(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
     """Fill offers that have id numbers and any group features, and derive their row features.
 
     Remaining gaps take the training mean, or 0 if training had no value. Arithmetic is in double
-    precision, and narrowing comes last. This is a projection, so the rows may be a stream.
+    precision, and narrowing to floats comes last. Counts keep their 64 bits.
     """
     features = (*ROW_FEATURES, *(name for name in rows.columns if name in GROUP_FEATURES))
     if features != recipe.features:
         raise SchemaError(f"features {features} differ from those of training, {recipe.features}")
     columns = [*(name for name in rows.columns if name not in features), *features]
     filled = fill_with(derive(recipe.imputer.apply(rows), ROW_FEATURES), recipe.final_fills)
-    return narrow_types(keep(filled, columns), except_for=[SEQ, *ID_COLUMNS])
+    return narrow_types(keep(filled, columns), _KEYS, wide_counts=True)
 
 
 def scoring_features(offers: DataFrame, recipe: FeatureRecipe, group_table: Table) -> DataFrame:
@@ -141,7 +147,7 @@ def scoring_features(offers: DataFrame, recipe: FeatureRecipe, group_table: Tabl
     return featurize(rows, recipe)
 
 
-def features_within(offers: DataFrame, scope: str) -> DataFrame:
+def features_within(offers: DataFrame, scope: str, wide_counts: bool = False) -> DataFrame:
     """The feature table with each part of the offers, named by ``scope``, treated on its own.
 
     All fill values and group statistics come from the row's own part, such as a chunk or a day, so
@@ -164,10 +170,29 @@ def features_within(offers: DataFrame, scope: str) -> DataFrame:
     table = attach_by_seq(
         without_gaps(rows, [*by_mean, *ROW_FEATURES]), without_gaps(groups, GROUP_FEATURES)
     )
-    return narrow_types(table, except_for=[SEQ, scope, *ID_COLUMNS])
+    return narrow_types(table, [*_KEYS, scope], wide_counts)
+
+
+def build_chunked_features(
+    offers: DataFrame, n_chunks: int, output: str, wide_counts: bool = False
+) -> DataFrame:
+    """Write ``features`` and ``quarantine`` under ``output``, each chunk treated on its own.
+
+    The rows are cut as they arrived, so one with a malformed id still takes its place in a chunk.
+    """
+    spark = offers.sparkSession
+    require_offers(offers)
+
+    def build() -> DataFrame:
+        order = ArrivalOrder(offers)
+        chunks = with_id_numbers(order.chunked(order.chunk_size_for(n_chunks)))
+        table = features_within(chunks, "chunk_no", wide_counts)
+        return Table(spark, f"{output}/features").replace(table)
+
+    return run_together(spark, [build, lambda: quarantine_malformed(offers, output)])[0]
 
 
-def build_training_features(offers: DataFrame, output: str) -> DataFrame:
+def build_training_features(offers: DataFrame, output: str, wide_counts: bool = False) -> DataFrame:
     """Write ``features``, ``recipe``, ``group_features`` and ``quarantine`` under ``output``."""
     spark = offers.sparkSession
     require_offers(offers)
@@ -177,18 +202,22 @@ def build_training_features(offers: DataFrame, output: str) -> DataFrame:
         recipe.save(spark, f"{output}/recipe")
         # A large table needs this shuffle for the join anyway; a small one gains parallel writers.
         rows = attach_by_seq(with_id_numbers(offers).repartition(SEQ), groups)
-        return Table(spark, f"{output}/features").replace(featurize(rows, recipe))
+        table = narrow_types(featurize(rows, recipe), _KEYS, wide_counts)
+        return Table(spark, f"{output}/features").replace(table)
 
     return run_together(spark, [build, lambda: quarantine_malformed(offers, output)])[0]
 
 
-def build_scoring_features(offers: DataFrame, recipe: FeatureRecipe, output: str) -> DataFrame:
+def build_scoring_features(
+    offers: DataFrame, recipe: FeatureRecipe, output: str, wide_counts: bool = False
+) -> DataFrame:
     """Write ``features``, ``group_features`` and ``quarantine`` of new offers under ``output``."""
     spark = offers.sparkSession
     require_offers(offers)
 
     def build() -> DataFrame:
         features = scoring_features(offers, recipe, Table(spark, f"{output}/group_features"))
-        return Table(spark, f"{output}/features").replace(features)
+        table = narrow_types(features, _KEYS, wide_counts)
+        return Table(spark, f"{output}/features").replace(table)
 
     return run_together(spark, [build, lambda: quarantine_malformed(offers, output)])[0]

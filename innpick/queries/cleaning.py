@@ -43,7 +43,8 @@ def clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned offers with the mode as fallback, so that ranks and stars stay whole numbers."""
     offers = read_table(spark, data_dir, "train_offers")
-    return keep(cleaning.cleaned(offers, fallback=imputation.MODE), SHOWN_LABELLED)
+    stored = cleaning.clean_offers(offers, new_run_folder(spark, "clean"), imputation.MODE)
+    return keep(stored, SHOWN_LABELLED)
 
 
 def fit_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from innpick.functions.expressions import keep
 from innpick.operators.group_features import GROUP_FEATURE_INPUTS, OFFER_FEATURES
-from innpick.operators.ordering import ArrivalOrder
 from innpick.plans import feature_store, features
-from innpick.plans.cleaning import cleaned, with_id_numbers
+from innpick.plans.cleaning import cleaned
 from innpick.queries.overview import SHOWN_SCORING_FEATURES, SHOWN_TRAINING_FEATURES
 from innpick.queries.splits import N_CHUNKS
 from innpick.schema import ID_COLUMNS, ORDER, SEQ
@@ -37,10 +36,9 @@ def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features_by_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table as a chunked run builds it: each eighth from its own statistics only."""
-    order = ArrivalOrder(with_id_numbers(read_table(spark, data_dir, "train_offers")))
-    table = features.features_within(order.chunked(order.chunk_size_for(N_CHUNKS)), "chunk_no")
-    stored = Table(spark, new_run_folder(spark, "features")).replace(table)
-    return keep(stored, [*SHOWN_TRAINING_FEATURES, "chunk_no"])
+    offers = read_table(spark, data_dir, "train_offers")
+    table = features.build_chunked_features(offers, N_CHUNKS, new_run_folder(spark, "features"))
+    return keep(table, [*SHOWN_TRAINING_FEATURES, "chunk_no"])
 
 
 def _cleaned_inputs(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -73,7 +73,7 @@ BUILD_FEATURES_BY_CHUNK = f"""
         SELECT * REPLACE (
             {each("coalesce($c, 10) AS $c", CODE_COLUMNS)},
             {each(f"coalesce($c, {_CHUNK_MEAN}) AS $c", MEAN_COLUMNS)})
-        FROM {chunked(well_formed("train_offers"))})
+        FROM {well_formed(chunked("train_offers"))})
     SELECT seq, orderid, uid, basicroomid, roomid, orderlabel, {_FINISHED_BY_CHUNK}, chunk_no
     FROM (
         SELECT *, {aliased(_DERIVED).replace("PARTITION BY", "PARTITION BY chunk_no,")}

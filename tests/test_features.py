@@ -6,8 +6,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from innpick.functions.expressions import derive
+from innpick.models.examples import assemble
+from innpick.operators.group_features import GROUP_FEATURES, OFFER_COUNT
 from innpick.plans import feature_store, features
-from innpick.plans.cleaning import cleaned
+from innpick.plans.cleaning import cleaned, with_id_numbers
+from innpick.queries import find_queries
 from innpick.queries.feature_tables_sql import TRAINING_FEATURE_TABLE
 from innpick.schema import SchemaError
 from innpick.sources.catalog import read_table
@@ -102,3 +105,26 @@ def test_a_delivery_counts_once_despite_a_failure_and_a_late_repeat(spark, tmp_p
         (None, "R_1", 2, None, 0.5, "updated"),
         (None, None, 1, None, None, "inserted"),
     ]
+
+
+def test_a_huge_count_reaches_training_and_scoring_alike(spark, built):
+    recipe = features.FeatureRecipe.load(spark, f"{built}/recipe")
+    row = derive(with_id_numbers(offers(spark, {})), dict.fromkeys(GROUP_FEATURES, "0L"))
+    for counted_or_scaled in (f"{2**36}L", f"{2**36}D"):
+        rows = features.featurize(derive(row, {OFFER_COUNT: counted_or_scaled}), recipe)
+        assert list(assemble(rows, [OFFER_COUNT], []).first().features) == [2**12]
+
+
+def test_a_malformed_row_takes_its_place_in_a_chunk_and_is_quarantined(spark, tmp_path):
+    rows = offers(spark, *({"orderid": name} for name in ("broken", "O_1", "O_1", "O_1")))
+    table = features.build_chunked_features(rows, 2, str(tmp_path))
+    assert tuples(table.select("seq", "chunk_no", "basic_size")) == [(2, 0, 1), (3, 1, 2), (4, 1, 2)]
+    assert column(Table(spark, f"{tmp_path}/quarantine").read(), "orderid") == ["broken"]
+
+
+def test_all_chunked_queries_cut_the_same_chunks(spark, awkward_dir):
+    of_kept_rows, filled, grouped = (
+        dict(find_queries()[name](spark, awkward_dir).select("seq", "chunk_no").collect())
+        for name in ("build_features_by_chunk", "impute_by_chunk", "group_features_by_chunk")
+    )
+    assert of_kept_rows.items() < filled.items() == grouped.items()

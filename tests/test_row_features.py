@@ -3,6 +3,7 @@ from __future__ import annotations
 from math import inf, isnan, nan
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from innpick.functions.expressions import derive, nan_to_null, narrow_types, number
 from innpick.functions.ids import id_number, prefixed
@@ -84,9 +85,13 @@ def test_narrowing_spares_the_named_columns(spark):
     assert tuple(narrowed.first()) == (2**40, 3, 0.5, "x")
 
 
-def test_a_count_beyond_32_bits_saturates(spark):
-    rows = frame(spark, "seq long, n long", (1, 2**35), (2, None))
-    assert column(narrow_types(rows, except_for=["seq"]), "n") == [2**31 - 1, None]
+def test_a_count_beyond_32_bits_is_kept_or_refused_by_name(spark):
+    rows = frame(spark, "seq long, `it's` long", (1, 2**35), (2, None), (3, 2**31 - 1))
+    kept = narrow_types(rows, except_for=["seq"], wide_counts=True)
+    assert column(kept, "it's") == [2**35, None, 2**31 - 1]
+    assert column(narrow_types(rows.where("seq > 1"), ["seq"]), "it's") == [None, 2**31 - 1]
+    with pytest.raises(SparkRuntimeException, match="it's does not fit in 32 bits"):
+        narrow_types(rows, except_for=["seq"]).collect()
 
 
 @pytest.mark.parametrize("value", [0.1 + 0.2, -1e-300, 1.7976931348623157e308, inf, -inf, None])
