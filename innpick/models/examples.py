@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innpick.functions.expressions import quoted
+from innpick.functions.expressions import failure, quoted
 from innpick.schema import ID_COLUMNS, LABEL, LABELLED, SCORE, SEQ, require_columns
 
 # MLlib's default column names, so that any of its classifiers works without further settings.
@@ -34,15 +34,14 @@ def assemble(rows: DataFrame, inputs: Sequence[str], carry: Sequence[str]) -> Da
 
     Values enter by their cube root. Trees see the same order and 0/1 flags stay as they are, but a
     few extreme prices no longer set a linear model's scale. Infinite values, which MLlib refuses,
-    become merely large.
+    rank beyond every finite float. Null and NaN are errors that name the column: fill gaps first.
     """
     leaking = [name for name in inputs if name in (SEQ, LABEL, *ID_COLUMNS)]
     if leaking:
         raise ValueError(f"a model may not take {', '.join(leaking)} as input")
     require_columns(rows, inputs, "model input")
-    values = (f"least(greatest(cbrt({quoted(name)}), -{_LIMIT}), {_LIMIT})" for name in inputs)
     size = {"ml_attr": {"num_attrs": len(inputs)}}
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+    vector = array_to_vector(F.expr(f"array({', '.join(map(_input_value, inputs))})"))
     return rows.select(*carry, vector.alias(FEATURES, metadata=size))
 
 
@@ -60,3 +59,8 @@ def scored(model: Transformer, examples: DataFrame) -> DataFrame:
     """The examples with ``score``, the chance of being booked, in place of their vector."""
     carried = [name for name in examples.columns if name != FEATURES]
     return model.transform(examples).select(*carried, booking_chance().alias(SCORE))
+
+
+def _input_value(name: str) -> str:
+    root = f"coalesce(nanvl(cbrt({quoted(name)}), NULL), {failure(f'model input {name} has a gap')})"
+    return f"least(greatest({root}, -{_LIMIT}), {_LIMIT})"

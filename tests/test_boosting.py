@@ -4,6 +4,7 @@ from dataclasses import replace
 from math import inf, nan
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.classification import LogisticRegression
 
 from innpick.models import tuning
@@ -49,10 +50,27 @@ def test_xgboost_names_are_understood():
         "silent": True,
     }
     assert BoostedTrees().with_settings(settings) == BoostedTrees(
-        n_trees=50, min_split_gain=0.01, min_rows_per_leaf=3, positive_weight=4, column_share=0.25
+        n_trees=50,
+        min_split_gain=0.01,
+        min_rows_per_leaf=3,
+        positive_weight=4,
+        column_share=0.5,
+        level_column_share=0.5,
     )
 
 
+def test_a_later_search_keeps_the_column_share_of_an_earlier_one(examples):
+    grids = [{"colsample_bytree": [0.5]}, {"colsample_bylevel": [0.8]}]
+    _, (winner,) = tuning.search_grids(examples, BoostedTrees(n_trees=1), grids)
+    assert winner.settings.fit(trainable(examples)).getFeatureSubsetStrategy() == "0.4"
+
+
+def test_a_setting_without_effect_cannot_be_tuned():
+    for plan in ({"grids": [{"reg_lambda": [0, 1]}]}, {"trials": [{"reg_lambda": 1}]}):
+        with pytest.raises(ValueError, match="reg_lambda has no effect"):
+            TuningPlan(**plan)
+
+
 @pytest.mark.parametrize(
     ("settings", "message"),
     [
@@ -83,8 +101,14 @@ def test_ids_and_the_label_are_never_inputs_and_all_inputs_must_exist(examples):
         assemble(examples, ["star"], [])
 
 
-def test_values_that_are_not_finite_do_not_stop_a_fit(spark):
-    rows = frame(spark, "x float, orderlabel int", (inf, 1), (-inf, 0), (nan, 1), (0.0, 0))
+@pytest.mark.parametrize("gap", [None, nan])
+def test_a_gap_in_an_input_is_refused_by_name(spark, gap):
+    with pytest.raises(SparkRuntimeException, match="model input y has a gap"):
+        assemble(frame(spark, "x float, y float", (1.0, gap)), ["x", "y"], []).collect()
+
+
+def test_infinite_values_do_not_stop_a_fit(spark):
+    rows = frame(spark, "x float, orderlabel int", (inf, 1), (-inf, 0), (3e38, 0), (0.0, 0))
     odd = assemble(rows, ["x"], ["orderlabel"])
     fitted = BoostedTrees(n_trees=1, min_rows_per_leaf=1).fit(trainable(odd))
     assert all((score > 0.5) == label for label, score in scored(fitted, odd).collect())
@@ -141,6 +165,19 @@ def test_the_curve_ends_when_patience_runs_out(examples):
     assert tuning.best_of(curve) is curve[-3]
 
 
+def test_the_default_plan_stops_by_patience_and_a_limit_warns(monkeypatch, caplog):
+    def peaking_at_150(training, candidates, n_folds, *_):
+        counts = range(1, candidates[0].n_trees + 1)
+        return {(n, fold): 1 - abs(n - 150) / 1e4 for n in counts for fold in range(n_folds)}
+
+    monkeypatch.setattr(tuning, "_fold_aucs", peaking_at_150)
+    plan = TuningPlan()
+    curve = tuning.validate_tree_counts(None, plan.start, plan.patience)
+    assert (len(curve), tuning.best_of(curve).settings.n_trees, caplog.messages) == (250, 150, [])
+    tuning.validate_tree_counts(None, replace(plan.start, n_trees=20), plan.patience)
+    assert "the limit of 20 trees ended the search" in caplog.text
+
+
 def test_ranges_exclude_their_stop_without_rounding_drift():
     assert tuning.steps(0.1, 0.4, 0.1) == [0.1, 0.2, 0.3]
     assert tuning.steps(2, 6, 2) == [2, 4]
