@@ -7,14 +7,14 @@ and bound by the header of their own file.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from innpick.functions.expressions import derive
+from innpick.functions.expressions import derive, failure
 from innpick.functions.ids import any_malformed
 from innpick.operators.grouping import GROUP_ROWS, attach_group_stats, group_stats
-from innpick.operators.running_totals import with_running_total
 from innpick.schema import ID_COLUMNS, LABEL, OFFER_TYPES, SEQ, TABLE_TYPES, require_types
-from innpick.session import checkpointed
 
 TRAIN_FILES = "train"
 TEST_FILES = "test"
@@ -37,6 +37,7 @@ NUMBER_PATTERNS = {
 
 _FILE_PATTERN = f"{{{TRAIN_FILES},{TEST_FILES}}}*"
 _IS_TEST_FILE = f"startswith(file_name, '{TEST_FILES}')"
+_LAYOUT = "layout"
 
 
 def _is_line_table(path: str) -> bool:
@@ -53,9 +54,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(seq, file_name, line)`` from a folder of delivered files, or from a ``.parquet`` table."""
+    """``(seq, file_name, line)`` from a folder of delivered files, or from a ``.parquet`` table.
+
+    Lines from a folder also carry their file's layout, since subfolders may repeat a file name.
+    """
     if not _is_line_table(path):
-        return read_text_files(spark, path)
+        return read_text_files(spark, path, of_header={_LAYOUT: _layout()})
     lines = spark.read.parquet(path)
     require_types(lines, TABLE_TYPES["offer_lines"], path)
     lines = lines.select(*TABLE_TYPES["offer_lines"])
@@ -64,28 +68,42 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.repartition(cores, SEQ) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str = _FILE_PATTERN) -> DataFrame:
-    """The lines of a folder's files, numbered from 1 by file name and then by place in the file.
+def read_text_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = _FILE_PATTERN,
+    of_header: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The lines of a folder's files, numbered from 1 by path and then by place in the file.
 
-    Large files are read in blocks, in parallel. A block numbers its own lines, and a running total
-    over the blocks shifts them, so ``seq`` does not depend on how the files were cut. Training
-    files come first, so that their numbers do not depend on the test files either.
+    Large files are read in blocks, in parallel. One pass reduces each block to a row with its line
+    count and first line, and one join hands every line its block's offset, so ``seq`` does not
+    depend on how the files were cut. Training files come first, so that their numbers do not
+    depend on the test files either. ``of_header`` names further columns, computed once per block
+    from its file's ``header`` and ``header_seq``.
     """
-    lines = checkpointed(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS read_no",
-            "value AS line",
-        )
+    of_header = of_header or {}
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).selectExpr(
+        *(f"url_decode(replace(_metadata.{x}, '+', '%2B')) AS {x}" for x in ("file_path", "file_name")),
+        "_metadata.file_block_start AS block_start",
+        "_metadata.file_block_length AS block_length",
+        "monotonically_increasing_id() AS read_no",
+        "value AS line",
     )
-    block = ["file_name", "block"]
-    blocks = derive(
-        group_stats(lines, block, {"first_read_no": "min(read_no)"}), {"is_test": _IS_TEST_FILE}
-    )
-    offsets = with_running_total(blocks, [], ["is_test", *block], GROUP_ROWS)
-    placed = attach_group_stats(lines, offsets, block, row_key="read_no")
-    return placed.selectExpr(f"before + read_no - first_read_no + 1 AS {SEQ}", "file_name", "line")
+    block = ["file_path", "file_name", "block_start", "block_length"]
+    firsts = {"first_read_no": "min(read_no)", "header": "min_by(IF(block_start = 0, line, ''), read_no)"}
+    # These windows see one row per block, as many as Spark itself lists to plan the scan.
+    in_order = f"ORDER BY {_IS_TEST_FILE}, file_path, block_start"
+    in_file = "PARTITION BY file_path ORDER BY block_start"
+    first_seq = f"sum({GROUP_ROWS}) OVER ({in_order}) - {GROUP_ROWS} + 1"
+    blocks = derive(group_stats(lines, block, firsts), {"first_seq": first_seq})
+    of_file = {"header": f"first(header) OVER ({in_file})", "header_seq": f"min(first_seq) OVER ({in_file})"}
+    blocks = derive(derive(blocks, of_file), of_header)
+    # Both passes are planned together and so cut alike; were it otherwise, no line may be misplaced.
+    in_block = "read_no - first_read_no"
+    changed = failure("the files changed while they were read")
+    seq = f"IF({in_block} BETWEEN 0 AND {GROUP_ROWS} - 1, first_seq + {in_block}, {changed}) AS {SEQ}"
+    return lines.join(blocks, block, "left").selectExpr(seq, "file_name", "line", *of_header)
 
 
 def lines_of(lines: DataFrame, *kinds: str) -> DataFrame:
@@ -101,7 +119,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     null. Headers and empty lines give no row. A label in a test file is ignored.
     """
     data_lines = (
-        attach_group_stats(lines, _file_layouts(lines), ["file_name"])
+        _with_layouts(lines)
+        .select(SEQ, "file_name", "line", f"{_LAYOUT}.*")
         .where(f"{SEQ} != header_seq AND line NOT IN ('', char(13))")
         .selectExpr("*", f"{_fields('line')} AS fields")
     )
@@ -137,22 +156,25 @@ def _cell(column_no: int) -> str:
     return f"IF({field} IN ({markers}), NULL, {field})"
 
 
-def _file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file, where its header puts each offer column; -1 for one that is absent or unwanted."""
-    headers = group_stats(
-        lines, ["file_name"], {"header_seq": f"min({SEQ})", "header": f"min_by(line, {SEQ})"}
-    )
+def _with_layouts(lines: DataFrame) -> DataFrame:
+    """The lines with their file's layout; in a table of lines, a name stands for one file."""
+    if _LAYOUT in lines.columns:
+        return lines
+    firsts = {"header_seq": f"min({SEQ})", "header": f"min_by(line, {SEQ})"}
+    layouts = derive(group_stats(lines, ["file_name"], firsts), {_LAYOUT: _layout()})
+    return attach_group_stats(lines, layouts.drop(*firsts), ["file_name"])
+
+
+def _layout() -> str:
+    """Where a file's ``header`` puts each offer column; -1 for one that is absent or unwanted."""
     names = "array(" + ", ".join(f"'{name}'" for name in OFFER_TYPES) + ")"
     unwanted = f"(name = '{LABEL}' AND {_IS_TEST_FILE})"
-    return derive(headers, {"header": _fields("header")}).selectExpr(
-        "file_name",
-        GROUP_ROWS,
-        "header_seq",
-        "size(header) AS n_header_fields",
-        f"forall({names}, name -> {unwanted} OR array_contains(header, name)) AS has_all_columns",
-        f"transform({names}, name -> IF({unwanted}, -1, int(array_position(header, name)) - 1))"
-        " AS positions",
-    )
+    return f"""transform(array({_fields("header")}), cells -> struct(
+        header_seq,
+        size(cells) AS n_header_fields,
+        forall({names}, name -> {unwanted} OR array_contains(cells, name)) AS has_all_columns,
+        transform({names}, name -> IF({unwanted}, -1, int(array_position(cells, name)) - 1))
+            AS positions))[0]"""
 
 
 def _all_valid(kind: str) -> str:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -47,6 +48,14 @@ def failing(rows: DataFrame, name: str, condition: str) -> DataFrame:
     return derive(rows, {name: f"IF({condition}, raise_error('stopped by the test'), {name})"})
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Compute the rows, and return the formatted plan with the stages that ran."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def pairwise_auc(scores, labels) -> float:
     """The AUC by comparing every booked row with every other labelled row."""
     scores, labels = np.asarray(scores), np.asarray(labels)
