@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from innpick.functions.expressions import flag
 from innpick.functions.row_features import ratio
-from innpick.operators.grouping import GROUP_ROWS, GroupFeatures
+from innpick.operators.grouping import GroupFeatures
 from innpick.schema import ORDER, POPULARITY_RATIOS, PRICE, REBATE, ROOM, ROOM_TYPE, USER
 
 GROUP_FEATURE_INPUTS = (ORDER, USER, ROOM_TYPE, ROOM, PRICE, REBATE, *POPULARITY_RATIOS)
@@ -39,7 +39,7 @@ ORDER_POPULARITY_GAP = GroupFeatures(
 
 OFFER_COUNT = "basic_room_size"
 OFFER_FREQUENCY = GroupFeatures(
-    keys=(ROOM_TYPE, ROOM), statistics={}, features={OFFER_COUNT: GROUP_ROWS}
+    keys=(ROOM_TYPE, ROOM), statistics={"_n_shown": "count(*)"}, features={OFFER_COUNT: "_n_shown"}
 )
 
 TYPE_POPULARITY_GAP = GroupFeatures(
@@ -59,12 +59,13 @@ TYPE_POPULARITY_GAP = GroupFeatures(
 BEST_OFFER_GAP = GroupFeatures(
     keys=(ORDER, ROOM_TYPE),
     statistics={
+        "_n_offers": "count(*)",
         "_best_rebate": f"max({REBATE})",
         "_best_price": f"min({PRICE})",
         "_best_discount": f"max({ratio(REBATE, PRICE)})",
     },
     features={
-        "basic_size": GROUP_ROWS,
+        "basic_size": "_n_offers",
         "basic_max_return": "_best_rebate",
         "basic_min_price": "_best_price",
         "basic_max_return_ratio": "_best_discount",

@@ -7,6 +7,7 @@ and the rows of these groups are scattered over all partitions for the join that
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,13 +24,17 @@ GROUP_ROWS = "_group_rows"
 MAX_HOT_GROUPS = 1000
 MIN_HOT_GROUP_ROWS = 1000
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+_INNER_ROWS = "_inner_rows"
+
 
 @dataclass(frozen=True)
 class GroupFeatures:
     """Features that set a row against the rows that share its keys.
 
-    ``statistics`` are aggregates over the group. ``features`` are row expressions over the row's
-    own columns, the statistics, and the group's size in :data:`GROUP_ROWS`.
+    ``statistics`` are aggregates over the group, under names that no other family uses.
+    ``features`` are row expressions over the row's own columns and the statistics.
     """
 
     keys: tuple[str, ...]
@@ -80,16 +85,33 @@ def attach_group_stats(
 
 
 def add_group_features(rows: DataFrame, families: Sequence[GroupFeatures]) -> DataFrame:
-    """Append the features of each family.
+    """Append the features of each family; pass only the columns that are needed.
 
-    Every family costs one aggregate and one join, so pass only the columns that are needed.
+    Every family costs one aggregate. Where the groups of one lie inside those of another, as an
+    order's room types lie in the order, their statistics are put together first, and the rows are
+    joined once for both.
     """
+    keys = sorted(dict.fromkeys(family.keys for family in families), key=len)
+    stats = {
+        own: group_stats(rows, own, ChainMap(*(x.statistics for x in families if x.keys == own)))
+        for own in keys
+    }
     result = rows
-    for family in families:
-        stats = group_stats(rows, family.keys, family.statistics)
-        joined = attach_group_stats(result, stats, family.keys)
-        result = derive(joined, family.features).drop(GROUP_ROWS, *family.statistics)
-    return result
+    for own in keys:
+        inner = next((other for other in keys if other[:-1] == own), None)
+        if inner:
+            sized = stats[inner].withColumnRenamed(GROUP_ROWS, _INNER_ROWS)
+            both = attach_group_stats(sized, stats[own], own, row_key=inner[-1]).drop(GROUP_ROWS)
+            stats[inner] = both.withColumnRenamed(_INNER_ROWS, GROUP_ROWS)
+        else:
+            result = attach_group_stats(result, stats[own], own).drop(GROUP_ROWS)
+    features = {name: sql for family in families for name, sql in family.features.items()}
+    return derive(result, features).drop(*(name for x in families for name in x.statistics))
+
+
+def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a table of a few numbers per row if it is short; a longer one joins by shuffle."""
+    return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -42,10 +42,17 @@ def pick_best(
     return picks.select(*keys, "_pick.*", *statistics)
 
 
-def flag_best(rows: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
-    """Append ``picked``: 1 for each group's pick, else 0. ``seq`` must be unique."""
+def flag_best(
+    rows: DataFrame, keys: Sequence[str], score: str = SCORE, drop_repeats: bool = False
+) -> DataFrame:
+    """Append ``picked``: 1 for each group's pick, else 0.
+
+    ``seq`` must be unique, unless ``drop_repeats`` merges the rows that were delivered again. A
+    repeat cannot change a pick, so only the flagged side is merged, in the join's own shuffle.
+    """
     picks = pick_best(rows, keys, [SEQ], score=score).select(SEQ, F.lit(1).alias("picked"))
-    return rows.join(picks, SEQ, "left").fillna(0, ["picked"])
+    distinct = rows.dropDuplicates([SEQ]) if drop_repeats else rows
+    return distinct.join(picks, SEQ, "left").fillna(0, ["picked"])
 
 
 def best_places(rows: DataFrame, keys: Sequence[str], k: int, score: str = SCORE) -> DataFrame:

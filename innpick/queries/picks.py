@@ -27,7 +27,7 @@ def rule_based_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_top1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored offer once, with ``picked`` set on the best of each order."""
     scores = read_table(spark, data_dir, "offer_scores").select(SEQ, ORDER, ROOM, SCORE)
-    return flag_best(scores.dropDuplicates([SEQ]), [ORDER]).drop(SCORE)
+    return flag_best(scores, [ORDER], drop_repeats=True).drop(SCORE)
 
 
 def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from innpick.operators import encoding
+from innpick.operators.group_features import GROUP_FEATURE_INPUTS, MODEL_FAMILIES
 from innpick.operators.grouping import GroupFeatures, add_group_features, without_keys
 from innpick.operators.ordering import ArrivalOrder
 from innpick.queries import find_queries
 from innpick.session import checkpointed
 from innpick.sources.catalog import read_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, final_plan
 
 N_ROWS = 60_000
 
@@ -49,6 +51,13 @@ def test_hot_groups_are_spread_over_all_tasks_and_still_get_their_statistics(ske
     assert found["latest"].equals(found.groupby("key", dropna=False)["seq"].transform("max"))
 
 
+def test_five_feature_families_join_the_rows_three_times(spark, tiny_dir, as_if_large):
+    rows = read_table(spark, tiny_dir, "train_offers").select("seq", *GROUP_FEATURE_INPUTS)
+    plan = final_plan(add_group_features(rows, MODEL_FAMILIES))
+    shuffled = re.findall(r"\) ShuffleQueryStage\nOutput \[\d+\]: (.*)", plan)
+    assert sum("seq#" in columns for columns in shuffled) == 3
+
+
 def test_the_anti_join_spreads_hot_keys(spark, skewed):
     remaining = without_keys(skewed, spark.range(1, 1001).selectExpr("id AS key"), ["key"])
     assert remaining.count() == N_ROWS - 10_000
