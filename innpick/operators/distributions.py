@@ -127,6 +127,20 @@ def approx_medians(rows: DataFrame, columns: Sequence[str], sketch_size: int = 6
     return name_columns(stats, columns).fillna(0, ["n_present"])
 
 
+def approx_bigint_quantile(
+    rows: DataFrame, name: str, share: float, sketch_size: int = 6000
+) -> int | None:
+    """A value with about ``share`` of a bigint column at or below it; ``None`` without values.
+
+    The sketch holds all 64 bits, and its rank error is that of :func:`approx_medians`.
+    """
+    sketch = F.expr(f"kll_sketch_agg_bigint({quoted(name)}, {sketch_size}) AS s")
+    lanes = rows.dropna(subset=name).select(name, _merge_lane()).groupBy("_lane").agg(sketch)
+    quantile = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(s, {sketch_size}), {share!r}D)"
+    found = lanes.groupBy(F.lit("all")).agg(F.expr(quantile).alias(VALUE)).collect()
+    return found[0][VALUE] if found else None
+
+
 def frequent_values(
     rows: DataFrame, keys: Sequence[str], min_share: float, name: str = "n_rows"
 ) -> DataFrame:

@@ -5,17 +5,17 @@ Rates belong to the pair of values, never to the cross code: (0, 10) and (1, 0)
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innpick.functions.expressions import derive, keep, number
-from innpick.operators.grouping import GROUP_ROWS, attach_group_stats
+from innpick.functions.expressions import derive, keep
+from innpick.operators.grouping import GROUP_ROWS, attach_group_stats, group_stats
+from innpick.operators.imputation import fill_with
 from innpick.schema import BOOKED, UNKNOWN_CODE
-from innpick.session import checkpointed
+from innpick.sources.tables import staged
 
 # The tags and services whose 16 column pairs are encoded.
 TAGS = (1, 4)
@@ -26,9 +26,6 @@ INPUT_COLUMNS = (*(f"roomtag_{i}" for i in TAGS), *(f"roomservice_{j}" for j in
 PAIR_KEY = ("tag_no", "service_no", "tag_code", "service_code")
 CODE_RADIX = 10
 
-# Up to this many rates travel inside the plan as maps; a larger table is joined.
-MAX_INLINE_RATES = 4096
-
 CODE_COLUMNS = {pair: "roomtag_service_{}_{}".format(*pair) for pair in COLUMN_PAIRS}
 RATE_COLUMNS = {pair: f"{name}_tri_ratio" for pair, name in CODE_COLUMNS.items()}
 ENCODED_COLUMNS = tuple(
@@ -43,6 +40,12 @@ def _codes(tag_no: int, service_no: int) -> tuple[str, str]:
     )
 
 
+def _value_pairs() -> str:
+    """A generator of one row per column pair, with the columns of :data:`PAIR_KEY`."""
+    pairs = ", ".join(", ".join(map(str, (*pair, *_codes(*pair)))) for pair in COLUMN_PAIRS)
+    return f"stack({len(COLUMN_PAIRS)}, {pairs}) AS ({', '.join(PAIR_KEY)})"
+
+
 def cross_code(tag: str, service: str, radix: int = CODE_RADIX) -> str:
     """One number for a pair of codes. It is unique only while service codes are below the radix."""
     return f"{tag} * {radix}L + {service}"
@@ -66,13 +69,7 @@ def fit_rates(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``rows`` may be a stream.
     """
-    pairs = ", ".join(", ".join(map(str, (*pair, *_codes(*pair)))) for pair in COLUMN_PAIRS)
-    counts = rows.selectExpr(
-        *by,
-        f"stack({len(COLUMN_PAIRS)}, {pairs}) AS ({', '.join(PAIR_KEY)})",
-        "1 AS n_rows",
-        f"int({BOOKED}) AS n_booked",
-    )
+    counts = rows.selectExpr(*by, _value_pairs(), "1 AS n_rows", f"int({BOOKED}) AS n_booked")
     return merge_rates(counts, by)
 
 
@@ -86,11 +83,20 @@ def add_rates(rows: DataFrame, rates: DataFrame, fold: str | None = None) -> Dat
     """Append the 16 rates; a pair without an entry gives null. No row is added or dropped.
 
     ``rates`` has one entry per value pair, or per value pair and ``fold`` if that is named.
+    The rates are looked up once per distinct pattern of codes, so the rows take a single join.
+    Which patterns and pairs are hot is counted in ``rows``, whatever training saw.
     """
-    entries = rates.limit(MAX_INLINE_RATES + 1).collect()
-    if len(entries) <= MAX_INLINE_RATES:
-        return derive(rows, _inline_lookups(entries, fold))
-    return _join_rates(rows, checkpointed(rates), fold)
+    scope = [fold] if fold else []
+    pattern, pair = [*scope, *INPUT_COLUMNS], [*scope, *PAIR_KEY]
+    lookups = group_stats(rows, pattern, {}).selectExpr("struct(*) AS pattern", *scope, _value_pairs())
+    wanted = group_stats(lookups, pair, {}).join(rates.select(*pair, "rate"), pair, "left")
+    by_column = [
+        F.expr(f"max(rate) FILTER (WHERE tag_no = {tag} AND service_no = {service}) AS {name}")
+        for (tag, service), name in RATE_COLUMNS.items()
+    ]
+    rated = attach_group_stats(lookups, wanted, pair, "pattern").groupBy("pattern").agg(*by_column)
+    per_pattern = staged(rated.select("pattern.*", *RATE_COLUMNS.values()))
+    return attach_group_stats(rows, per_pattern, pattern).drop(GROUP_ROWS)
 
 
 def encode(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -103,29 +109,8 @@ def encode(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return keep(derive(coded, if_seen), [*rows.columns, *ENCODED_COLUMNS])
 
 
-def _inline_lookups(entries: Sequence[Row], fold: str | None) -> dict[str, str]:
-    """Per column pair and fold, a map literal whose keys hold both 32-bit codes in one number."""
-    items = defaultdict(lambda: defaultdict(list))
-    for entry in sorted(entries, key=lambda entry: -entry.n_rows):
-        item = f"{entry.tag_code << 32 ^ entry.service_code}L, {entry.rate!r}D"
-        items[entry.tag_no, entry.service_no][entry[fold] if fold else 0].append(item)
-
-    def lookup(pair: tuple[int, int]) -> str:
-        if pair not in items:
-            return number(None)
-        folds = ", ".join(f"{k}, map({', '.join(rates)})" for k, rates in items[pair].items())
-        key = "shiftleft(bigint({}), 32) ^ {}".format(*_codes(*pair))
-        return f"map({folds})[{fold or 0}][{key}]"
-
-    return {name: lookup(pair) for pair, name in RATE_COLUMNS.items()}
-
-
-def _join_rates(rows: DataFrame, rates: DataFrame, fold: str | None) -> DataFrame:
-    keys = [*([fold] if fold else []), "tag_code", "service_code"]
-    for (tag_no, service_no), name in RATE_COLUMNS.items():
-        of_pair = rates.where(f"tag_no = {tag_no} AND service_no = {service_no}").selectExpr(
-            *keys, f"n_rows AS {GROUP_ROWS}", f"rate AS {name}"
-        )
-        coded = derive(rows, dict(zip(("tag_code", "service_code"), _codes(tag_no, service_no))))
-        rows = attach_group_stats(coded, of_pair, keys).drop(GROUP_ROWS, "tag_code", "service_code")
-    return rows
+def add_model_inputs(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Set the 32 encoded columns without gaps: an unseen pair takes the overall booking rate."""
+    (overall_rate,) = rates.selectExpr("sum(n_booked) / sum(n_rows)").first()
+    encoded = add_cross_codes(add_rates(rows.drop(*ENCODED_COLUMNS), rates))
+    return fill_with(encoded, dict.fromkeys(RATE_COLUMNS.values(), overall_rate or 0.0))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import flag
+from innpick.operators.grouping import broadcast_if_small
 from innpick.operators.ranking import best_places, best_row, pick_best
 from innpick.operators.running_totals import VALUE_RANGE, in_value_ranges
 from innpick.schema import BOOKED, LABEL, LABELLED, ORDER, SCORE
@@ -135,10 +136,13 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> Da
     Equal scores are counted first. The distinct scores are then cut into even ranges, so a group
     with very many of them is still summed by many tasks.
     """
-    levels = _aggregate(_class_counts(scored, by, score), [*by, "level"], *_SUM_CLASSES)
+    return _exact_wins(_class_counts(scored, by, score), by).selectExpr(*by, *_CLASS_COUNTS, _AUC)
+
+
+def _exact_wins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    levels = _aggregate(counts, [*by, "level"], *_SUM_CLASSES)
     ranged = in_value_ranges(levels.selectExpr("*", _TIED_WINS), [*by, "level"])
-    ranges = _merge_ranges(ranged, [*by, VALUE_RANGE], "level")
-    return _merge_ranges(ranges, by, VALUE_RANGE).selectExpr(*by, *_CLASS_COUNTS, _AUC)
+    return _merge_ranges(_merge_ranges(ranged, [*by, VALUE_RANGE], "level"), by, VALUE_RANGE)
 
 
 def roc_auc_approx(
@@ -150,22 +154,30 @@ def roc_auc_approx(
 ) -> DataFrame:
     """The area under the ROC curve to within ``max_error``, from a histogram of probabilities.
 
-    Pairs within a bin count as ties, so the histogram itself gives a bound on the error. Scores
-    so crowded that the bound is too wide are measured exactly instead.
+    Pairs within a bin count as ties, so the histogram itself gives a bound on the error. Where a
+    group's scores are too crowded for that bound, the pairs in its fullest bins are counted
+    exactly. No other bin or group is looked at again.
     """
     bin_no = f"floor(sqrt(least(greatest(level, 0D), 1D)) * {n_bins}) AS bin_no"
-    bins = _aggregate(
-        _class_counts(scored, by, score).selectExpr("*", bin_no),
-        [*by, "bin_no"],
-        *_SUM_CLASSES,
-        "min(level) < max(level) AS mixed",
-    ).selectExpr("*", _TIED_WINS)
-    in_doubt = "sum(IF(mixed, wins, 0D)) AS wins_in_doubt"
-    estimates = checkpointed(_merge_ranges(bins, by, "bin_no", in_doubt))
-    too_coarse = estimates.where(f"wins_in_doubt > {max_error!r}D * n_positive * n_negative")
-    if not too_coarse.isEmpty():
-        return roc_auc(scored, by, score)
-    return estimates.selectExpr(*by, *_CLASS_COUNTS, _AUC)
+    place = f"struct({', '.join([*by, 'bin_no'])}) AS bin"
+    binned = _class_counts(scored, by, score).selectExpr("*", bin_no)
+    bins = _aggregate(binned, [*by, "bin_no"], *_SUM_CLASSES, "min(level) < max(level) AS mixed")
+    bins = checkpointed(bins.selectExpr("*", _TIED_WINS, place))
+    doubtful = _doubtful_bins(bins, by, max_error).select("bin")
+    doubtful = broadcast_if_small(doubtful, doubtful.count())
+    inside = _exact_wins(binned.selectExpr("*", place).join(doubtful, "bin", "left_semi"), ["bin"])
+    refined = bins.join(inside.selectExpr("bin", "wins AS exact_wins"), "bin", "left")
+    refined = refined.withColumn("wins", F.coalesce("exact_wins", "wins"))
+    return _merge_ranges(refined, by, "bin_no").selectExpr(*by, *_CLASS_COUNTS, _AUC)
+
+
+def _doubtful_bins(bins: DataFrame, by: Sequence[str], max_error: float) -> DataFrame:
+    """The fewest bins without which the wins in doubt stay within each group's allowed error."""
+    group = Window.partitionBy(*by)
+    doubt = F.when(F.col("mixed"), F.col("wins")).otherwise(0.0)
+    allowed = max_error * F.sum("n_positive").over(group) * F.sum("n_negative").over(group)
+    too_much = F.sum(doubt).over(group.orderBy(doubt, "bin_no")) > allowed
+    return bins.withColumn("doubtful", too_much).where("doubtful")
 
 
 def classification_report(scored: DataFrame) -> DataFrame:

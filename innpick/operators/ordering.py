@@ -16,7 +16,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from innpick.functions.expressions import derive
+from innpick.functions.expressions import derive, number
+from innpick.operators.distributions import approx_bigint_quantile
 from innpick.operators.grouping import GroupFeatures, add_group_features
 from innpick.schema import SEQ
 
@@ -189,18 +190,14 @@ def split_groups(
 
 
 def split_rows_approx(
-    rows: DataFrame, train_share: float = TRAIN_SHARE, error: float = 0.0005, name: str = "side"
+    rows: DataFrame, train_share: float = TRAIN_SHARE, error: float = 0.0002, name: str = "side"
 ) -> DataFrame:
     """Split in arrival order at a sketched quantile of ``seq``: one pass and no shuffle of rows.
 
-    The training share is off by at most ``error``. The sketch works on doubles, so a cut among
-    ``seq`` values too large to tell apart as doubles is made exactly instead.
+    At 99% confidence, the training share is off by at most ``error``.
     """
-    cut = rows.stat.approxQuantile(SEQ, [train_share], error)
-    if cut and abs(cut[0]) < 2**53:
-        early = f"{SEQ} <= {int(cut[0])}L"
-    else:
-        early = ArrivalOrder(rows).among_first(train_share)
+    cut = approx_bigint_quantile(rows, SEQ, train_share, sketch_size=ceil(3 / error))
+    early = f"{SEQ} <= {number(cut, 'bigint')}"
     return rows.withColumn(name, F.expr(side_if(early)))
 
 

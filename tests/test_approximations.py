@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pandas as pd
 import pytest
 
+from innpick.operators import metrics as auc
 from innpick.operators.distributions import approx_medians, frequent_values
 from innpick.operators.ordering import split_rows_approx
 from innpick.queries import cleaning, group_features, metrics, metrics_sql, splits
@@ -62,12 +65,27 @@ def test_auc_per_trial(spark, data_dir):
     assert found == [pytest.approx(trial, abs=0.005) for trial in exact]
 
 
+def test_only_the_crowded_bins_of_a_crowded_trial_are_counted_again(spark, monkeypatch):
+    scores = spark.range(0, 4000, 1, 3).selectExpr(
+        "id % 2 AS trial",
+        "int(id + pmod(hash(id), 2000) > 3500) AS orderlabel",
+        "IF(trial = 0 OR id < 100, id / 4000, 0.5 + id * 1E-12) AS score",
+    )
+    exact = sorted(auc.roc_auc(scores, ["trial"]).collect())
+    exact_wins = Mock(wraps=auc._exact_wins)
+    monkeypatch.setattr(auc, "_exact_wins", exact_wins)
+    found = sorted(auc.roc_auc_approx(scores, ["trial"]).collect())
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), abs=0.005) for row in exact]
+    assert dict(exact_wins.call_args.args[0].groupBy("trial").count().collect()) == {1: 1950}
+
+
 def test_holdout_split(spark, data_dir):
     assert_near_split(column(splits.ordered_holdout_approx(spark, data_dir), "side"))
 
 
-def test_holdout_split_of_unevenly_spaced_rows(spark):
-    rows = spark.range(0, 100_000, 1, 5).selectExpr("id * id * id AS seq")
+@pytest.mark.parametrize("seq", ["id * id * id", f"{2**62} + id"])
+def test_holdout_split_of_unevenly_spaced_or_huge_numbers(spark, seq):
+    rows = spark.range(0, 100_000, 1, 5).selectExpr(f"{seq} AS seq")
     assert_near_split(column(split_rows_approx(rows), "side"))
 
 

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import pytest
-
 from innpick.functions.expressions import derive, keep
 from innpick.operators import encoding
 from tests.helpers import column, offers
@@ -14,9 +12,7 @@ def coded(spark, *rows):
     return keep(offers(spark, *named), ["seq", "orderlabel", *encoding.INPUT_COLUMNS])
 
 
-@pytest.mark.parametrize("max_inline_rates", [4096, 3], ids=["inlined", "joined"])
-def test_rates_belong_to_the_pair_and_unseen_pairs_are_null(spark, monkeypatch, max_inline_rates):
-    monkeypatch.setattr(encoding, "MAX_INLINE_RATES", max_inline_rates)
+def test_rates_belong_to_the_pair_and_unseen_pairs_are_null(spark, as_if_large):
     lowest = -(2**31)
     one_in_four = [(1, 0, label) for label in (1, 0, None, 2)]
     training = coded(spark, *one_in_four, (0, None, 1), (lowest, -1))
@@ -36,7 +32,7 @@ def test_a_larger_radix_keeps_cross_codes_apart(spark):
     assert column(encoding.add_cross_codes(rows, radix=100), CODE) == [103, 100, 10]
 
 
-def test_out_of_fold_rates_pool_all_other_folds(spark):
+def test_out_of_fold_rates_pool_all_other_folds(spark, as_if_large):
     rows = coded(spark, (1, 1, 1), (1, 1, 0), (1, 1, 0), (2, 2, 1))
     rows = derive(rows, {"fold": "int(seq % 3)"})
     rates = encoding.fit_out_of_fold_rates(rows, "fold", 3)

@@ -64,6 +64,17 @@ def test_the_anti_join_spreads_hot_keys(spark, skewed):
     assert largest_share(remaining) < 0.08
 
 
+def test_a_pair_that_only_the_encoded_rows_have_often_is_spread(spark, skewed):
+    def coded(rows, code):
+        return rows.selectExpr("seq", *(f"int({code}) AS {x}" for x in encoding.INPUT_COLUMNS))
+
+    seen = coded(skewed.where("key > 0"), "key + 100").withColumn("orderlabel", F.lit(1))
+    result = encoding.add_rates(coded(skewed, "key + 100"), encoding.fit_rates(seen))
+    assert largest_share(result) < 0.08
+    rates = dict(result.groupBy("roomtag_service_4_8_tri_ratio").count().collect())
+    assert rates == {1.0: N_ROWS // 3, None: 2 * N_ROWS // 3}
+
+
 def test_rows_are_numbered_by_all_tasks_however_seq_is_spaced(skewed):
     uneven = skewed.selectExpr("IF(seq < 59000, seq, seq * seq * seq) AS seq")
     assert largest_share(ArrivalOrder(uneven).numbered()) < 0.1
