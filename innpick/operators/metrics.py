@@ -31,12 +31,20 @@ def _aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFram
 
 def hit_rates(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
     """The share of orders whose pick was booked. An order without a booking is a miss."""
-    return hit_rates_of_picks(pick_best(scored, [*by, ORDER], [LABEL], score=score), by)
+    picks = pick_best(scored, [*by, ORDER], [LABEL], score=score)
+    counts = _aggregate(picks, by, "count(*) AS n_orders", f"count_if({BOOKED}) AS n_hits")
+    return counts.selectExpr("*", _HIT_RATE)
 
 
-def hit_rates_of_picks(picks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The hit rate of rows that already are one labelled pick per order."""
-    counts = _aggregate(picks, by, "count(*) AS n_orders", f"count_if({BOOKED}) AS n_hits")
+def hit_rates_after_changes(
+    rates: DataFrame | None, added: DataFrame, removed: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Earlier :func:`hit_rates`, if any, with some labelled picks added and others taken out."""
+    parts = added.selectExpr(*by, "1 AS n_orders", f"{flag(BOOKED)} AS n_hits")
+    parts = parts.union(removed.selectExpr(*by, "-1", f"-{flag(BOOKED)}"))
+    if rates is not None:
+        parts = parts.union(rates.select(parts.columns))
+    counts = _aggregate(parts, by, "sum(n_orders) AS n_orders", "sum(n_hits) AS n_hits")
     return counts.selectExpr("*", _HIT_RATE)
 
 

@@ -54,8 +54,7 @@ def ingest(lines: DataFrame, folder: str, label: str = "snapshot") -> Ingested:
 def ingest_delivery(spark: SparkSession, path: str, folder: str) -> Ingested:
     """:func:`ingest` the delivery at ``path``, unless ``folder`` already holds these very files."""
     label = f"delivery-{fingerprint(spark, path)}"
-    versions = VersionedFolder(spark, folder).finished()
-    if versions and versions[-1].label == label:
+    if VersionedFolder(spark, folder).ends_with(label):
         return read_ingested(spark, folder)
     return ingest(read_lines(spark, path), folder, label)
 

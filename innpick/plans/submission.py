@@ -12,8 +12,9 @@ from innpick.functions.ids import ORDER_PREFIX, ROOM_PREFIX, prefixed
 from innpick.operators.grouping import duplicate_keys, without_keys
 from innpick.operators.ranking import keep_first, pick_best
 from innpick.schema import ORDER, ROOM, SCORE, SEQ
+from innpick.session import checkpointed
 from innpick.sources.predictions import PREDICTED_ROOM, PredictionFile
-from innpick.sources.tables import Table
+from innpick.sources.tables import KeyedTable, Table
 
 BATCH = "batch_no"
 
@@ -73,12 +74,13 @@ def batch_numbers(scores: DataFrame) -> list[int]:
 
 
 def merge_batches(
-    scores: DataFrame, table: Table, batches: Sequence[int] | None = None
+    scores: DataFrame, table: KeyedTable, batches: Sequence[int] | None = None
 ) -> DataFrame:
     """Merge batches of scores, by default all, into the stored picks, skipping finished ones.
 
     A batch is recorded as finished by the very write that adds it, so one that is cut off midway
-    leaves no trace and is simply done again. Rows delivered twice count once.
+    leaves no trace and is simply done again. Rows delivered twice count once. ``table`` is keyed by
+    order, and a batch reads and writes only its own orders.
     """
     pick = [SEQ, BATCH, ROOM, SCORE]
 
@@ -87,15 +89,14 @@ def merge_batches(
         return pick_best(nan_to_null(rows.select(ORDER, *pick)).distinct(), [ORDER], pick, counts)
 
     finished = table.labels()
-    stored = table.read() if finished else picks_of(scores.where("false"))
     for batch in batch_numbers(scores) if batches is None else batches:
         label = f"batch-{batch}"
         if label not in finished:
-            both = stored.unionByName(picks_of(scores.where(F.col(BATCH) == batch)))
+            fresh = checkpointed(picks_of(scores.where(F.col(BATCH) == batch)))
             totals = {"n_offers": "sum(n_offers)", "n_batches": "sum(n_batches)"}
-            stored = table.replace(pick_best(both, [ORDER], pick, totals), label)
+            table.upsert(pick_best(fresh.union(table.rows_like(fresh)), [ORDER], pick, totals), label)
             finished.add(label)
-    return stored
+    return table.read() if finished else picks_of(scores.where("false"))
 
 
 def not_yet_predicted(scores: DataFrame, predictions: DataFrame) -> DataFrame:

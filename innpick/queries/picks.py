@@ -13,7 +13,7 @@ from innpick.schema import ORDER, PRICE, REBATE, ROOM, SCORE, SEQ
 from innpick.session import new_run_folder
 from innpick.sources.catalog import read_table
 from innpick.sources.predictions import PREDICTED_ROOM, PredictionFile
-from innpick.sources.tables import Table
+from innpick.sources.tables import KeyedTable, Table
 
 
 def rule_based_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,9 @@ def resume_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "offer_scores")
     path = new_run_folder(spark, "picks")
     batches = submission.batch_numbers(scores)
-    submission.merge_batches(scores, Table(spark, path), batches[: len(batches) // 2])
-    submission.merge_batches(scores, Table(spark, path), batches)
-    return submission.merge_batches(scores, Table(spark, path), batches)
+    for of_run in (batches[: len(batches) // 2], batches, batches):
+        picks = submission.merge_batches(scores, KeyedTable(spark, path, [ORDER]), of_run)
+    return picks
 
 
 def upsert_submission(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 Spark's ``overwrite`` deletes the old output before the new one exists, so a stop in between loses
 both. Here every write goes to a new folder, and counts once its ``_SUCCESS`` marker is there.
-Nothing is ever deleted or rewritten. One writer at a time is assumed.
+No version is ever deleted or rewritten. One writer at a time is assumed.
+
+Before each write, a head record notes the versions in force and the one being started. Reads and
+writes look at these few only, however long the history. Should the record be missing or torn, the
+markers still tell everything.
 """
 
 from __future__ import annotations
@@ -11,16 +15,21 @@ import json
 import re
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# A version whose label starts like this adds to those before it; any other replaces them.
+CHANGES = "changes-"
+
+_HEAD = "_head.json"
 _DOCUMENT = "description.json"
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]{8})-(?P<label>[A-Za-z0-9_.-]+)")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One finished write."""
+    """One write."""
 
     number: int
     label: str
@@ -37,25 +46,39 @@ class VersionedFolder:
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
     def finished(self) -> list[Version]:
-        """The versions whose write completed, oldest first."""
+        """All versions whose write completed, oldest first. This lists the whole history."""
         markers = self._glob(f"v*/{SUCCESS_MARKER}")
         return self._versions([marker.getParent().getName() for marker in markers])
 
+    def in_force(self) -> list[Version]:
+        """The newest finished replacement and the finished changes after it, oldest first."""
+        return self._in_force(self._recent())
+
     def latest(self) -> Version:
         """The newest finished version."""
-        versions = self.finished()
+        versions = self.in_force()
         if not versions:
             raise FileNotFoundError(f"no finished write in {self.path}")
         return versions[-1]
 
+    def ends_with(self, label: str) -> bool:
+        """Whether the newest finished version is the replacement or the changes of this label."""
+        return any(last.label in (label, CHANGES + label) for last in self.in_force()[-1:])
+
     def next_path(self, label: str) -> str:
-        """The folder for the next write, numbered past unfinished attempts too."""
-        started = self._versions([folder.getName() for folder in self._glob("v*")])
-        name = f"v{started[-1].number + 1 if started else 1:08d}-{label}"
+        """Start a write, and return its folder, numbered past unfinished attempts too."""
+        recent = self._recent()
+        name = f"v{recent[-1].number + 1 if recent else 1:08d}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits and '_.-', not {label!r}")
+        names = [version.path.rpartition("/")[2] for version in self._in_force(recent)]
+        self.note(_HEAD, json.dumps([*names, name]))
         return f"{self.path}/{name}"
 
+    def note(self, name: str, text: str) -> None:
+        """Set the content of a small file beside the versions."""
+        self._create(f"{self.path}/{name}", text.encode(), overwrite=True)
+
     def finish_with(self, version_path: str, document: dict) -> None:
         """Put a small JSON document into a version's folder and mark the version finished."""
         self._create(f"{version_path}/{_DOCUMENT}", json.dumps(document, indent=2).encode())
@@ -63,14 +86,32 @@ class VersionedFolder:
 
     def document(self, version: Version) -> dict:
         """The document that a version was finished with."""
-        stream = self._files.open(self._hadoop_path(f"{version.path}/{_DOCUMENT}"))
+        return self._read_json(f"{version.path}/{_DOCUMENT}")
+
+    def _recent(self) -> list[Version]:
+        """The versions of the head record, finished or not; without a record, all of them."""
+        try:
+            return self._versions(self._read_json(f"{self.path}/{_HEAD}"))
+        except (Py4JJavaError, ValueError):
+            return self._versions([folder.getName() for folder in self._glob("v*")])
+
+    def _in_force(self, versions: list[Version]) -> list[Version]:
+        found = []
+        for version in reversed(versions):
+            if self._files.exists(self._hadoop_path(f"{version.path}/{SUCCESS_MARKER}")):
+                found.insert(0, version)
+                if not version.label.startswith(CHANGES):
+                    break
+        return found
+
+    def _read_json(self, path: str) -> dict | list:
+        stream = self._files.open(self._hadoop_path(path))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _create(self, path: str, content: bytes) -> None:
-        overwrite = False
+    def _create(self, path: str, content: bytes, overwrite: bool = False) -> None:
         stream = self._files.create(self._hadoop_path(path), overwrite)
         try:
             stream.write(bytearray(content))

@@ -11,6 +11,7 @@ from innpick.sources.folders import VersionedFolder
 from innpick.sources.tables import marking_writer
 
 PREDICTED_ROOM = "predict_roomid"
+CURRENT_POINTER = "_CURRENT"
 
 _SCHEMA = f"{ORDER} string, {PREDICTED_ROOM} string"
 
@@ -25,7 +26,10 @@ _CSV_OPTIONS = {
 
 
 class PredictionFile:
-    """The predictions as CSV parts, each with the header. The newest finished version counts."""
+    """The predictions as CSV parts, each with the header. The newest finished version counts.
+
+    For other programs, the file ``_CURRENT`` beside the versions holds that one's folder name.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -34,7 +38,9 @@ class PredictionFile:
     def replace(self, predictions: DataFrame) -> DataFrame:
         """Write a new version and return the rows read back from it."""
         rows = predictions.select(ORDER, PREDICTED_ROOM)
-        marking_writer(rows).options(**_CSV_OPTIONS).csv(self.folder.next_path("csv"))
+        path = self.folder.next_path("csv")
+        marking_writer(rows).options(**_CSV_OPTIONS).csv(path)
+        self.folder.note(CURRENT_POINTER, path.rpartition("/")[2] + "\n")
         return self.read()
 
     def current_path(self) -> str:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innpick.session import new_run_folder
-from innpick.sources.folders import Version, VersionedFolder
+from innpick.sources.folders import CHANGES, VersionedFolder
 
-_CHANGES = "changes-"
+# A lookup describes its keys to the scan by at most this many ranges.
+MAX_KEY_RANGES = 16
 
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
@@ -27,7 +30,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.folder.finished())
+        return bool(self.folder.in_force())
 
     def labels(self) -> set[str]:
         """The labels of all finished writes: the record of which deliveries are in the table."""
@@ -57,6 +60,7 @@ class KeyedTable(Table):
 
     An upsert stores just its rows, and readers take each key's rows from the newest write that has
     the key. After ``max_change_sets`` upserts the table is written whole, to keep reading cheap.
+    Files are sorted by key, so Parquet's statistics let a lookup skip the keys that it does not need.
     """
 
     def __init__(
@@ -68,30 +72,37 @@ class KeyedTable(Table):
 
     def labels(self) -> set[str]:
         """The labels of all finished replacements and upserts."""
-        return {label.removeprefix(_CHANGES) for label in super().labels()}
+        return {label.removeprefix(CHANGES) for label in super().labels()}
 
     def upsert(self, rows: DataFrame, label: str = "upsert") -> None:
         """Replace all rows of the keys in ``rows``. Doing so twice is harmless."""
-        if len(self._live_versions()) > self.max_change_sets:
-            self.replace(self.read())
-        marking_writer(rows).parquet(self.folder.next_path(_CHANGES + label))
+        if len(self.folder.in_force()) > self.max_change_sets:
+            self.replace(self.read().orderBy(*self.key))
+        in_order = rows.sortWithinPartitions(*self.key)
+        marking_writer(in_order).parquet(self.folder.next_path(CHANGES + label))
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys_of``, only those whose key occurs in it."""
-        paths = [version.path for version in self._live_versions()]
+        """The current rows; with ``keys_of``, which is read twice, only those of its keys."""
+        paths = [version.path for version in self.folder.in_force()]
         if not paths:
             raise FileNotFoundError(f"no finished write in {self.folder.path}")
         version = F.regexp_extract("_metadata.file_path", r"/v([0-9]{8})-[^/]+/[^/]+$", 1)
         rows = self.spark.read.parquet(*paths).withColumn("_version", version)
         if keys_of is not None:
             same_key = [rows[name].eqNullSafe(keys_of[name]) for name in self.key]
-            rows = rows.join(keys_of, same_key, "left_semi")
-        # A key has one set of rows per live version, so this window stays small.
+            rows = rows.where(_ranges_of(keys_of, self.key[0])).join(keys_of, same_key, "left_semi")
+        # A key has one set of rows per version in force, so this window stays small.
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         ranked = rows.withColumn("_age", F.rank().over(newest_first))
         return ranked.where("_age = 1").drop("_version", "_age")
 
-    def _live_versions(self) -> list[Version]:
-        versions = self.folder.finished()
-        whole = [version.number for version in versions if not version.label.startswith(_CHANGES)]
-        return [version for version in versions if version.number >= max(whole, default=0)]
+    def rows_like(self, fresh: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``fresh``, with its columns; none before the first write."""
+        return self.read(keys_of=fresh).select(fresh.columns) if self.exists() else fresh.limit(0)
+
+
+def _ranges_of(rows: DataFrame, name: str) -> Column:
+    """A condition that reaches a scan, and holds for every value of a column of ``rows``."""
+    values = rows.select(name).dropna().distinct().repartitionByRange(MAX_KEY_RANGES, name)
+    ranges = values.groupBy(F.spark_partition_id()).agg(F.min(name), F.max(name)).collect()
+    return reduce(or_, (F.col(name).between(low, high) for _, low, high in ranges), F.isnull(name))

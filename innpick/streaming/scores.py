@@ -1,7 +1,7 @@
 """Jobs on a stream of scores: the current picks and how often they are right.
 
-A score counts however late it comes, so there is no watermark. State is kept for every order, and
-for sessions for every row. On a cluster, keep it off the heap with the RocksDB state store.
+A score counts however late it comes, so there is no watermark, and something is kept of every order.
+A micro-batch reads and writes only what is kept of its own orders.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import nan_to_null
-from innpick.operators.metrics import hit_rates_of_picks
+from innpick.operators.metrics import hit_rates_after_changes
 from innpick.operators.ranking import pick_best
 from innpick.schema import LABEL, ORDER, ROOM, SCORE, SEQ
 from innpick.session import checkpointed
@@ -42,38 +42,27 @@ def track_session_picks(
     A late row may join two sessions, which Spark's session windows cannot report as an update. So
     each micro-batch is summarised in time slots as long as the gap, inside which no session can
     end, and the slots are merged with the stored sessions of their orders. The busiest order thus
-    meets in one task only as a row per slot and session.
+    meets in one task only as a row per slot and session. A row is new if ``<output>/seen`` lacks its
+    ``seq``; that table is written last, so a replayed micro-batch finds the same rows new.
     """
     table = KeyedTable(scores.sparkSession, f"{output}/sessions", [ORDER])
+    seen = KeyedTable(scores.sparkSession, f"{output}/seen", [SEQ])
     slot = F.window("scored_at", f"{gap_minutes} minutes")
     spans = {_FIRST: "min(scored_at)", _LAST: "max(scored_at)", "n_offers": "count(*)"}
 
     def merge(arrivals: DataFrame, label: str) -> None:
-        new_rows = arrivals.where("is_new").withColumn("slot", slot)
-        pieces = checkpointed(pick_best(new_rows, [ORDER, "slot"], _PICK, spans).drop("slot"))
-        merged_before = table.labels()
-        if label in merged_before:
-            return
-        if merged_before:
-            pieces = pieces.unionByName(table.read(keys_of=pieces))
-        table.upsert(_join_into_sessions(pieces, gap_minutes), label)
-
-    query = on_each_batch(_arrivals(scores), "update", merge, output, interval)
+        rows = checkpointed(nan_to_null(arrivals).dropDuplicates([SEQ]))
+        if not table.folder.ends_with(label):
+            new_rows = rows.join(seen.rows_like(rows.select(SEQ)), SEQ, "left_anti")
+            pieces = pick_best(new_rows.withColumn("slot", slot), [ORDER, "slot"], _PICK, spans)
+            pieces = checkpointed(pieces.drop("slot"))
+            table.upsert(_join_into_sessions(pieces.union(table.rows_like(pieces)), gap_minutes), label)
+        seen.upsert(rows.select(SEQ), label)
+
+    query = on_each_batch(scores, "append", merge, output, interval)
     return StreamingJob([query], lambda: table.read().select(ORDER, *spans, ROOM, SCORE))
 
 
-def _arrivals(scores: DataFrame) -> DataFrame:
-    """Each row once, with ``is_new`` false if an earlier micro-batch has brought it already.
-
-    Unlike ``dropDuplicates``, an aggregate combines a flood of copies before the shuffle. In a
-    stream, ``current_timestamp`` is fixed per micro-batch, also across a replay.
-    """
-    stamped = nan_to_null(scores).withColumn("arrived_at", F.current_timestamp())
-    return stamped.groupBy(ORDER, "scored_at", *_PICK).agg(
-        F.expr("min(arrived_at) = max(arrived_at) AS is_new")
-    )
-
-
 def _join_into_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
     in_time = Window.partitionBy(ORDER).orderBy(_FIRST, SEQ)
     reached = F.max(_LAST).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,12 +77,20 @@ def _join_into_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
 def track_hit_rates(scores: DataFrame, output: str, interval: str | None = None) -> StreamingJob:
     """Publish each trial's hit rate to ``<output>/hit_rates`` after every micro-batch.
 
-    The rates are counted anew from the current picks, since a late row can undo a hit.
+    A late row can undo a hit, so each changed pick is set against the one that it replaces, kept
+    in ``<output>/picks``. That table is written last, so a replay finds the same differences.
     """
-    picks = pick_best(scores, ["trial_no", ORDER], [LABEL])
-    table = Table(scores.sparkSession, f"{output}/hit_rates")
-
-    def publish(current_picks: DataFrame, label: str) -> None:
-        table.replace(hit_rates_of_picks(current_picks, ["trial_no"]), label)
-
-    return StreamingJob([on_each_batch(picks, "complete", publish, output, interval)], table.read)
+    spark = scores.sparkSession
+    rates = Table(spark, f"{output}/hit_rates")
+    picks = KeyedTable(spark, f"{output}/picks", [ORDER, "trial_no"])
+
+    def publish(changed: DataFrame, label: str) -> None:
+        changed = checkpointed(changed)
+        if not rates.folder.ends_with(label):
+            before = rates.read() if rates.exists() else None
+            replaced = picks.rows_like(changed)
+            rates.replace(hit_rates_after_changes(before, changed, replaced, ["trial_no"]), label)
+        picks.upsert(changed, label)
+
+    current = pick_best(scores, ["trial_no", ORDER], [LABEL])
+    return StreamingJob([on_each_batch(current, "update", publish, output, interval)], rates.read)

@@ -54,9 +54,9 @@ def on_each_batch(
     output: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand an aggregate to ``write``, with a label that a replay of the micro-batch has too.
+    """Hand each micro-batch to ``write``, with a label that its replay has too.
 
-    Mode ``update`` gives the rows that changed, and ``complete`` gives all.
+    Of an aggregate, mode ``update`` gives the rows that changed, and ``complete`` gives all.
     """
     writer = rows.writeStream.outputMode(mode).foreachBatch(
         lambda batch, batch_id: write(batch, f"batch-{batch_id}")

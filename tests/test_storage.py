@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from innpick.session import shared_folder
+from innpick.sources.folders import VersionedFolder
 from innpick.sources.predictions import PredictionFile
 from innpick.sources.tables import KeyedTable, Table
-from tests.helpers import failing, frame, tuples
+from tests.helpers import failing, final_plan, frame, tuples
 
 PAIRS = "key string, value int"
 
@@ -52,6 +53,44 @@ def test_upserts_replace_all_rows_of_their_keys_across_compactions(spark, tmp_pa
     assert table.labels() == {"first", "upsert", "snapshot"}
 
 
+def test_a_long_history_is_not_listed_again(spark, tmp_path, monkeypatch):
+    for number in range(1, 5001):
+        (tmp_path / f"v{number:08d}-snapshot").mkdir()
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(frame(spark, PAIRS, ("a", 1), ("b", 1)))
+    monkeypatch.setattr(VersionedFolder, "_glob", lambda *_: pytest.fail("listed the history"))
+    table.upsert(frame(spark, PAIRS, ("b", 2)), "next")
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
+    assert (table.folder.latest().number, table.folder.ends_with("next")) == (5002, True)
+
+
+def test_a_torn_head_record_loses_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for value, key in enumerate("ab"):
+        table.upsert(frame(spark, PAIRS, (key, value)))
+        (tmp_path / "_head.json").write_text('["v0000')
+    assert tuples(table.read()) == [("a", 0), ("b", 1)]
+
+
+def test_a_lookup_tells_the_scan_its_key_ranges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(1000))
+    found = table.read(keys_of=spark.range(7, 8))
+    assert "GreaterThanOrEqual(id,7),LessThanOrEqual(id,7)" in final_plan(found)
+    assert tuples(found) == [(7,)]
+
+
+def test_a_fixed_pointer_names_the_current_predictions(spark, tmp_path):
+    file = PredictionFile(spark, str(tmp_path))
+    for room in ("ROOM_1", "ROOM_2"):
+        rows = frame(spark, "orderid string, predict_roomid string", ("ORDER_1", room))
+        file.replace(rows)
+    with pytest.raises(SparkRuntimeException):
+        file.replace(failing(rows, "orderid", "orderid = 'ORDER_1'"))
+    current = tmp_path / (tmp_path / "_CURRENT").read_text().strip()
+    assert tuples(spark.read.csv(str(current), header=True)) == [("ORDER_1", "ROOM_2")]
+
+
 def test_every_part_of_the_prediction_file_has_the_header(spark, tmp_path):
     rows = [(f"ORDER_{n}", f"ROOM_{n}") for n in range(9)]
     file = PredictionFile(spark, str(tmp_path))

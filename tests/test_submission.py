@@ -7,7 +7,7 @@ from innpick.plans import submission
 from innpick.queries.picks_sql import RESUME_SUBMISSION
 from innpick.sources.catalog import read_table
 from innpick.sources.predictions import PredictionFile
-from innpick.sources.tables import Table
+from innpick.sources.tables import KeyedTable, Table
 from tests.helpers import assert_same_rows, failing, frame, run_sql, tuples
 
 PREDICTIONS = "orderid string, predict_roomid string"
@@ -15,7 +15,7 @@ PREDICTIONS = "orderid string, predict_roomid string"
 
 def test_a_batch_that_is_cut_off_is_redone_and_finished_ones_are_not(spark, awkward_dir, tmp_path):
     scores = read_table(spark, awkward_dir, "offer_scores")
-    table = Table(spark, str(tmp_path))
+    table = KeyedTable(spark, str(tmp_path), ["orderid"])
     first, second, _ = submission.batch_numbers(scores)
     with pytest.raises(SparkRuntimeException):
         submission.merge_batches(failing(scores, "roomid", f"batch_no = {second}"), table)
@@ -24,6 +24,16 @@ def test_a_batch_that_is_cut_off_is_redone_and_finished_ones_are_not(spark, awkw
     assert_same_rows(resumed.toArrow(), run_sql(RESUME_SUBMISSION, awkward_dir))
 
 
+def test_a_small_batch_after_a_large_one_writes_only_its_orders(spark, tmp_path):
+    scores = spark.range(1002).selectExpr(
+        "id AS seq", "id DIV 1000 AS batch_no", "id % 1000 AS orderid", "id AS roomid", "id AS score"
+    )
+    table = KeyedTable(spark, str(tmp_path), ["orderid"])
+    assert submission.merge_batches(scores, table).count() == 1000
+    written = spark.read.parquet(table.folder.latest().path)
+    assert tuples(written.select("orderid", "roomid", "n_offers")) == [(0, 1000, 2), (1, 1001, 2)]
+
+
 def test_a_stopped_upsert_changes_nothing_and_a_repeated_one_no_room(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(frame(spark, PREDICTIONS, ("a", "1"), ("b", "1")))
