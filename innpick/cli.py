@@ -11,10 +11,13 @@ from pathlib import Path
 from innpick.models.boosting import BoostedTrees
 from innpick.models.examples import Learner
 from innpick.models.stacking import Stacked
+from innpick.operators.imputation import FALLBACK_METHODS, MEAN
 from innpick.plans import prediction, submission
 from innpick.plans.booking_model import BookingModel
+from innpick.plans.cleaning import load_fill_values
 from innpick.plans.ingest import Ingested, ingest_delivery
 from innpick.plans.selection import TuningPlan
+from innpick.plans.training import RAW_INPUTS, InputChoices
 from innpick.queries import find_queries
 from innpick.session import job_session
 from innpick.sources.predictions import PredictionFile, read_draft
@@ -45,8 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _train_and_predict(options: argparse.Namespace) -> None:
     """Fit a model on the training files and predict the orders of the test files."""
-    learner, rows = _learner(options), _training_slice(options)
-    done = prediction.train_and_predict(job_session(), options.input, options.output, learner, rows)
+    fit = _learner(options), _training_slice(options), _input_choices(options)
+    done = prediction.train_and_predict(job_session(), options.input, options.output, *fit)
     print(json.dumps({"predictions": done.path, **done.model.metrics}))
 
 
@@ -60,9 +63,9 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     """Fit or tune a model on the training files, and save it."""
-    learner, rows = _learner(options), _training_slice(options)
+    fit = _learner(options), _training_slice(options), _input_choices(options)
     model = prediction.train_and_save(
-        _delivery(options).train, options.output, learner, rows, options.for_streams
+        _delivery(options).train, options.output, *fit, for_streams=options.for_streams
     )
     print(json.dumps({"model": f"{options.output}/model", **model.settings, **model.metrics}))
 
@@ -124,6 +127,11 @@ def _training_slice(options: argparse.Namespace) -> prediction.TrainingSlice | N
     return prediction.TrainingSlice(*options.slice) if options.slice else None
 
 
+def _input_choices(options: argparse.Namespace) -> InputChoices:
+    saved = options.fill_values and load_fill_values(Table(job_session(), options.fill_values))
+    return InputChoices(tuple(options.raw_inputs), saved or options.fill, options.booking_rates)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="innpick", description="Predict booked hotel offers.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -149,6 +157,11 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--settings", type=json.loads, default={}, help="tree settings as JSON")
         job.add_argument("--stacked", action="store_true", help="feed stacked regressions to trees")
         job.add_argument("--plan", type=Path, help="tune by the plan in this JSON file")
+        job.add_argument("--raw-inputs", nargs="*", default=RAW_INPUTS, help="offer columns to use")
+        job.add_argument("--booking-rates", action="store_true", help="use rates of code pairs")
+        fill = job.add_mutually_exclusive_group()
+        fill.add_argument("--fill", choices=FALLBACK_METHODS, default=MEAN, help="fallback for gaps")
+        fill.add_argument("--fill-values", help="folder of saved fill values to use")
         job.add_argument(
             "--slice",
             type=int,

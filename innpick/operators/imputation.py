@@ -103,6 +103,11 @@ class Imputer:
                 values.update(estimate(rows, columns))
         return cls(dict(rules), values)
 
+    @property
+    def needs_neighbours(self) -> bool:
+        """Whether some column is filled from other rows."""
+        return bool(_having(self.rules, FORWARD, BACKWARD))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the rows. Means and medians are not rounded, so their columns become doubles."""
         filled = fill_with(rows, self.values, as_double=_having(self.rules, MEAN, MEDIAN))

@@ -65,7 +65,7 @@ class FeatureRecipe:
 
     @property
     def needs_groups(self) -> bool:
-        """Whether some feature depends on other rows, which rules out scoring a stream."""
+        """Whether some feature depends on the other rows of a group."""
         return any(name in GROUP_FEATURES for name in self.features)
 
     @classmethod
@@ -87,15 +87,16 @@ class FeatureRecipe:
 
 
 def fit_recipe(
-    offers: DataFrame, group_table: Table | None
+    offers: DataFrame, group_table: Table | None, fill: str | Imputer = MEAN
 ) -> tuple[FeatureRecipe, DataFrame | None]:
     """Learn the recipe from raw training offers, and return it with their group features.
 
     The group features are saved in ``group_table``. Without one the recipe has row features only.
+    ``fill`` is the method for the columns that no name rule covers, or saved values for all.
     """
     require_offers(offers)
     numbered = with_id_numbers(offers)
-    imputer = fit_imputer(numbered)
+    imputer = fill if isinstance(fill, Imputer) else fit_imputer(numbered, fill)
     cleaned = imputer.apply(numbered)
 
     def profile_rows() -> dict[str, ColumnProfile]:

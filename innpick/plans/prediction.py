@@ -17,6 +17,7 @@ from innpick.plans.cleaning import quarantine_malformed, require_offers
 from innpick.plans.features import scoring_features
 from innpick.plans.ingest import ingest_delivery
 from innpick.plans.selection import TuningPlan, tune
+from innpick.plans.training import InputChoices
 from innpick.schema import ORDER, ROOM, SCORE, SEQ
 from innpick.session import run_together
 from innpick.sources.predictions import PredictionFile
@@ -78,6 +79,7 @@ def train_and_save(
     output: str,
     learner: Learner | TuningPlan = BoostedTrees(),
     training_slice: TrainingSlice | None = None,
+    choices: InputChoices = InputChoices(),
     for_streams: bool = False,
 ) -> BookingModel:
     """Fit or tune a model on raw labelled offers, and save it as ``<output>/model``.
@@ -88,7 +90,7 @@ def train_and_save(
     if training_slice is not None:
         offers = ArrivalOrder(offers).chunk(training_slice.chunk_size, training_slice.skip)
     group_table = None if for_streams else Table(spark, f"{output}/training/group_features")
-    data = training.prepare(offers, group_table)
+    data = training.prepare(offers, group_table, choices=choices)
     if isinstance(learner, TuningPlan):
         tune(data, learner, output)
         model = BookingModel.load(spark, f"{output}/model")
@@ -105,6 +107,7 @@ def train_and_predict(
     output: str,
     learner: Learner | TuningPlan = BoostedTrees(),
     training_slice: TrainingSlice | None = None,
+    choices: InputChoices = InputChoices(),
 ) -> Prediction:
     """The main job: load the delivered files, fit a model on ``train*``, and predict ``test*``.
 
@@ -114,5 +117,5 @@ def train_and_predict(
     reused, and readers see the last complete predictions throughout.
     """
     delivery = ingest_delivery(spark, input_path, f"{output}/ingested")
-    model = train_and_save(delivery.train, output, learner, training_slice)
+    model = train_and_save(delivery.train, output, learner, training_slice, choices)
     return predict(delivery.test, model, output)

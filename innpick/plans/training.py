@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, is_dataclass, replace
+from dataclasses import asdict, dataclass, is_dataclass
 from functools import cached_property, reduce
 from math import ceil
 
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from innpick.models.boosting import BoostedTrees, split_counts
 from innpick.models.examples import Learner, assemble, scored, trainable
 from innpick.operators import encoding
-from innpick.operators.imputation import fill_with
+from innpick.operators.imputation import MEAN, Imputer, require_method
 from innpick.operators.metrics import classification_report, hit_rates
 from innpick.operators.ordering import HOLDOUT, TRAIN, TRAIN_SHARE, split_groups
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.cleaning import require_offers, with_id_numbers
 from innpick.plans.feature_store import attach_by_seq
 from innpick.plans.features import FeatureRecipe, featurize, fit_recipe
-from innpick.schema import LABEL, ORDER, POPULARITY_RATIOS, PRICE, REBATE, ROOM, SEQ
+from innpick.schema import LABEL, ORDER, POPULARITY_RATIOS, PRICE, REBATE, ROOM, SEQ, VALUE_COLUMNS
 from innpick.session import checkpointed, literal_table, run_together
 from innpick.sources.tables import Table, staged
 
@@ -38,6 +38,25 @@ RAW_INPUTS = (PRICE, REBATE, "rank", "star", *POPULARITY_RATIOS)
 SIDE = "side"
 
 
+@dataclass(frozen=True)
+class InputChoices:
+    """What a model is fed besides the derived features. All of it is saved with the model.
+
+    ``fill`` is the method for the columns that no name rule covers, or an imputer with saved values
+    from :func:`innpick.plans.cleaning.load_fill_values`.
+    """
+
+    raw_inputs: Sequence[str] = RAW_INPUTS
+    fill: str | Imputer = MEAN
+    booking_rates: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.raw_inputs if name not in VALUE_COLUMNS]:
+            raise ValueError(f"a model cannot take {', '.join(unknown)} as raw input")
+        if not isinstance(self.fill, Imputer):
+            require_method(self.fill)
+
+
 def _by_seq(rows: DataFrame, recipe: FeatureRecipe) -> DataFrame:
     """Partitions of 250,000 rows; a smaller set gets up to 8 of 15,000, to occupy a few cores."""
     n_rows = recipe.n_training_rows
@@ -51,6 +70,7 @@ class TrainingSet:
     rows: DataFrame
     inputs: tuple[str, ...]
     recipe: FeatureRecipe
+    rates: DataFrame | None = None
 
     @cached_property
     def examples(self) -> DataFrame:
@@ -79,22 +99,20 @@ class TrainingSet:
         side's overall booking rate.
         """
         rates = checkpointed(encoding.fit_rates(self.rows.where(f"{SIDE} = '{TRAIN}'")))
-        (overall_rate,) = rates.selectExpr("sum(n_booked) / sum(n_rows)").first()
-        encoded = encoding.add_cross_codes(encoding.add_rates(self.rows, rates))
-        rows = fill_with(encoded, dict.fromkeys(encoding.RATE_COLUMNS.values(), overall_rate))
-        return replace(self, rows=rows, inputs=(*self.inputs, *encoding.ENCODED_COLUMNS))
+        rows = encoding.add_model_inputs(self.rows, rates)
+        return TrainingSet(rows, (*self.inputs, *encoding.ENCODED_COLUMNS), self.recipe, rates)
 
     def model_of(self, classifier: Transformer, learner: Learner, **metrics: float) -> BookingModel:
         """Bundle a classifier fitted on these examples with what scoring needs."""
         settings = asdict(learner) if is_dataclass(learner) else {"learner": type(learner).__name__}
-        return BookingModel(classifier, self.inputs, self.recipe, settings, metrics)
+        return BookingModel(classifier, self.inputs, self.recipe, settings, metrics, self.rates)
 
 
 def prepare(
     offers: DataFrame,
     group_table: Table | None,
     train_share: float = TRAIN_SHARE,
-    raw_inputs: Sequence[str] = RAW_INPUTS,
+    choices: InputChoices = InputChoices(),
 ) -> TrainingSet:
     """Build features for raw labelled offers and split them by order.
 
@@ -110,7 +128,7 @@ def prepare(
         return split_groups(staged(numbered.select(SEQ, ORDER)), [ORDER], train_share, SIDE)
 
     (recipe, groups), sides = run_together(
-        offers.sparkSession, [lambda: fit_recipe(offers, group_table), split]
+        offers.sparkSession, [lambda: fit_recipe(offers, group_table, choices.fill), split]
     )
     if recipe.n_training_rows == 0:
         raise ValueError("there are no offers to train on")
@@ -120,7 +138,8 @@ def prepare(
         rows = attach_by_seq(rows, reduce(attach_by_seq, narrow_tables))
     if sides is None:
         rows = rows.withColumn(SIDE, F.lit(TRAIN))
-    return TrainingSet(featurize(rows, recipe), (*raw_inputs, *recipe.features), recipe)
+    data = TrainingSet(featurize(rows, recipe), (*choices.raw_inputs, *recipe.features), recipe)
+    return data.with_booking_rates() if choices.booking_rates else data
 
 
 def train(data: TrainingSet, learner: Learner = BoostedTrees()) -> BookingModel:

@@ -47,8 +47,8 @@ def score(
 
     A stream never holds all rows of a group, so the model must use only a row's own values.
     """
-    if model.recipe.needs_groups:
-        raise ValueError("a stream can only be scored by a model without group features")
+    if not model.scores_single_rows:
+        raise ValueError("a stream needs a model without group features, neighbour fills or rates")
     require_offers(offers)
     scores = model.score(featurize(with_id_numbers(offers), model.recipe))
     return _append_with_quarantine(offers, scores, output, "scores", interval)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import cache
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -11,15 +13,15 @@ from pyspark.ml.classification import LogisticRegression
 from innpick.functions.expressions import derive
 from innpick.functions.ids import id_number
 from innpick.models.boosting import BoostedTrees
-from innpick.models.examples import scored
+from innpick.models.examples import scored, trainable
 from innpick.models.stacking import Stacked
-from innpick.plans import prediction, training
+from innpick.plans import cleaning, prediction, training
 from innpick.plans.booking_model import BookingModel
 from innpick.plans.features import DERIVED_FEATURES
 from innpick.queries import models, streams
 from innpick.queries.common_sql import well_formed
 from innpick.queries.ingest_sql import LOAD_TEST_FILES
-from innpick.schema import SchemaError
+from innpick.schema import OFFER_TYPES, SchemaError
 from innpick.sources.catalog import read_table
 from innpick.sources.tables import Table
 from innpick.streaming import offers as streaming_offers
@@ -91,6 +93,24 @@ def test_model_report(spark, sample_dir, labelled):
     assert report.auc >= MIN_AUC
 
 
+def test_the_report_stores_the_splits_of_its_model(spark, tiny_dir, tmp_path):
+    data = models._training_set(spark, tiny_dir, train_share=1)
+    stumps = BoostedTrees(n_trees=3, max_depth=1)
+    training.report_on_training_rows(data, stumps, str(tmp_path))
+    splits = Table(spark, f"{tmp_path}/splits").read().toPandas()
+    trees = stumps.fit(trainable(data.training)).trees
+    used = Counter(data.inputs[tree.featureImportances.indices[0]] for tree in trees)
+    assert dict(zip(splits.feature, splits.n_splits)) == {name: used[name] for name in data.inputs}
+
+
+def test_the_reported_hit_rate_is_that_of_the_held_out_orders(spark, sample_dir, holdout):
+    data = models._training_set(spark, sample_dir)
+    model = training.train(data, FEW_TREES)
+    held_out = holdout.merge(by_seq(model.score(data.rows)))
+    assert len(held_out) == len(holdout)
+    assert model.metrics == {"holdout_hit_rate": pytest.approx(hit_rate(held_out))}
+
+
 def test_feature_importance(spark, tiny_dir):
     found = models.feature_importance(spark, tiny_dir).toPandas()
     ranked = found.sort_values(["n_splits", "feature"], ascending=[False, True])
@@ -195,6 +215,24 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, awkward_dir, tmp_path,
         streaming_offers.score(offers, loaded, f"{tmp_path}/stream")
 
 
+def test_a_loaded_model_keeps_its_raw_inputs_fill_values_and_rates(spark, tiny_dir, tmp_path):
+    offers = read_table(spark, tiny_dir, "train_offers")
+    cleaning.save_approx_medians(offers, Table(spark, f"{tmp_path}/medians"))
+    medians = cleaning.load_fill_values(Table(spark, f"{tmp_path}/medians"))
+    choices = training.InputChoices(("roomtag_1", "star"), medians, booking_rates=True)
+    fitted = prediction.train_and_save(offers, str(tmp_path), Stacked(FEW_TREES), choices=choices)
+    loaded = BookingModel.load(spark, f"{tmp_path}/model")
+    assert (loaded.inputs[:2], len(loaded.inputs)) == (("roomtag_1", "star"), 2 + 85 + 32)
+    assert loaded.recipe.imputer == medians
+    new_offers = read_table(spark, tiny_dir, "test_offers")
+    of_fitted, of_loaded = (
+        column(prediction.score_offers(new_offers, model, f"{tmp_path}/scoring"), "score")
+        for model in (fitted, loaded)
+    )
+    assert of_loaded == of_fitted
+    assert len(set(of_loaded)) > 1
+
+
 def test_a_stream_is_scored_like_a_batch(spark, sample_dir, tmp_path):
     data = training.prepare(read_table(spark, sample_dir, "train_offers"), group_table=None)
     model = training.train(data)
@@ -213,6 +251,32 @@ def test_the_main_job_on_awkward_files(spark, awkward_dir):
     assert_one_offered_room_per_order(predictions, offers)
 
 
+def test_the_main_job_learns_a_planted_rule_whatever_the_test_files_hold(spark, tmp_path):
+    def delivered(orders: range, dearest: int) -> str:
+        """Four rooms per order, of which the cheap one is booked."""
+        lines = [OFFER_TYPES]
+        for order, room in product(orders, range(4)):
+            booked = room == order % 4
+            cells = {"orderid": f"ORDER_{order}", "roomid": f"ROOM_{room}", "orderlabel": int(booked)}
+            cells["price_deduct"] = 100 if booked else dearest - room
+            lines.append([str(cells.get(name, "")) for name in OFFER_TYPES])
+        return "\n".join(map("\t".join, lines))
+
+    def run(name: str, test_file: str) -> prediction.Prediction:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "train.txt").write_text(delivered(range(40), 300))
+        (tmp_path / name / "test.txt").write_text(test_file)
+        return prediction.train_and_predict(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-out", FEW_TREES)
+
+    usual = run("usual", delivered(range(100, 108), 300))
+    assert sorted(usual.rows.collect()) == [(f"ORDER_{n}", f"ROOM_{n % 4}") for n in range(100, 108)]
+    assert usual.model.metrics == {"holdout_hit_rate": 1}
+    other = run("other", delivered(range(100, 150), 90_000))
+    assert other.model.recipe == usual.model.recipe
+    trees = (done.model.classifier.toDebugString.partition("\n")[2] for done in (usual, other))
+    assert len(set(trees)) == 1
+
+
 def test_a_rerun_with_a_slice_and_another_learner_reuses_features(spark, tiny_dir, tmp_path):
     first, second = (
         prediction.train_and_predict(
