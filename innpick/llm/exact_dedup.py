@@ -18,16 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innpick.llm.chunking import let, pieces_in, positions, spans_between
-from innpick.llm.rows import (
-    ROW_KEY,
-    broadcast_if_small,
-    doc_id_of,
-    kept_rows,
-    row_key,
-    with_repeats,
-)
+from innpick.llm.rows import ROW_KEY, doc_id_of, kept_rows, row_key, with_repeats
 from innpick.llm.words import WHITE_SPACE
-from innpick.operators.grouping import attach_group_stats, group_stats
+from innpick.operators.grouping import attach_group_stats, broadcast_if_small, group_stats
 from innpick.session import checkpointed
 
 # A piece runs up to the next full stop, or for 1,024 characters where there is none.

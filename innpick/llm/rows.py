@@ -11,8 +11,6 @@ from innpick.functions.expressions import quoted
 
 ROW_KEY = "row_key"
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def row_key(content: Sequence[str] = ("text",)) -> Column:
     """A key that is never null, sorts by ``doc_id`` with null last, and survives a retried task.
@@ -68,8 +66,3 @@ def emit_rows(docs: DataFrame, wanted: DataFrame, content: Sequence[str] = ("tex
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` marks as ``kept``."""
     return emit_rows(docs, verdicts.select(ROW_KEY, F.col("kept").cast("int").alias("copies")))
-
-
-def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a table of a few numbers per row if it is short; a longer one joins by shuffle."""
-    return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow
