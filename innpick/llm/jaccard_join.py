@@ -1,16 +1,8 @@
 """An exact Jaccard self-join on word n-grams, and the classes of near copies that it makes.
 
-1. Equal sets are merged, and those that can have a partner are put in the order of
-   :mod:`innpick.llm.ngram_sets`.
-2. They are stored in pages of bounded size, each a :class:`PrefixTree`. Sorting by a min-hash puts
-   most near copies on one page; this saves traffic, and no result depends on it.
-3. Two similar sets share a token among their first few. An index of these tokens tells each set
-   which earlier pages to visit, so every pair meets exactly once.
-4. A task searches one page for a bounded number of visitors. It returns a spanning forest of its
-   links and their number per set, never the pairs.
-
-Equal sets cost nothing, however many there are. The work on a group of distinct near copies grows
-with the square of its size, since every link is counted, but it is spread over all its pages.
+Equal sets are merged, so they cost nothing however many there are. Those that can have a partner
+are put in the global order of :mod:`innpick.llm.ngram_sets`, and searched in the prefix trees of
+:mod:`innpick.llm.set_pages`.
 """
 
 from __future__ import annotations
@@ -18,28 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from innpick.llm.components import connected_components
-from innpick.llm.ngram_sets import BLOCK_BYTES, HASH_BITS, ordered_sets, text_key
-from innpick.llm.prefix_tree import PrefixTree, SetFamily
+from innpick.llm.ngram_sets import BLOCK_BYTES, ordered_sets, text_key
 from innpick.llm.rows import ROW_KEY, doc_id_of, kept_rows, row_key, with_repeats
+from innpick.llm.set_pages import SetPages
 from innpick.operators.grouping import attach_group_stats, group_stats
 from innpick.session import checkpointed
 
-# On a page, a smaller set takes the room of one of this size.
-MIN_SET_TOKENS = 512
-# A task's visitors have at most about this many times the tokens of a full page.
-VISITORS_PER_PAGE = 4
-
-_KEY = pa.struct({"no_id": pa.bool_(), "doc_id": pa.int64(), "content": pa.int64()})
-_EDGES = pa.schema({"a": _KEY, "b": _KEY, "n_links": pa.int64()})
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -62,12 +42,14 @@ class JaccardJoin:
     def _threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def classes(self, docs: DataFrame) -> DataFrame:
+    def classes(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """One row per document with its class, the documents that links connect it with.
 
         Returns ``doc_id``, ``n_shingles`` (the size of its set), ``component_id`` (the smallest id
         in the class, null last), ``n_links``, ``kept`` (true for one row per class, which has that
-        id) and the row key. Words are split at white space, with A to Z in lower case.
+        id) and the row key. Words are split at white space, with A to Z in lower case. Without
+        ``count_links`` there is no ``n_links``, and the same classes take much less work where
+        groups of near copies are large.
 
         A text of fewer than ``n`` words is one shingle. A null or blank text has none, and is a
         class of its own. Repeated rows are linked like any copies. Other columns are ignored.
@@ -81,77 +63,24 @@ class JaccardJoin:
         members = checkpointed(_members(rows, sets))
         statistics = {"first": f"min({ROW_KEY})", "copies": "sum(n_rows)"}
         distinct = group_stats(members, ["set_key"], statistics)
-        links = checkpointed(self._links(distinct, sets.where("shared IS NOT NULL")))
-        roots = connected_components(links).selectExpr("node AS first", "root")
-        degrees = links.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("degree"))
-        per_set = distinct.join(roots, "first", "left").join(degrees, "first", "left")
+        pages = SetPages(sets.dropna(subset="shared"), distinct, self._threshold, self.page_tokens)
+        per_set = distinct.join(_linked_sets(pages, count_links), "first", "left")
         found = with_repeats(attach_group_stats(members, per_set, ["set_key"], ROW_KEY))
         is_blank = F.col("size") == 0
         root = F.when(is_blank, F.col(ROW_KEY)).otherwise(F.coalesce("root", "first"))
-        n_links = F.col("copies") - 1 + F.coalesce("degree", F.lit(0))
+        n_links = F.expr("IF(size = 0, 0, copies - 1 + coalesce(degree, 0)) AS n_links")
         return found.select(
             doc_id_of(),
             F.col("size").alias("n_shingles"),
             root["doc_id"].alias("component_id"),
-            F.when(is_blank, 0).otherwise(n_links).alias("n_links"),
+            *([n_links] if count_links else []),
             (is_blank | (root == F.col(ROW_KEY)) & (F.col("repeat_no") == 0)).alias("kept"),
             ROW_KEY,
         )
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The one row of each class that :meth:`classes` keeps, with all its columns."""
-        return kept_rows(docs, self.classes(docs))
-
-    def _links(self, distinct: DataFrame, linkable: DataFrame) -> DataFrame:
-        """Edges from each linked set ``a`` to some ``b`` of its class, and its ``n_links`` found."""
-        paged = checkpointed(self._paged(distinct, linkable))
-        tokens = linkable.select("set_key", "shared").dropDuplicates(["set_key"])
-        seated = self._seats(paged).join(tokens, "set_key").drop("set_key")
-        threshold, edges = self._threshold, from_arrow_schema(_EDGES)
-        return seated.groupBy("page", "turn").applyInArrow(lambda x: _search(x, threshold), edges)
-
-    def _paged(self, distinct: DataFrame, linkable: DataFrame) -> DataFrame:
-        """Each set's ``page``, and the ``prefix`` of which any partner must share a token."""
-        numerator, denominator = self._threshold.as_integer_ratio()
-        least_overlap = f"(size * {numerator} + {denominator - 1}) DIV {denominator}"
-        size_class = f"int(ceil(log(4, greatest(size / {MIN_SET_TOKENS}, 1))))"
-        outlines = linkable.selectExpr(
-            "set_key",
-            "size",
-            f"slice(shared, 1, int(size(shared) - {least_overlap} + 1)) AS prefix",
-            f"array_min(transform(shared, x -> x % {1 << HASH_BITS})) AS min_hash",
-            f"shiftleft({MIN_SET_TOKENS}L, 2 * {size_class}) AS room",
-        )
-        order = ["room", "min_hash", "set_key"]
-        ranged = outlines.dropDuplicates(["set_key"]).join(distinct, "set_key")
-        ranged = ranged.repartitionByRange(*order).sortWithinPartitions(*order)
-        place = f"monotonically_increasing_id() DIV greatest({self.page_tokens} DIV room, 1)"
-        page = f"struct(room, {place} AS place) AS page"
-        return ranged.selectExpr("set_key", "size", "first", "copies", "prefix", page)
-
-    def _seats(self, paged: DataFrame) -> DataFrame:
-        """Who takes part in which task: a page's sets in all its turns, a visitor in one."""
-        numerator, denominator = self._threshold.as_integer_ratio()
-        who = ["set_key", "size", "first", "copies"]
-        # If the overlap begins at a token, the tokens from there on bound the partner's size.
-        rest = f"size(prefix) - at - 1 + (size * {numerator} + {denominator - 1}) DIV {denominator}"
-        reach = f"({rest}) * {numerator + denominator} DIV {numerator} - size"
-        entries = f"inline(transform(prefix, (token, at) -> struct(token, {reach} AS reach)))"
-        postings = paged.selectExpr(*who, "page", entries)
-        index = postings.groupBy(F.col("token").alias("held"), F.col("page").alias("host")).agg(
-            F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-        )
-        may_link = "token = held AND host < page AND least_size <= reach AND size <= most_reach"
-        visits = postings.join(index, F.expr(may_link)).select(*who, "host").distinct()
-        at_home = paged.select(*who, "page", F.lit(True).alias("stored"))
-        seats = checkpointed(at_home.union(visits.withColumn("stored", F.lit(False))))
-        load = f"sum(IF(stored, 0, greatest(size, {MIN_SET_TOKENS})))"
-        by_load = f"ceil({load} / {VISITORS_PER_PAGE * self.page_tokens})"
-        n_turns = f"greatest(least({by_load}, count_if(NOT stored)), 1)"
-        pages = group_stats(seats, ["page"], {"n_turns": n_turns})
-        turns = "IF(stored, sequence(0, n_turns - 1), array(pmod(xxhash64(set_key), n_turns)))"
-        sized = attach_group_stats(seats, pages, ["page"], "set_key")
-        return sized.selectExpr(*who, "page", "stored", f"explode({turns}) AS turn")
+        return kept_rows(docs, self.classes(docs, count_links=False))
 
 
 def _members(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -161,22 +90,10 @@ def _members(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return found.select(ROW_KEY, "n_rows", "set_key", "size")
 
 
-def _search(seats: pa.Table, threshold: Fraction) -> pa.Table:
-    """Search a page for its visitors, and in its first turn for its own sets too."""
-    by_key = [(pc.field("first", part.name), "ascending") for part in seats["first"].type]
-    seats = seats.sort_by(by_key)
-    keys, shared = seats["first"].combine_chunks(), seats["shared"].combine_chunks()
-    stored, copies = seats["stored"].to_numpy(), seats["copies"].to_numpy()
-    lengths = pc.list_value_length(shared).to_numpy()
-    family = SetFamily(shared.flatten().to_numpy(), lengths, seats["size"].to_numpy())
-    probes = np.flatnonzero(~stored | (seats["turn"][0].as_py() == 0))
-    roots, n_links = np.arange(len(seats)), np.zeros(len(seats), np.int64)
-    for own, partners in PrefixTree(family, np.flatnonzero(stored)).matches(probes, threshold):
-        partners = partners[~stored[partners] | (partners > own)]
-        n_links[own] += copies[partners].sum()
-        n_links[partners] += copies[own]
-        joined = np.zeros(len(seats), bool)
-        joined[roots[np.append(partners, own)]] = True
-        roots[joined[roots]] = joined.argmax()
-    linked = np.flatnonzero(n_links)
-    return pa.table([keys.take(linked), keys.take(roots[linked]), n_links[linked]], schema=_EDGES)
+def _linked_sets(pages: SetPages, count_links: bool) -> DataFrame:
+    """By a set's ``first`` row: the ``root`` of its class, and if counted its links as ``degree``."""
+    if not count_links:
+        return pages.components().withColumnRenamed("node", "first")
+    links = pages.all_links()
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("degree"))
+    return degrees.join(connected_components(links), "node", "left").withColumnRenamed("node", "first")
