@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,18 +128,19 @@ def approx_medians(rows: DataFrame, columns: Sequence[str], sketch_size: int = 6
     return name_columns(stats, columns).fillna(0, ["n_present"])
 
 
-def approx_bigint_quantile(
-    rows: DataFrame, name: str, share: float, sketch_size: int = 6000
-) -> int | None:
-    """A value with about ``share`` of a bigint column at or below it; ``None`` without values.
+def approx_quantiles(rows: DataFrame, name: str, shares: Sequence[float], error: float) -> list:
+    """Values with about the given ``shares`` of a column at or below them; none without values.
 
-    The sketch holds all 64 bits, and its rank error is that of :func:`approx_medians`.
+    The column is a double or a bigint, of which the sketch holds all 64 bits. The rank is off by at
+    most ``error``, or by 0.00005 if that is more, at 99% confidence.
     """
-    sketch = F.expr(f"kll_sketch_agg_bigint({quoted(name)}, {sketch_size}) AS s")
+    kind, size = dict(rows.dtypes)[name], min(max(ceil(3 / error), 8), 65535)
+    sketch = F.expr(f"kll_sketch_agg_{kind}({quoted(name)}, {size}) AS s")
     lanes = rows.dropna(subset=name).select(name, _merge_lane()).groupBy("_lane").agg(sketch)
-    quantile = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(s, {sketch_size}), {share!r}D)"
-    found = lanes.groupBy(F.lit("all")).agg(F.expr(quantile).alias(VALUE)).collect()
-    return found[0][VALUE] if found else None
+    ranks = f"array({', '.join(f'{float(share)!r}D' for share in shares)})"
+    quantiles = f"kll_sketch_get_quantile_{kind}(kll_merge_agg_{kind}(s, {size}), {ranks})"
+    found = lanes.groupBy(F.lit("all")).agg(F.expr(quantiles).alias(VALUE)).collect()
+    return found[0][VALUE] if found else []
 
 
 def frequent_values(

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import flag
+from innpick.operators.distributions import approx_quantiles
 from innpick.operators.grouping import broadcast_if_small
+from innpick.operators.ordering import count_reached
 from innpick.operators.ranking import best_places, best_row, pick_best
-from innpick.operators.running_totals import VALUE_RANGE, in_value_ranges
 from innpick.schema import BOOKED, LABEL, LABELLED, ORDER, SCORE
 from innpick.session import checkpointed
 
@@ -141,16 +142,19 @@ def _merge_ranges(ranges: DataFrame, by: Sequence[str], order: str, *extra: str)
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
     """The exact area under the ROC curve, with the class counts; null if a class is absent.
 
-    Equal scores are counted first. The distinct scores are then cut into even ranges, so a group
-    with very many of them is still summed by many tasks.
+    Equal scores are counted first. The distinct scores are then cut into ranges at sketched
+    quantiles, so a group with very many of them is still summed by many tasks.
     """
     return _exact_wins(_class_counts(scored, by, score), by).selectExpr(*by, *_CLASS_COUNTS, _AUC)
 
 
 def _exact_wins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    levels = _aggregate(counts, [*by, "level"], *_SUM_CLASSES)
-    ranged = in_value_ranges(levels.selectExpr("*", _TIED_WINS), [*by, "level"])
-    return _merge_ranges(_merge_ranges(ranged, [*by, VALUE_RANGE], "level"), by, VALUE_RANGE)
+    n_ranges = 2 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    borders = approx_quantiles(counts, "level", shares, error=0.25 / n_ranges)
+    levels = _aggregate(counts, [*by, "level"], *_SUM_CLASSES).selectExpr("*", _TIED_WINS)
+    ranged = levels.withColumn("range_no", count_reached(borders, "level", "double"))
+    return _merge_ranges(_merge_ranges(ranged, [*by, "range_no"], "level"), by, "range_no")
 
 
 def roc_auc_approx(

@@ -8,6 +8,7 @@ expressions that reach the scan and never shuffle the wide rows.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import derive, number
-from innpick.operators.distributions import approx_bigint_quantile
+from innpick.operators.distributions import approx_quantiles
 from innpick.operators.grouping import GroupFeatures, add_group_features
 from innpick.schema import SEQ
 
@@ -37,26 +38,25 @@ _RANGE = "_range"
 _MAX_INLINE_BORDERS = 64
 
 
-def _long_array(values: Iterable[int]) -> str:
-    return f"from_json('{list(values)}', 'array<bigint>')"
+def _array(values: Iterable[float], sql_type: str = "bigint") -> str:
+    return f"from_json('{json.dumps(list(values))}', 'array<{sql_type}>')"
 
 
-def _count_reached(borders: Sequence[int]) -> Column:
-    """How many of the ascending borders are at or below the row's ``seq``, by binary search."""
+def count_reached(borders: Sequence[float], name: str = SEQ, sql_type: str = "bigint") -> Column:
+    """How many of the ascending borders are at or below the row's value, by binary search."""
 
     def search(low: int, high: int) -> str:
         if low == high:
             return str(low)
         middle = (low + high) // 2
-        return f"IF({SEQ} < {borders[middle]}L, {search(low, middle)}, {search(middle + 1, high)})"
+        below = f"{name} < {number(borders[middle], sql_type)}"
+        return f"IF({below}, {search(low, middle)}, {search(middle + 1, high)})"
 
     if len(borders) <= _MAX_INLINE_BORDERS:
         return F.expr(search(0, len(borders)))
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(borders).bit_length())))
-    border = f"get({_long_array(borders)}, found + step - 1)"
-    return F.expr(
-        f"aggregate(array({steps}), 0, (found, step) -> IF({border} <= {SEQ}, found + step, found))"
-    )
+    reached = f"get({_array(borders, sql_type)}, found + step - 1) <= {name}"
+    return F.expr(f"aggregate(array({steps}), 0, (found, step) -> found + IF({reached}, step, 0))")
 
 
 def _ranges_for(rows: DataFrame) -> int:
@@ -114,7 +114,7 @@ class ArrivalOrder:
         starts = range(chunk_size + 1, self.n_rows + 1, chunk_size)
         if len(starts) > MAX_CHUNK_BORDERS:
             return derive(self.numbered(name), {name: f"int(({name} - 1) DIV {chunk_size})"})
-        return self.rows.withColumn(name, _count_reached(self.seq_at(starts)))
+        return self.rows.withColumn(name, count_reached(self.seq_at(starts)))
 
     def chunk(self, chunk_size: int, skip: int = 0) -> DataFrame:
         """The chunk that follows ``skip`` others, as a ``seq`` range filter on the table."""
@@ -161,13 +161,13 @@ class ArrivalOrder:
         return bisect_left(self._rows_before, place) - 1
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_RANGE, _count_reached(self._starts) - 1)
+        return rows.withColumn(_RANGE, count_reached(self._starts) - 1)
 
     def _one_range_per_task(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(len(self._starts), _RANGE)
 
     def _number(self, whole_ranges: DataFrame, name: str) -> DataFrame:
-        before = F.expr(f"{_long_array(self._rows_before)}[{_RANGE}]")
+        before = F.expr(f"{_array(self._rows_before)}[{_RANGE}]")
         inside = F.row_number().over(Window.partitionBy(_RANGE).orderBy(SEQ))
         ranged = self._one_range_per_task(self._with_range(whole_ranges))
         return ranged.withColumn(name, before + inside).drop(_RANGE)
@@ -196,8 +196,8 @@ def split_rows_approx(
 
     At 99% confidence, the training share is off by at most ``error``.
     """
-    cut = approx_bigint_quantile(rows, SEQ, train_share, sketch_size=ceil(3 / error))
-    early = f"{SEQ} <= {number(cut, 'bigint')}"
+    cut = approx_quantiles(rows, SEQ, [train_share], error)
+    early = f"{SEQ} <= {cut[0]}L" if cut else "false"
     return rows.withColumn(name, F.expr(side_if(early)))
 
 
@@ -211,7 +211,7 @@ def stratified_folds(
         order = ArrivalOrder(members)
         size, longer = divmod(order.n_rows, n_folds)
         starts = [fold * size + min(fold, longer) + 1 for fold in range(1, n_folds)]
-        return _count_reached(order.seq_at(starts))
+        return count_reached(order.seq_at(starts))
 
     fold = F.when(positive, fold_within(rows.where(positive)))
     return rows.withColumn(name, fold.otherwise(fold_within(rows.where(~positive))))

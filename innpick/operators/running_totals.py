@@ -12,14 +12,6 @@ from innpick.session import checkpointed
 VALUE_RANGE = "_value_range"
 
 
-def in_value_ranges(distinct: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Append the number of the row's range when the rows are sorted by ``order`` and cut evenly.
-
-    The borders are sampled, so a result that is read twice must be checkpointed.
-    """
-    return distinct.repartitionByRange(*order).withColumn(VALUE_RANGE, F.spark_partition_id())
-
-
 def with_running_total(
     distinct: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str
 ) -> DataFrame:
@@ -28,7 +20,9 @@ def with_running_total(
     Rows must be distinct in ``keys`` and ``order``. A large group is summed range by range, and
     only its range totals, at most one per shuffle partition, meet in one task.
     """
-    ranged = checkpointed(in_value_ranges(distinct, [*keys, *order]))
+    # The borders are sampled, so the ranges must be stored to be the same for both reads.
+    in_ranges = distinct.repartitionByRange(*keys, *order)
+    ranged = checkpointed(in_ranges.withColumn(VALUE_RANGE, F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     range_totals = ranged.groupBy(*keys, VALUE_RANGE).agg(F.sum(amount).alias(amount))
     offsets = range_totals.select(

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
@@ -56,6 +57,12 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """Compute the rows, and return the column names of each shuffle that it took."""
+    outputs = re.findall(r"\) ShuffleQueryStage\nOutput \[\d+\]: (.*)", final_plan(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in outputs]
+
+
 def pairwise_auc(scores, labels) -> float:
     """The AUC by comparing every booked row with every other labelled row."""
     scores, labels = np.asarray(scores), np.asarray(labels)

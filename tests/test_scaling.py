@@ -14,7 +14,7 @@ from innpick.operators.ordering import ArrivalOrder
 from innpick.queries import find_queries
 from innpick.session import checkpointed
 from innpick.sources.catalog import read_table
-from tests.helpers import assert_same_rows, final_plan
+from tests.helpers import assert_same_rows, shuffled_columns
 
 N_ROWS = 60_000
 
@@ -53,9 +53,13 @@ def test_hot_groups_are_spread_over_all_tasks_and_still_get_their_statistics(ske
 
 def test_five_feature_families_join_the_rows_three_times(spark, tiny_dir, as_if_large):
     rows = read_table(spark, tiny_dir, "train_offers").select("seq", *GROUP_FEATURE_INPUTS)
-    plan = final_plan(add_group_features(rows, MODEL_FAMILIES))
-    shuffled = re.findall(r"\) ShuffleQueryStage\nOutput \[\d+\]: (.*)", plan)
-    assert sum("seq#" in columns for columns in shuffled) == 3
+    shuffled = shuffled_columns(add_group_features(rows, MODEL_FAMILIES))
+    assert sum("seq" in columns for columns in shuffled) == 3
+
+
+def test_the_auc_shuffles_the_distinct_scores_twice(spark, tiny_dir, as_if_large):
+    shuffled = shuffled_columns(find_queries()["roc_auc"](spark, tiny_dir))
+    assert sum("level" in columns for columns in shuffled) == 2
 
 
 def test_the_anti_join_spreads_hot_keys(spark, skewed):
