@@ -4,6 +4,9 @@ One dictionary is built from text labelled good and one from text labelled bad.
 text is the bytes that the good one saves over the bad one, per byte of text. A logistic curve
 (Platt, 1999) turns the margin into a probability. Texts are compressed in short blocks, since in a
 long one the text's own beginning would soon take the dictionary's place.
+
+A few bytes saved on a very short text say little. So every text counts one block more than it has,
+and the curve learns what that imagined block saves.
 """
 
 from __future__ import annotations
@@ -26,8 +29,6 @@ BLOCK_BYTES = 1024
 DICTIONARY_BYTES = 112 << 10
 COMPRESSION_LEVEL = 3
 CALIBRATION_FOLDS = 3
-# Added to a text's length, so that a byte or two saved on a very short text decide nothing.
-SMOOTHING_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Dictionaries:
 
         def margin(data: bytes) -> float:
             saved = sum(len(bad.compress(x)) - len(good.compress(x)) for x in _blocks(data))
-            return saved / (len(data) + SMOOTHING_BYTES)
+            return saved / (len(data) + BLOCK_BYTES)
 
         return pa.array(map(margin, texts.cast(pa.binary()).to_pylist()), pa.float64())
 
@@ -64,6 +65,7 @@ class CompressionClassifier:
     dictionaries: Dictionaries
     intercept: float
     slope: float
+    imagined_logit: float
 
     @classmethod
     def fit(
@@ -82,11 +84,12 @@ class CompressionClassifier:
         def unseen_margins(fold: int) -> DataFrame:
             others = Dictionaries.of([row for row in blocks if row.fold != fold])
             own = sample.where(F.col("fold") == fold)
-            return own.select("lot", "label", others.margin(F.col("text")).alias("margin"))
+            text = F.col("text")
+            return own.select("lot", "label", others.margin(text), _imagined_share(text))
 
         folds = map(unseen_margins, range(CALIBRATION_FOLDS))
-        found = reduce(lambda a, b: a.union(b), folds).toArrow().sort_by("lot")
-        curve = fit_curve(found["margin"].to_numpy(), found["label"].to_numpy() == 1)
+        _, found_labels, *measures = reduce(DataFrame.union, folds).toArrow().sort_by("lot")
+        curve = fit_curve(np.column_stack(measures), found_labels.to_numpy() == 1)
         return cls(Dictionaries.of(blocks), *curve)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -97,6 +100,7 @@ class CompressionClassifier:
         """
         text = F.col("text").cast("string")
         logit = self.intercept + self.slope * self.dictionaries.margin(text)
+        logit += self.imagined_logit * _imagined_share(text)
         return with_score(docs, F.when(text != "", logit).otherwise(float("-inf")))
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
@@ -105,19 +109,19 @@ class CompressionClassifier:
         return self.score(packed).where("predicted = 1").select("row.*")
 
 
-def fit_curve(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of the logistic curve, by Newton's method with halved steps.
+def fit_curve(measures: np.ndarray, is_good: np.ndarray) -> list[float]:
+    """The intercept and a slope per measure of a logistic curve, by Newton's method.
 
-    Platt's targets stay short of 0 and 1, so the curve is finite even if the margins part the labels.
+    Platt's targets stay short of 0 and 1, so the curve is finite even if a measure parts the labels.
     """
     targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
-    inputs = np.column_stack([np.ones(len(margins)), margins])
+    inputs = np.column_stack([np.ones(len(measures)), measures])
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
         return (np.logaddexp(0, logits) - targets * logits).sum()
 
-    weights = np.zeros(2)
+    weights = np.zeros(inputs.shape[1])
     while True:
         chances = sigmoid(inputs @ weights)
         curvature = (inputs.T * chances * (1 - chances)) @ inputs
@@ -125,10 +129,14 @@ def fit_curve(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
         while loss(weights + step) > loss(weights):
             step /= 2
         if loss(weights) - loss(weights + step) < 1e-10:
-            return float(weights[0]), float(weights[1])
+            return weights.tolist()
         weights += step
 
 
+def _imagined_share(text: Column) -> Column:
+    return BLOCK_BYTES / (F.octet_length(text).cast("double") + BLOCK_BYTES)
+
+
 def _blocks(data: bytes) -> list[bytes]:
     """All of the data as blocks of nearly equal length, none above :data:`BLOCK_BYTES`."""
     count = -(-len(data) // BLOCK_BYTES)

@@ -77,6 +77,14 @@ def test_quality_is_judged_on_the_whole_text(spark, quality):
     assert accuracy(spark, quality, unseen) == 1
 
 
+def test_a_text_too_short_to_compress_is_judged_like_other_short_ones(spark):
+    def short(seed: int) -> tuple[str, int]:
+        return f"{words(seed, 1)[0]}.", 1
+
+    model = fitted(spark, CompressionClassifier, [*map(page, range(200)), *map(short, range(20))])
+    assert accuracy(spark, model, [*map(short, range(50, 60)), *map(page, range(900, 940))]) == 1
+
+
 def test_the_calibration_recovers_a_known_curve():
     draw = np.random.default_rng(0)
     margins = draw.normal(0, 0.1, 20_000)
