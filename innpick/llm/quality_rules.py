@@ -19,7 +19,7 @@ from innpick.llm.rows import with_fields
 from innpick.llm.words import WHITE_SPACE, Words, map_texts
 
 # The end of a sentence, with any closing quotes and brackets.
-SENTENCE_END = r"""[.!?…:。！？؟।][ "'”“’»«)\]」]*\z"""
+SENTENCE_END = r"""[.!?…:。！？؟।][ "'”“’»«)\]」]*"""
 # Decoration and shouting, such as "###" and "!!".
 PUNCTUATION_RUN = r"[#*$%&<>=~^_!?]{2,}"
 # What stands between the entries of menus and breadcrumb trails.
@@ -55,7 +55,8 @@ class QualityRules:
 
     * ``navigation``: two or more menu separators, more than one per ``chars_per_mark`` characters;
     * ``boilerplate``: at most ``max_notice_chars`` characters, among them one of ``phrases``;
-    * ``punctuation``: no sentence end, or runs of punctuation as dense as a menu's separators.
+    * ``punctuation``: no sentence ends at its end or in its last tenth, or it has runs of
+      punctuation as dense as a menu's separators.
     """
 
     max_lost_percent: int = 40
@@ -101,11 +102,13 @@ class QualityRules:
 
         phrases = F.lit(list(self.phrases)).cast("array<string>")
         has_phrase = let(F.lower(line), lambda lower: F.exists(phrases, lower.contains))
+        last_tenth = F.right(line, (F.length(line) / 10).cast("int"))
+        is_finished = F.right(line, F.lit(8)).rlike(rf"{SENTENCE_END}\z")
         return (
             F.when(line == "", None)
             .when(dense(MENU_SEPARATOR), "navigation")
             .when((F.length(line) <= self.max_notice_chars) & has_phrase, "boilerplate")
-            .when(~F.substring(line, -8, 8).rlike(SENTENCE_END), "punctuation")
+            .when(~is_finished & ~last_tenth.rlike(f"{SENTENCE_END} "), "punctuation")
             .when(dense(PUNCTUATION_RUN), "punctuation")
         )
 

@@ -13,6 +13,7 @@ from innpick.llm.quality_rules import (
 )
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_SENTENCE_END = SENTENCE_END.replace("'", "''")
 
 QUALITY_VERDICTS = rf"""
 WITH docs AS (
@@ -41,7 +42,8 @@ WITH docs AS (
             THEN 'navigation'
         WHEN length(t) <= 200 AND regexp_matches(lower(t), '{"|".join(BOILERPLATE_PHRASES)}')
             THEN 'boilerplate'
-        WHEN NOT regexp_matches(t, '{SENTENCE_END.replace("'", "''")}')
+        WHEN NOT regexp_matches(right(t, 8), '{_SENTENCE_END}\z')
+            AND NOT regexp_matches(right(t, length(t) // 10), '{_SENTENCE_END} ')
             OR len(regexp_extract_all(t, '{PUNCTUATION_RUN}')) > greatest(1, length(t) / 40)
             THEN 'punctuation'
         END AS failed

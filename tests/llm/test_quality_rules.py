@@ -43,8 +43,8 @@ def test_each_rule_removes_its_lines_and_leaves_the_rest(spark):
     assert (found.n_punctuation_lines, found.lost_chars) == (2, sum(map(len, junk)))
 
 
-def test_a_long_line_may_mention_a_notice_or_hold_a_separator(spark):
-    line = " ".join([*words(2, 60), "a | b > c", "privacy policy."])
+def test_a_long_line_may_hold_a_notice_a_separator_and_a_loose_end(spark):
+    line = " ".join([*words(2, 60), "a | b > c", "privacy policy.", "Read more"])
     assert [(row.clean_text, row.kept) for row in judged(spark, line)] == [(line, True)]
 
 
