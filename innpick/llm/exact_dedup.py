@@ -66,7 +66,7 @@ def find_exact_copies(
         "keeper": f"min(struct(-n_chars, {ROW_KEY})).{ROW_KEY}",
     }
     groups = group_stats(recipes, ["recipe"], statistics)
-    return with_repeats(attach_group_stats(recipes, groups, ["recipe"], ROW_KEY)).select(
+    return with_repeats(attach_group_stats(recipes, groups, ["recipe"], ROW_KEY), recipes).select(
         doc_id_of(),
         doc_id_of("keeper").alias("keep_id"),
         "group_size",

@@ -65,7 +65,7 @@ class JaccardJoin:
         distinct = group_stats(members, ["set_key"], statistics)
         pages = SetPages(sets.dropna(subset="shared"), distinct, self._threshold, self.page_tokens)
         per_set = distinct.join(_linked_sets(pages, count_links), "first", "left")
-        found = with_repeats(attach_group_stats(members, per_set, ["set_key"], ROW_KEY))
+        found = with_repeats(attach_group_stats(members, per_set, ["set_key"], ROW_KEY), members)
         is_blank = F.col("size") == 0
         root = F.when(is_blank, F.col(ROW_KEY)).otherwise(F.coalesce("root", "first"))
         n_links = F.expr("IF(size = 0, 0, copies - 1 + coalesce(degree, 0)) AS n_links")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innpick.llm.chunking import let, pieces_in, pieces_outside, positions, spans_between
-from innpick.llm.rows import ROW_KEY, doc_id_of, row_key, with_repeats
+from innpick.llm.rows import ROW_KEY, doc_id_of, row_key, rows_per_id, with_repeats
 from innpick.llm.words import WORD_PATTERN
 from innpick.operators.grouping import GROUP_ROWS, attach_group_stats, group_stats
 from innpick.session import checkpointed
@@ -66,7 +66,8 @@ def remove_repeated_chunks(
     suspects = _suspects(docs.select(row_key(), lines.alias("lines")), chunk_hash)
     texts = docs.groupBy(row_key()).agg(F.first("text").alias("text"), F.count("*").alias("n_rows"))
     marked = texts.join(suspects, ROW_KEY, "left")
-    judged = with_repeats(marked.join(_first_occurrences(marked, lines), ROW_KEY, "left"))
+    compared = marked.join(_first_occurrences(marked, lines), ROW_KEY, "left")
+    judged = with_repeats(compared, rows_per_id(docs))
 
     def suspects_except(spared: Column) -> Column:
         none = F.array().cast(_SPANS_TYPE)

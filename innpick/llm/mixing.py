@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innpick.llm.rows import ROW_KEY, doc_id_of, emit_rows, row_key, with_repeats
@@ -61,7 +61,8 @@ class Mix:
         sized = checkpointed(_sized(docs))
         sources = group_stats(sized, ["source_key"], {"source_size": "sum(size * n_rows)"})
         targets = self._with_targets(checkpointed(self._with_weights(sources)))
-        drawn = self._with_copies(attach_group_stats(sized, targets, ["source_key"], ROW_KEY))
+        laid_out = self._laid_out(attach_group_stats(sized, targets, ["source_key"], ROW_KEY))
+        drawn = with_repeats(laid_out, sized).withColumn("copies", self._whole_numbers_crossed())
         return drawn.select(
             doc_id_of(),
             "size",
@@ -110,7 +111,8 @@ class Mix:
             level = raised
         return sources.withColumn("target", F.least(limit.cast("double"), weight * level))
 
-    def _with_copies(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``expected`` copies, and their sum over the rows ``before`` it in its source."""
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         expected = F.round(rate * UNITS).cast("decimal(20, 0)")
         laid_out = rows.select(
@@ -121,11 +123,12 @@ class Mix:
             F.xxhash64(ROW_KEY, F.lit(self.seed)).alias("lot"),
         )
         order = ["longest_first", "lot", ROW_KEY]
-        summed = with_repeats(with_running_total(laid_out, ["source_key"], order, "stretch"))
+        return with_running_total(laid_out, ["source_key"], order, "stretch")
+
+    def _whole_numbers_crossed(self) -> Column:
         offset = f"pmod(xxhash64(source_key, {self.seed}), {UNITS})"
         start = f"{offset} + before + repeat_no * expected"
-        crossed = f"({start} + expected) DIV {UNITS} - ({start}) DIV {UNITS}"
-        return summed.withColumn("copies", F.expr(crossed))
+        return F.expr(f"({start} + expected) DIV {UNITS} - ({start}) DIV {UNITS}")
 
 
 def _sized(docs: DataFrame) -> DataFrame:

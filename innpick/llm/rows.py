@@ -11,6 +11,8 @@ from innpick.functions.expressions import quoted
 
 ROW_KEY = "row_key"
 
+REPEATS_PER_LOT = 1 << 16
+
 
 def row_key(content: Sequence[str] = ("text",)) -> Column:
     """A key that is never null, sorts by ``doc_id`` with null last, and survives a retried task.
@@ -31,9 +33,22 @@ def doc_id_of(key: str = ROW_KEY) -> Column:
     return F.col(key)["doc_id"].alias("doc_id")
 
 
-def with_repeats(rows: DataFrame, count: str = "n_rows") -> DataFrame:
-    """Each row ``count`` times, which must be positive, numbered from 0 in ``repeat_no``."""
-    return rows.withColumn("repeat_no", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+def rows_per_id(docs: DataFrame) -> DataFrame:
+    """Each id's ``n_rows``, a bound on how often a row is repeated that needs no text."""
+    return docs.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+
+
+def with_repeats(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each row ``n_rows`` times, which must be positive, numbered from 0 in ``repeat_no``.
+
+    Repeats are made in lots of bounded size. If a row may need several, by the ``n_rows`` of the
+    narrow table ``bounds``, the lots are first dealt over all tasks.
+    """
+    lots = rows.selectExpr("*", f"explode(sequence(0, n_rows - 1, {REPEATS_PER_LOT})) AS repeat_no")
+    if bounds.where(F.col("n_rows") > REPEATS_PER_LOT).count():
+        lots = lots.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    in_lot = f"explode(sequence(repeat_no, least(repeat_no + {REPEATS_PER_LOT}, n_rows) - 1))"
+    return lots.withColumn("repeat_no", F.expr(in_lot))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -59,8 +74,9 @@ def emit_rows(docs: DataFrame, wanted: DataFrame, content: Sequence[str] = ("tex
         F.xxhash64(F.to_json(F.struct(*others))).alias("choice"),
     )
     distinct = packed.groupBy(ROW_KEY).agg(F.min_by("row", "choice").alias("row"))
-    totals = wanted.where("copies > 0").groupBy(ROW_KEY).agg(F.sum("copies").alias("copies"))
-    return with_repeats(distinct.join(totals, ROW_KEY), "copies").select("row.*")
+    totals = wanted.where("copies > 0").groupBy(ROW_KEY).agg(F.sum("copies").alias("n_rows"))
+    totals = checkpointed(totals)
+    return with_repeats(distinct.join(totals, ROW_KEY), totals).select("row.*")
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

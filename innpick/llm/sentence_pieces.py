@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from innpick.llm.max_plus import best_states
 from innpick.llm.piece_vocabulary import PieceVocabulary
-from innpick.llm.rows import ROW_KEY, doc_id_of, row_key, with_repeats
+from innpick.llm.rows import ROW_KEY, doc_id_of, row_key, rows_per_id, with_repeats
 from innpick.llm.words import in_slices, slices_by
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -57,7 +57,9 @@ class SentencePieces:
         """
         texts = docs.select(row_key(), F.col("text").cast("string"))
         is_long = F.coalesce(F.octet_length("text") > self.chunk_chars, F.lit(False))
-        encoded = self._in_place(texts.where(~is_long)).union(self._by_scan(texts.where(is_long)))
+        short = self._in_place(texts.where(~is_long))
+        long = with_repeats(self._by_scan(texts.where(is_long)), rows_per_id(docs))
+        encoded = short.union(long.select(short.columns))
         n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens")
         return encoded.select(doc_id_of(), "token_ids", n_tokens, "n_chunks", ROW_KEY)
 
@@ -100,7 +102,7 @@ class SentencePieces:
             self._traced(stretch, is_normalised=True).alias("ids"),
         )
         joined = traced.groupBy(ROW_KEY).agg(_in_order("ids"), F.max("n").alias("n_rows"))
-        return with_repeats(joined).select(ROW_KEY, F.flatten("ids"), F.size("ids"))
+        return joined.withColumns({"token_ids": F.flatten("ids"), "n_chunks": F.size("ids")})
 
     def _chunks(self) -> Column:
         model, length = self.model, self.chunk_chars

@@ -123,10 +123,11 @@ def _planned_records(pages: DataFrame) -> DataFrame:
     responses = large.groupBy("digest", "n_bytes").agg(
         F.min("page").alias("page"), F.first("payload").alias("payload")
     )
-    seen = checkpointed(large.groupBy("page", "digest", "n_bytes").count())
+    seen = large.groupBy("page", "digest", "n_bytes").agg(F.count("*").alias("n_rows"))
+    seen = checkpointed(seen)
     originals = group_stats(seen, ["digest"], {"original": "min(page)"})
     revisits = (
-        with_repeats(attach_group_stats(seen, originals, ["digest"], "page"), "count")
+        with_repeats(attach_group_stats(seen, originals, ["digest"], "page"), seen)
         .where("page != original OR repeat_no > 0")
         .select("page", "digest", "n_bytes", "original")
     )
