@@ -3,6 +3,7 @@
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``; a crawl has ``page_id``, ``url``
 and ``html``. Ids need be neither unique nor present. Each operator's docstring says what becomes of
 nulls, empty texts, ties, repeated rows and further columns. An empty table gives an empty result.
+Where characters matter, bytes that are not UTF-8 count as U+FFFD.
 
 Nothing else in the library imports this subpackage.
 """

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from innpick.llm.max_plus import best_states
 from innpick.llm.piece_vocabulary import PieceVocabulary
 from innpick.llm.rows import ROW_KEY, doc_id_of, row_key, rows_per_id, with_repeats
-from innpick.llm.words import in_slices, slices_by
+from innpick.llm.words import in_slices, slices_by, valid_text
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -55,7 +55,7 @@ class SentencePieces:
         A null text has null ids and an empty text none; both count 0 tokens. Repeated rows are all
         returned. Other columns are ignored.
         """
-        texts = docs.select(row_key(), F.col("text").cast("string"))
+        texts = docs.select(row_key(), valid_text(F.col("text")).alias("text"))
         is_long = F.coalesce(F.octet_length("text") > self.chunk_chars, F.lit(False))
         short = self._in_place(texts.where(~is_long))
         long = with_repeats(self._by_scan(texts.where(is_long)), rows_per_id(docs))

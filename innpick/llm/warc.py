@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from innpick.llm.rows import with_repeats
 from innpick.llm.warc_records import Capture, gzip_members, page_record, parse_capture
+from innpick.llm.words import valid_text
 from innpick.operators.grouping import attach_group_stats, group_stats
 from innpick.session import checkpointed
 
@@ -70,7 +71,7 @@ def write_archives(
     page = F.struct(
         F.isnull("page_id").alias("no_id"),
         F.col("page_id").cast("bigint").alias("page_id"),
-        F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
+        F.coalesce(valid_text(F.col("url")), F.lit("")).alias("url"),
         F.unix_micros(F.coalesce(given_time, F.lit(default_time))).alias("micros"),
     )
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")

@@ -34,13 +34,18 @@ def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return slices_by(texts, pc.binary_length(texts).to_numpy())
 
 
+def valid_text(text: Column) -> Column:
+    """The text as Python can take it: Spark's strings may hold bytes that are not UTF-8."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """A column with what ``function`` returns for each text of a slice."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in in_slices(texts)])
 
-    return F.arrow_udf(apply, result_type)(text.cast("string"))
+    return F.arrow_udf(apply, result_type)(valid_text(text))
 
 
 @dataclass(frozen=True)

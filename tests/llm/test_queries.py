@@ -85,3 +85,19 @@ def test_a_later_copy_of_a_document_loses_its_chunks_and_others_none(spark, samp
     lines = found.text.str.split("\n").explode()
     repeats_a_line = lines.duplicated().groupby(level=0).any()
     assert (found.n_removed_lines[~repeats_a_line] == 0).all()
+
+
+def test_bytes_that_are_not_utf8_stop_no_query(spark, tiny_dir, tmp_path):
+    # The broken bytes are made up for the test.
+    broken = {"documents": ["text"], "pages": ["url", "html"], "labels": []}
+    for table, names in broken.items():
+        damage = {name: F.expr(f"{name} || string(X'20FFC320E282')") for name in names}
+        rows = queries.read_corpus_table(spark, tiny_dir, table).withColumns(damage)
+        rows.write.parquet(table_path(str(tmp_path), table))
+    with_python = {
+        "documents": [queries.quality_rules, queries.jaccard_join, queries.sentence_pieces, queries.toxicity],
+        "pages": [queries.language_id, queries.warc_index],
+    }
+    for table, its_queries in with_python.items():
+        n_rows = queries.read_corpus_table(spark, tiny_dir, table).count()
+        assert {query(spark, str(tmp_path)).toArrow().num_rows for query in its_queries} == {n_rows}
