@@ -29,7 +29,7 @@ def span(start: Column, end: Column) -> Column:
 
 
 def spans_between(cuts: Column, n_pieces: Column, max_pieces: int) -> Column:
-    """The spans that ascending inner ``cuts`` make, with more cuts every ``max_pieces`` after one."""
+    """The spans that ascending inner ``cuts`` make, cut again wherever one has ``max_pieces``."""
 
     def limited(start: Column, end: Column) -> Column:
         starts = positions(start, end, max_pieces)

@@ -97,7 +97,7 @@ def _recipes(docs: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFra
         .withColumn("hash", chunk_hash(F.col("chunk")))
     )
     variants = chunks.select("hash", "chunk").distinct().groupBy("hash").count()
-    disputed = checkpointed(variants.where("count > 1").select("hash", F.lit(True).alias("disputed")))
+    disputed = checkpointed(variants.where("count > 1").selectExpr("hash", "true AS disputed"))
     verified = chunks.join(broadcast_if_small(disputed, disputed.count()), "hash", "left")
     step = F.struct("position", "hash", F.when(F.col("disputed"), F.col("chunk")).alias("bytes"))
     steps = F.sort_array(F.collect_set(F.when(F.isnotnull("position"), step)))

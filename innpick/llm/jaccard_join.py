@@ -23,7 +23,7 @@ from innpick.session import checkpointed
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Links documents whose sets of ``n`` consecutive words have a similarity of ``threshold`` or more.
+    """Links documents whose sets of ``n``-word shingles are at least ``threshold`` similar.
 
     ``block_bytes`` and ``page_tokens`` size the units of work and change no result. A task needs
     about twenty times ``block_bytes`` of memory; larger blocks pack the counts into fewer rows.
@@ -91,9 +91,10 @@ def _members(rows: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _linked_sets(pages: SetPages, count_links: bool) -> DataFrame:
-    """By a set's ``first`` row: the ``root`` of its class, and if counted its links as ``degree``."""
+    """By a set's ``first`` row: the ``root`` of its class, and any counted links as ``degree``."""
     if not count_links:
         return pages.components().withColumnRenamed("node", "first")
     links = pages.all_links()
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("degree"))
-    return degrees.join(connected_components(links), "node", "left").withColumnRenamed("node", "first")
+    roots = connected_components(links)
+    return degrees.join(roots, "node", "left").withColumnRenamed("node", "first")

@@ -80,15 +80,13 @@ class LanguageFusion:
         """
         evidence = checkpointed(self._evidence(pages))
         own = evidence.withColumn("own", self._own_log_odds(self._trust_in_declarations(evidence)))
-        vote = F.transform(_normalised(F.col("own")), lambda x: F.round(x * _VOTE).cast("bigint"))
-        abstains = F.array_min("own") == F.array_max("own")
-        voted = own.withColumn("vote", F.transform(vote, lambda x: F.when(abstains, 0).otherwise(x)))
+        voted = own.withColumn("vote", _vote(F.col("own")))
         found = attach_group_stats(voted, self._host_priors(voted), _LEVELS, "scatter")
         prior = F.when(F.col("host") == "", F.col("prior")).otherwise(
             self._smoothed(F.col("votes"), F.col("vote"), F.col("prior"))
         )
-        fused = found.withColumn("p", _normalised(F.zip_with("own", prior, lambda a, b: a + F.log(b))))
-        return fused.select(
+        fused = F.zip_with("own", prior, lambda log_odds, share: log_odds + F.log(share))
+        return found.withColumn("p", _normalised(fused)).select(
             "page_id",
             self._likeliest(F.col("p")).alias("lang"),
             F.array_max("p").alias("confidence"),
@@ -161,14 +159,21 @@ class LanguageFusion:
         prior = self._smoothed(F.col("in_suffix"), F.col("in_domain"), prior)
         prior = self._smoothed(F.col("in_domain"), F.col("votes"), prior)
         prior = F.when(F.col("host") == "", overall).otherwise(prior).alias("prior")
-        return checkpointed(known.select(*_LEVELS, F.col("n_pages").alias(GROUP_ROWS), "votes", prior))
+        n_pages = F.col("n_pages").alias(GROUP_ROWS)
+        return checkpointed(known.select(*_LEVELS, n_pages, "votes", prior))
 
     def _smoothed(self, votes: Column, left_out: Column, above: Column) -> Column:
-        """The shares of a level's votes but those ``left_out``, drawn towards the shares ``above``."""
+        """The shares of a level's votes but those ``left_out``, drawn towards those ``above``."""
         others = F.zip_with(votes, left_out, lambda a, b: (a - b) / _VOTE)
         return _shares(F.zip_with(others, above, lambda n, p: n + self.smoothing * p))
 
 
+def _vote(log_odds: Column) -> Column:
+    """One vote, split among the languages; a page whose evidence favours none abstains."""
+    weight = F.when(F.array_min(log_odds) < F.array_max(log_odds), _VOTE).otherwise(0)
+    return F.transform(_normalised(log_odds), lambda x: F.round(x * weight).cast("bigint"))
+
+
 def _shares(amounts: Column) -> Column:
     def divided(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda a, b: a + b)

@@ -26,7 +26,7 @@ _GRAM_BYTES = 3
 _N_BUCKETS = 1 << BUCKET_BITS
 # Letters in lower case, bytes of other scripts as they are, and everything else a space.
 _FOLDED = np.frombuffer(
-    bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256)).lower(), np.uint8
+    bytes(x if x > 127 or chr(x).isalpha() else ord(" ") for x in range(256)).lower(), np.uint8
 )
 
 
@@ -85,7 +85,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in batch["label"].unique():
-            texts = batch["text"].filter(pc.equal(batch["label"], label))
-            counts = sum(np.bincount(_trigrams(x)[1], minlength=_N_BUCKETS) for x in in_slices(texts))
+            parts = in_slices(batch["text"].filter(pc.equal(batch["label"], label)))
+            counts = sum(np.bincount(_trigrams(part)[1], minlength=_N_BUCKETS) for part in parts)
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"label": pa.repeat(label, len(seen)), "bucket": seen, "n": counts[seen]})
+            labels = pa.repeat(label, len(seen))
+            yield pa.record_batch({"label": labels, "bucket": seen, "n": counts[seen]})

@@ -95,7 +95,8 @@ def remove_repeated_chunks(
 
 def _with_bytes(lines: Column, spans: Column) -> Column:
     def chunk(span: Column) -> Column:
-        return F.struct(span.alias("span"), F.array_join(pieces_in(lines, span), "\n").alias("chunk"))
+        joined = F.array_join(pieces_in(lines, span), "\n")
+        return F.struct(span.alias("span"), joined.alias("chunk"))
 
     return F.transform(spans, chunk)
 
@@ -104,7 +105,7 @@ def _suspects(split: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataF
     """Per document, the spans of the chunks whose hash occurs more than once."""
     chunks = let(F.col("lines"), lambda lines: _with_bytes(lines, line_chunks(lines)))
     exploded = split.select(ROW_KEY, F.inline(chunks))
-    places = checkpointed(exploded.select(ROW_KEY, "span", chunk_hash(F.col("chunk")).alias("hash")))
+    places = checkpointed(exploded.withColumn("hash", chunk_hash(F.col("chunk"))).drop("chunk"))
     shared = group_stats(places, ["hash"], {}).where(F.col(GROUP_ROWS) > 1)
     counted = attach_group_stats(places, shared, ["hash"], ROW_KEY).where(F.col(GROUP_ROWS) > 1)
     return counted.groupBy(ROW_KEY).agg(F.collect_set("span").alias("suspects"))

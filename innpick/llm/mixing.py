@@ -112,7 +112,7 @@ class Mix:
         return sources.withColumn("target", F.least(limit.cast("double"), weight * level))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Each row's ``expected`` copies, and their sum over the rows ``before`` it in its source."""
+        """Each row's ``expected`` copies, and those of the rows ``before`` it in its source."""
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         expected = F.round(rate * UNITS).cast("decimal(20, 0)")
         laid_out = rows.select(

@@ -148,7 +148,8 @@ def _packed(blocks: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Tab
     offsets = pa.py_buffer(np.append(starts, len(cells)).astype(np.int32) * 4)
 
     def runs(values: np.ndarray) -> pa.Array:
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values)])
+        buffers = [None, offsets, pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
     payload = runs(cells.astype(np.uint32)), runs(counts.astype(np.float32))
     return pa.table([blocks[starts], buckets[starts], *payload], schema=_COUNTS)

@@ -33,7 +33,7 @@ _LAST_WORD_START = re.compile(f"(?s).*[^{SPACE_MARK}](?={SPACE_MARK})")
 
 
 class PieceVocabulary:
-    """A loaded model with byte fallback. Apart from :meth:`normalise`, methods take normalised text."""
+    """A loaded model with byte fallback. Texts must come from :meth:`normalise`."""
 
     def __init__(self, model: bytes):
         self._whole = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -67,8 +67,8 @@ class PieceVocabulary:
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
         distinct = self._stretch.encode(words.dictionary.to_pylist(), num_threads=1)
         ends = offsets_of(np.fromiter(map(len, distinct), np.int64)).astype(np.int32)
-        listed = pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(distinct), np.int32))
-        by_word = listed.take(words.indices)
+        ids = np.fromiter(chain.from_iterable(distinct), np.int32)
+        by_word = pa.ListArray.from_arrays(ends, ids).take(words.indices)
         starts = by_word.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(starts, by_word.values)
 

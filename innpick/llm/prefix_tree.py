@@ -38,7 +38,8 @@ class SetFamily:
 
     def n_from(self, token: int, sets: np.ndarray) -> np.ndarray:
         """How many tokens each of ``sets`` has from ``token`` on."""
-        return self._offsets[sets + 1] - np.searchsorted(self._by_set, sets * self._n_tokens + token)
+        reached = np.searchsorted(self._by_set, sets * self._n_tokens + token)
+        return self._offsets[sets + 1] - reached
 
     def n_among(self, tokens: np.ndarray) -> np.ndarray:
         """How many of ``tokens`` each set of the family has."""
@@ -77,7 +78,7 @@ class PrefixTree:
                 pending.append((node.children, list(branch), end))
 
     def matches(self, probes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-        """Stored sets, each with all the ``probes`` whose Jaccard similarity reaches ``threshold``."""
+        """Stored sets, each with all the ``probes`` whose similarity reaches ``threshold``."""
         family = self._family
 
         def suffices(overlap: np.ndarray, sets: np.ndarray, other_size: int) -> np.ndarray:

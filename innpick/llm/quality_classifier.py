@@ -112,7 +112,7 @@ class CompressionClassifier:
 def fit_curve(measures: np.ndarray, is_good: np.ndarray) -> list[float]:
     """The intercept and a slope per measure of a logistic curve, by Newton's method.
 
-    Platt's targets stay short of 0 and 1, so the curve is finite even if a measure parts the labels.
+    Platt's targets stay short of 0 and 1, so the curve is finite even for separable labels.
     """
     targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
     inputs = np.column_stack([np.ones(len(measures)), measures])

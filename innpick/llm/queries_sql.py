@@ -82,7 +82,8 @@ WITH RECURSIVE docs AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
     FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place = 0 OR place + 2 < n
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS size
+    FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id != y.doc_id GROUP BY a, b

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innpick.functions.expressions import quoted
+from innpick.session import checkpointed
 
 ROW_KEY = "row_key"
 
@@ -54,7 +55,7 @@ def with_repeats(rows: DataFrame, bounds: DataFrame) -> DataFrame:
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Append the fields of a struct, replacing columns of the same name.
 
-    The struct goes through a generator, so that a later filter on a field does not compute it again.
+    The struct goes through a generator, so a later filter on a field does not compute it again.
     """
     names = {name.lower() for name in rows.select(fields).schema[0].dataType.names}
     others = [quoted(name) for name in rows.columns if name.lower() not in names]

@@ -32,7 +32,7 @@ _CHUNKS_TYPE = "array<struct<before: string, chunk: string, after: string>>"
 
 @dataclass(frozen=True)
 class SentencePieces:
-    """A trained model with byte fallback, as the bytes of its file. ``chunk_chars`` changes no id."""
+    """A model with byte fallback, as the bytes of its file. ``chunk_chars`` changes no id."""
 
     model: bytes = field(repr=False)
     chunk_chars: int = 16_384
@@ -92,7 +92,8 @@ class SentencePieces:
         matrices = chunks.select(*place, "n", self._matrix(F.col("window")).alias("matrix"))
         scanned = matrices.groupBy(ROW_KEY).agg(_in_order("matrix"), F.max("n").alias("n_rows"))
         overhangs = F.arrow_udf(_overhangs, "array<array<int>>")("matrix")
-        states = scanned.select(ROW_KEY, "n_rows", F.posexplode(overhangs).alias("chunk_no", "back"))
+        per_chunk = F.posexplode(overhangs).alias("chunk_no", "back")
+        states = scanned.select(ROW_KEY, "n_rows", per_chunk)
         stretch = F.expr(
             "right(window.before, back[0]) || left(window.chunk, length(window.chunk) - back[1])"
         )
@@ -108,8 +109,10 @@ class SentencePieces:
         model, length = self.model, self.chunk_chars
 
         def windows(text: str, margin: int) -> list[tuple[str, str, str]]:
-            borders = pairwise(range(0, max(len(text), 1) + length, length))
-            return [(text[max(a - margin, 0) : a], text[a:b], text[b : b + margin]) for a, b in borders]
+            return [
+                (text[max(start - margin, 0) : start], text[start:end], text[end : end + margin])
+                for start, end in pairwise(range(0, max(len(text), 1) + length, length))
+            ]
 
         def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = PieceVocabulary(model)

@@ -28,7 +28,7 @@ def test_the_earlier_run_wins_a_tie():
 def test_addresses_are_taken_apart_however_they_are_spelled(spark):
     # The login in the first address is made up for the test.
     expected = {
-        "HTTP://me:pw@www.Example.org:80/a?y=2&x=1#top": ("org,example)/a?x=1&y=2", "example.org", "org"),
+        "HTTP://me:pw@www.A.example:80/b?y&x#top": ("example,a)/b?x&y", "a.example", "example"),
         "https://shop.example.co.uk.:8443": ("uk,co,example,shop:8443)/", "example.co.uk", "uk"),
         "http://192.0.2.1/x": ("1,2,0,192)/x", "192.0.2.1", ""),
         "not an address": ("not an address)/", "not an address", ""),
@@ -40,7 +40,7 @@ def test_addresses_are_taken_apart_however_they_are_spelled(spark):
     assert {row[0]: row[1:] for row in found} == expected
 
 
-def test_two_crawls_merge_into_one_order_with_a_history_over_many_ranges(spark, tmp_path, as_if_large):
+def test_two_crawls_merge_with_a_history_over_many_ranges(spark, tmp_path, as_if_large):
     def page(n: int) -> tuple:
         url = "http://www.hot.example/" if n % 3 else f"https://example.org/{n % 40}#{n}"
         fetched = datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=n * 7 % 50)
@@ -56,7 +56,7 @@ def test_two_crawls_merge_into_one_order_with_a_history_over_many_ranges(spark,
         for crawl in range(2)
     )
     captures = with_clashing_columns(read_captures(first.union(second)), "index_no", "run")
-    index = sorted(capture_histories(captures, range_captures=25).collect(), key=lambda x: x.index_no)
+    index = capture_histories(captures, range_captures=25).orderBy("index_no").collect()
     assert [row.index_no for row in index] == list(range(1, 301))
     order = [(row.url_key, row.captured_at, by_id(row.page_id)) for row in index]
     assert order == sorted(order)

@@ -25,7 +25,7 @@ def fitted(spark, kind, examples: list[tuple[str, int]], **settings):
 
 def accuracy(spark, model, examples: list[tuple[str, int]]) -> float:
     found = sorted(model.score(corpus(spark, *(text for text, _ in examples))).collect())
-    return np.mean([row.predicted == label for row, (_, label) in zip(found, examples, strict=True)])
+    return np.equal([row.predicted for row in found], [label for _, label in examples]).mean()
 
 
 def remark(seed: int) -> tuple[str, int]:
@@ -58,7 +58,7 @@ def quality(spark) -> CompressionClassifier:
 
 
 def test_factors_learn_a_pair_that_weights_alone_cannot(spark):
-    training, unseen = ([remark(seed) for seed in seeds] for seeds in (range(1500), range(2000, 2300)))
+    training, unseen = list(map(remark, range(1500))), list(map(remark, range(2000, 2300)))
     assert accuracy(spark, fitted(spark, ToxicityModel, training), unseen) > 0.97
     additive = fitted(spark, ToxicityModel, training, training=Training(n_factors=0))
     assert accuracy(spark, additive, unseen) < 0.8
@@ -120,7 +120,8 @@ def test_no_labels_one_label_and_an_empty_table(spark, kind):
 
 
 def test_the_sample_is_bounded_repeatable_and_free_of_doubtful_labels(spark):
-    docs = frame(spark, DOCS, *((n, f"t{n}") for n in range(500)), (0, "u"), (None, "v"), (500, None))
+    plain = [(n, f"t{n}") for n in range(500)]
+    docs = frame(spark, DOCS, *plain, (0, "u"), (None, "v"), (500, None))
     odd = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (None, 1), (500, 1), (501, 1)]
     assert tuples(labelled_sample(docs, frame(spark, LABELS, *odd), 9).drop("lot")) == [(1, "t0")]
     labels = frame(spark, LABELS, *((n, n % 2) for n in range(500)))

@@ -74,8 +74,8 @@ def test_kept_rows_have_all_their_columns_and_come_once(spark):
 
 
 def test_a_third_of_all_rows_may_be_one_text(spark, as_if_large):
-    text = F.when(F.col("id") % 3 == 1, prose(1)).otherwise(F.col("id").cast("string"))
-    found = find_exact_copies(spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    text = "IF(id % 3 = 1, 'a common text', string(id)) AS text"
+    found = find_exact_copies(spark.range(9000).selectExpr("id AS doc_id", text))
     assert bag(found.where("group_size > 1"), "keep_id", "group_size", "kept") == {
         (1, 3000, True): 1,
         (1, 3000, False): 2999,

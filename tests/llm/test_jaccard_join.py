@@ -41,7 +41,8 @@ def shingles(text: str | None, n: int) -> set:
 
 def brute_force(rows, n: int, threshold: str) -> list[tuple]:
     rows = sorted(rows, key=lambda row: by_id(row[0]))
-    sets, roots, n_links = [shingles(text, n) for _, text in rows], list(range(len(rows))), Counter()
+    sets = [shingles(text, n) for _, text in rows]
+    roots, n_links = list(range(len(rows))), Counter()
     for a, b in combinations(range(len(rows)), 2):
         if are_linked(sets[a], sets[b], Fraction(threshold)):
             n_links.update((a, b))
@@ -55,7 +56,8 @@ def brute_force(rows, n: int, threshold: str) -> list[tuple]:
 
 def drifting_copies(seed: int, count: int) -> list[str]:
     """Each text is a small edit of an earlier one, so many similarities lie near any threshold."""
-    draw, texts = random.Random(seed), [words(seed + n, length) for n, length in enumerate((25, 60, 515))]
+    draw = random.Random(seed)
+    texts = [words(seed + n, length) for n, length in enumerate((25, 60, 515))]
     while len(texts) < count:
         text = list(draw.choice(texts))
         for _ in range(draw.randint(0, 1 + len(text) // 30)):
@@ -79,7 +81,9 @@ def test_the_tree_finds_exactly_the_similar_sets(sets, threshold):
     }
 
 
-@pytest.mark.parametrize(("n", "threshold", "sets_per_page"), [(3, "0.9", 8), (5, "0.8", 1), (1, "0.95", 3)])
+@pytest.mark.parametrize(
+    ("n", "threshold", "sets_per_page"), [(3, "0.9", 8), (5, "0.8", 1), (1, "0.95", 3)]
+)
 def test_classes_over_many_pages_are_those_of_brute_force(spark, n, threshold, sets_per_page):
     rows = list(enumerate(drifting_copies(n, 200)))
     expected = brute_force(rows, n, threshold)
@@ -106,10 +110,11 @@ def test_odd_rows_and_a_similarity_right_at_the_threshold(spark, as_if_large):
 
 def test_a_large_group_of_near_copies_is_joined_by_a_few_visits_each(spark):
     text, n_copies = words(1, 200), 2000
-    copies = [" ".join([*text[: n % 200], f"edit{n}", *text[n % 200 + 1 :]]) for n in range(n_copies)]
+    edited = ([*text[: n % 200], f"edit{n}", *text[n % 200 + 1 :]] for n in range(n_copies))
+    docs = corpus(spark, *map(" ".join, edited))
     join = JaccardJoin(page_tokens=16 * MIN_SET_TOKENS)
     with patch.object(SetPages, "_search", autospec=True, side_effect=SetPages._search) as search:
-        assert [row.doc_id for row in join.drop_near_copies(corpus(spark, *copies)).collect()] == [0]
+        assert [row.doc_id for row in join.drop_near_copies(docs).collect()] == [0]
     visits = (call.args[2].select("set_key", "host").distinct() for call in search.call_args_list)
     assert sum(made.count() for made in visits) < 5 * n_copies
 
@@ -118,7 +123,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     path = random.Random(0).sample(range(200), 200)
     edges = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(1000, 3000)), (7000, 7000)]
     found = dict(connected_components(frame(spark, "a long, b long", *edges)).collect())
-    assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    of_star = dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    assert found == dict.fromkeys(range(1, 200), 0) | of_star
 
 
 @pytest.mark.parametrize("settings", [{"n": 0}, {"threshold": 0}, {"threshold": 1.1}])

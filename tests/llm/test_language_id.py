@@ -10,7 +10,10 @@ from innpick.llm.language_model import UNDETERMINED, LanguageModel
 from tests.helpers import frame
 from tests.llm.corpora import PAGES, corpus, with_clashing_columns, words
 
-SYLLABLES = {"de": ("sch", "ung", "ver", "ü", "ein", "tz"), "fr": ("eau", "é", "oi", "que", "aux", "le")}
+SYLLABLES = {
+    "de": ("sch", "ung", "ver", "ü", "ein", "tz"),
+    "fr": ("eau", "é", "oi", "que", "aux", "le"),
+}
 
 
 def text(language: str, seed: int = 0, count: int = 30) -> str:

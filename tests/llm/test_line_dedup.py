@@ -12,7 +12,7 @@ from tests.llm.corpora import DOCS, ODD_ROWS, bag, by_id, corpus, sentences, wit
 PASSAGE = sentences(100, 40)
 ROWS = [
     *ODD_ROWS,
-    *((20 + n, "\n".join([*sentences(20 + n, n), *PASSAGE, *sentences(40 + n, 3)])) for n in range(6)),
+    *((n, "\n".join(sentences(n, n - 20) + PASSAGE + sentences(2 * n, 3))) for n in range(20, 26)),
 ]
 
 

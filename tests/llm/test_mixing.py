@@ -37,7 +37,7 @@ def assert_mixed_to_targets(plan: list, rows: list[tuple]):
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
-    expected = Counter((doc_id, len(words_of(text)), sizes[source]) for doc_id, text, source in rows)
+    expected = Counter((no, len(words_of(text)), sizes[source]) for no, text, source in rows)
     assert Counter((row.doc_id, row.size, row.source_size) for row in plan) == expected
     for source, target in targets_by_resharing(sizes).items():
         own = [row for row in plan if row.source == source]
@@ -70,10 +70,8 @@ def test_odd_rows_are_planned_and_emitted_with_all_their_columns(spark):
 
 def test_named_weights_leave_other_sources_out_and_the_seed_moves_the_offset(spark):
     rows = [(n, "two words", ["a", None, "unnamed"][n % 3]) for n in range(300)]
-    first, second = (
-        Mix({"a": 3, None: 1}, total_share=0.2, seed=seed).emit(frame(spark, SOURCED, *rows)).collect()
-        for seed in (0, 1)
-    )
+    mixes = (Mix({"a": 3, None: 1}, total_share=0.2, seed=seed) for seed in (0, 1))
+    first, second = (mix.emit(frame(spark, SOURCED, *rows)).collect() for mix in mixes)
     for mixed in (first, second):
         assert Counter(row.source for row in mixed) == {"a": 45, None: 15}
     assert set(first) != set(second)

@@ -22,26 +22,32 @@ def run_stages(spark, docs, data_dir: str, folder) -> list:
 
 @pytest.fixture(scope="module")
 def good_texts(spark, sample_dir) -> list[str]:
-    labelled = read_corpus_table(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    labelled = read_corpus_table(spark, sample_dir).join(labels, "doc_id")
     found = labelled.where("quality = 1 AND length(text) BETWEEN 1500 AND 4000").orderBy("doc_id")
     return [row.text for row in found.take(4)]
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir, tmp_path, good_texts):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path, good_texts):
     # The junk and the copies are made up for the test.
     junk = " ".join(word + "$$$" for word in good_texts[0].split())
     texts = [*good_texts, junk, good_texts[0] + "\n", good_texts[1] + " And more."]
-    rows = [(*row, "ab"[no % 2]) for no, row in enumerate([*enumerate(texts, start=100), *ODD_ROWS])]
+    rows = [(*row, "ab"[no % 2]) for no, row in enumerate([*enumerate(texts, 100), *ODD_ROWS])]
     docs = with_clashing_columns(frame(spark, f"{DOCS}, source string", *rows), "score", "kept")
     *tables, encoded = run_stages(spark, docs, sample_dir, tmp_path)
     assert [table.dtypes for table in tables] == [docs.dtypes] * 5
-    planted = [sorted(row.doc_id for row in x.where("doc_id DIV 100 = 1").collect()) for x in tables]
-    assert planted[1:4] == [[100, 101, 102, 103, 105, 106], [101, 102, 103, 105, 106], [101, 102, 103, 105]]
+    planted = (table.where("doc_id BETWEEN 100 AND 106").collect() for table in tables[1:4])
+    assert [sorted(row.doc_id for row in kept) for kept in planted] == [
+        [100, 101, 102, 103, 105, 106],
+        [101, 102, 103, 105, 106],
+        [101, 102, 103, 105],
+    ]
     given, good, unequal, unlike, mixed = (bag(table, "doc_id", "text") for table in tables)
     assert given > good > unequal > unlike
     assert unlike != mixed <= unlike + unlike
     library = sentencepiece.SentencePieceProcessor(model_proto=SentencePieces.load().model)
-    assert Counter((row.doc_id, library.decode(row.token_ids)) for row in encoded.collect()) == mixed
+    decoded = Counter((row.doc_id, library.decode(row.token_ids)) for row in encoded.collect())
+    assert decoded == mixed
 
 
 def test_an_empty_corpus_passes_through(spark, tiny_dir, tmp_path):

@@ -72,7 +72,8 @@ def test_odd_rows_are_measured_like_by_brute_force_without_a_shuffle(spark):
     found = QualityRules().apply(docs)
     expected = Counter((doc_id, *measures(text)) for doc_id, text in ODD_ROWS)
     assert bag(found, "doc_id", *MEASURES) == expected
-    assert bag(found.where("text IS NULL"), "kept", "clean_text", "row") == {(False, "", "clash"): 2}
+    without_text = found.where("text IS NULL")
+    assert bag(without_text, "kept", "clean_text", "row") == {(False, "", "clash"): 2}
     assert "Exchange" not in final_plan(QualityRules().apply(spark.range(9).toDF("text")))
 
 

@@ -39,7 +39,10 @@ def test_results_match_their_sql(spark, sample_dir, query, sql):
 
 @pytest.mark.parametrize(
     ("query", "split"),
-    [(queries.toxicity, queries.TOXICITY_LABELS), (queries.quality_classifier, queries.QUALITY_LABELS)],
+    [
+        (queries.toxicity, queries.TOXICITY_LABELS),
+        (queries.quality_classifier, queries.QUALITY_LABELS),
+    ],
     ids=["toxicity", "quality"],
 )
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path, query, split):
@@ -95,7 +98,12 @@ def test_bytes_that_are_not_utf8_stop_no_query(spark, tiny_dir, tmp_path):
         rows = queries.read_corpus_table(spark, tiny_dir, table).withColumns(damage)
         rows.write.parquet(table_path(str(tmp_path), table))
     with_python = {
-        "documents": [queries.quality_rules, queries.jaccard_join, queries.sentence_pieces, queries.toxicity],
+        "documents": [
+            queries.quality_rules,
+            queries.jaccard_join,
+            queries.sentence_pieces,
+            queries.toxicity,
+        ],
         "pages": [queries.language_id, queries.warc_index],
     }
     for table, its_queries in with_python.items():
