@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--raw-inputs", nargs="*", default=RAW_INPUTS, help="offer columns to use")
         job.add_argument("--booking-rates", action="store_true", help="use rates of code pairs")
         fill = job.add_mutually_exclusive_group()
-        fill.add_argument("--fill", choices=FALLBACK_METHODS, default=MEAN, help="fallback for gaps")
+        fill.add_argument("--fill", choices=FALLBACK_METHODS, default=MEAN, help="fallback method")
         fill.add_argument("--fill-values", help="folder of saved fill values to use")
         job.add_argument(
             "--slice",

@@ -62,5 +62,6 @@ def scored(model: Transformer, examples: DataFrame) -> DataFrame:
 
 
 def _input_value(name: str) -> str:
-    root = f"coalesce(nanvl(cbrt({quoted(name)}), NULL), {failure(f'model input {name} has a gap')})"
+    refusal = failure(f"model input {name} has a gap")
+    root = f"coalesce(nanvl(cbrt({quoted(name)}), NULL), {refusal})"
     return f"least(greatest({root}, -{_LIMIT}), {_LIMIT})"

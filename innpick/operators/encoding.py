@@ -88,7 +88,8 @@ def add_rates(rows: DataFrame, rates: DataFrame, fold: str | None = None) -> Dat
     """
     scope = [fold] if fold else []
     pattern, pair = [*scope, *INPUT_COLUMNS], [*scope, *PAIR_KEY]
-    lookups = group_stats(rows, pattern, {}).selectExpr("struct(*) AS pattern", *scope, _value_pairs())
+    patterns = group_stats(rows, pattern, {})
+    lookups = patterns.selectExpr("struct(*) AS pattern", *scope, _value_pairs())
     wanted = group_stats(lookups, pair, {}).join(rates.select(*pair, "rate"), pair, "left")
     by_column = [
         F.expr(f"max(rate) FILTER (WHERE tag_no = {tag} AND service_no = {service}) AS {name}")

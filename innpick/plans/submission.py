@@ -94,7 +94,8 @@ def merge_batches(
         if label not in finished:
             fresh = checkpointed(picks_of(scores.where(F.col(BATCH) == batch)))
             totals = {"n_offers": "sum(n_offers)", "n_batches": "sum(n_batches)"}
-            table.upsert(pick_best(fresh.union(table.rows_like(fresh)), [ORDER], pick, totals), label)
+            both = fresh.union(table.rows_like(fresh))
+            table.upsert(pick_best(both, [ORDER], pick, totals), label)
             finished.add(label)
     return table.read() if finished else picks_of(scores.where("false"))
 

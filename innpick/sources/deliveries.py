@@ -37,6 +37,7 @@ NUMBER_PATTERNS = {
 
 _FILE_PATTERN = f"{{{TRAIN_FILES},{TEST_FILES}}}*"
 _IS_TEST_FILE = f"startswith(file_name, '{TEST_FILES}')"
+_BLOCK = ("file_path", "file_name", "block_start", "block_length")
 _LAYOUT = "layout"
 
 
@@ -84,26 +85,38 @@ def read_text_files(
     """
     of_header = of_header or {}
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).selectExpr(
-        *(f"url_decode(replace(_metadata.{x}, '+', '%2B')) AS {x}" for x in ("file_path", "file_name")),
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block_start",
         "_metadata.file_block_length AS block_length",
         "monotonically_increasing_id() AS read_no",
         "value AS line",
     )
-    block = ["file_path", "file_name", "block_start", "block_length"]
-    firsts = {"first_read_no": "min(read_no)", "header": "min_by(IF(block_start = 0, line, ''), read_no)"}
-    # These windows see one row per block, as many as Spark itself lists to plan the scan.
+    placed = lines.join(derive(_blocks(lines), of_header), list(_BLOCK), "left")
+    # Both passes are planned together and so cut alike. If not, fail rather than misplace a line.
+    seq = f"""IF(read_no - first_read_no BETWEEN 0 AND {GROUP_ROWS} - 1,
+        first_seq + read_no - first_read_no,
+        {failure("the files changed while they were read")})"""
+    return placed.selectExpr(f"{seq} AS {SEQ}", "file_name", "line", *of_header)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block, its first ``read_no`` and ``seq``, and its file's header.
+
+    The windows see one row per block, as many as Spark itself lists to plan the scan.
+    """
+    firsts = {
+        "first_read_no": "min(read_no)",
+        "header": "min_by(IF(block_start = 0, line, ''), read_no)",
+    }
     in_order = f"ORDER BY {_IS_TEST_FILE}, file_path, block_start"
     in_file = "PARTITION BY file_path ORDER BY block_start"
-    first_seq = f"sum({GROUP_ROWS}) OVER ({in_order}) - {GROUP_ROWS} + 1"
-    blocks = derive(group_stats(lines, block, firsts), {"first_seq": first_seq})
-    of_file = {"header": f"first(header) OVER ({in_file})", "header_seq": f"min(first_seq) OVER ({in_file})"}
-    blocks = derive(derive(blocks, of_file), of_header)
-    # Both passes are planned together and so cut alike; were it otherwise, no line may be misplaced.
-    in_block = "read_no - first_read_no"
-    changed = failure("the files changed while they were read")
-    seq = f"IF({in_block} BETWEEN 0 AND {GROUP_ROWS} - 1, first_seq + {in_block}, {changed}) AS {SEQ}"
-    return lines.join(blocks, block, "left").selectExpr(seq, "file_name", "line", *of_header)
+    numbering = {"first_seq": f"sum({GROUP_ROWS}) OVER ({in_order}) - {GROUP_ROWS} + 1"}
+    of_file = {
+        "header": f"first(header) OVER ({in_file})",
+        "header_seq": f"min(first_seq) OVER ({in_file})",
+    }
+    return derive(derive(group_stats(lines, _BLOCK, firsts), numbering), of_file)
 
 
 def lines_of(lines: DataFrame, *kinds: str) -> DataFrame:

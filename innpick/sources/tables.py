@@ -60,7 +60,7 @@ class KeyedTable(Table):
 
     An upsert stores just its rows, and readers take each key's rows from the newest write that has
     the key. After ``max_change_sets`` upserts the table is written whole, to keep reading cheap.
-    Files are sorted by key, so Parquet's statistics let a lookup skip the keys that it does not need.
+    Files are sorted by key, so Parquet's statistics let a lookup skip most other keys.
     """
 
     def __init__(
@@ -97,7 +97,7 @@ class KeyedTable(Table):
         return ranked.where("_age = 1").drop("_version", "_age")
 
     def rows_like(self, fresh: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``fresh``, with its columns; none before the first write."""
+        """The stored rows of the keys in ``fresh``, with its columns; none before any write."""
         return self.read(keys_of=fresh).select(fresh.columns) if self.exists() else fresh.limit(0)
 
 

@@ -1,7 +1,7 @@
 """Jobs on a stream of scores: the current picks and how often they are right.
 
-A score counts however late it comes, so there is no watermark, and something is kept of every order.
-A micro-batch reads and writes only what is kept of its own orders.
+A score counts however late it comes, so there is no watermark, and something is kept of every
+order. A micro-batch reads and writes only what is kept of its own orders.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def track_session_picks(
     A late row may join two sessions, which Spark's session windows cannot report as an update. So
     each micro-batch is summarised in time slots as long as the gap, inside which no session can
     end, and the slots are merged with the stored sessions of their orders. The busiest order thus
-    meets in one task only as a row per slot and session. A row is new if ``<output>/seen`` lacks its
-    ``seq``; that table is written last, so a replayed micro-batch finds the same rows new.
+    meets in one task only as a row per slot and session. A row is new if ``<output>/seen`` lacks
+    its ``seq``; that table is written last, so a replayed micro-batch finds the same rows new.
     """
     table = KeyedTable(scores.sparkSession, f"{output}/sessions", [ORDER])
     seen = KeyedTable(scores.sparkSession, f"{output}/seen", [SEQ])
@@ -56,7 +56,8 @@ def track_session_picks(
             new_rows = rows.join(seen.rows_like(rows.select(SEQ)), SEQ, "left_anti")
             pieces = pick_best(new_rows.withColumn("slot", slot), [ORDER, "slot"], _PICK, spans)
             pieces = checkpointed(pieces.drop("slot"))
-            table.upsert(_join_into_sessions(pieces.union(table.rows_like(pieces)), gap_minutes), label)
+            with_stored = pieces.union(table.rows_like(pieces))
+            table.upsert(_join_into_sessions(with_stored, gap_minutes), label)
         seen.upsert(rows.select(SEQ), label)
 
     query = on_each_batch(scores, "append", merge, output, interval)

@@ -118,7 +118,8 @@ def test_a_huge_count_reaches_training_and_scoring_alike(spark, built):
 def test_a_malformed_row_takes_its_place_in_a_chunk_and_is_quarantined(spark, tmp_path):
     rows = offers(spark, *({"orderid": name} for name in ("broken", "O_1", "O_1", "O_1")))
     table = features.build_chunked_features(rows, 2, str(tmp_path))
-    assert tuples(table.select("seq", "chunk_no", "basic_size")) == [(2, 0, 1), (3, 1, 2), (4, 1, 2)]
+    found = tuples(table.select("seq", "chunk_no", "basic_size"))
+    assert found == [(2, 0, 1), (3, 1, 2), (4, 1, 2)]
     assert column(Table(spark, f"{tmp_path}/quarantine").read(), "orderid") == ["broken"]
 
 

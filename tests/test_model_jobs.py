@@ -257,8 +257,8 @@ def test_the_main_job_learns_a_planted_rule_whatever_the_test_files_hold(spark,
         lines = [OFFER_TYPES]
         for order, room in product(orders, range(4)):
             booked = room == order % 4
-            cells = {"orderid": f"ORDER_{order}", "roomid": f"ROOM_{room}", "orderlabel": int(booked)}
-            cells["price_deduct"] = 100 if booked else dearest - room
+            cells = {"orderid": f"ORDER_{order}", "roomid": f"ROOM_{room}"}
+            cells |= {"orderlabel": int(booked), "price_deduct": 100 if booked else dearest - room}
             lines.append([str(cells.get(name, "")) for name in OFFER_TYPES])
         return "\n".join(map("\t".join, lines))
 
@@ -266,10 +266,11 @@ def test_the_main_job_learns_a_planted_rule_whatever_the_test_files_hold(spark,
         (tmp_path / name).mkdir()
         (tmp_path / name / "train.txt").write_text(delivered(range(40), 300))
         (tmp_path / name / "test.txt").write_text(test_file)
-        return prediction.train_and_predict(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-out", FEW_TREES)
+        folder = f"{tmp_path}/{name}"
+        return prediction.train_and_predict(spark, folder, f"{folder}-output", FEW_TREES)
 
     usual = run("usual", delivered(range(100, 108), 300))
-    assert sorted(usual.rows.collect()) == [(f"ORDER_{n}", f"ROOM_{n % 4}") for n in range(100, 108)]
+    assert dict(usual.rows.collect()) == {f"ORDER_{n}": f"ROOM_{n % 4}" for n in range(100, 108)}
     assert usual.model.metrics == {"holdout_hit_rate": 1}
     other = run("other", delivered(range(100, 150), 90_000))
     assert other.model.recipe == usual.model.recipe

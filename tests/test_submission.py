@@ -26,7 +26,11 @@ def test_a_batch_that_is_cut_off_is_redone_and_finished_ones_are_not(spark, awkw
 
 def test_a_small_batch_after_a_large_one_writes_only_its_orders(spark, tmp_path):
     scores = spark.range(1002).selectExpr(
-        "id AS seq", "id DIV 1000 AS batch_no", "id % 1000 AS orderid", "id AS roomid", "id AS score"
+        "id AS seq",
+        "id DIV 1000 AS batch_no",
+        "id % 1000 AS orderid",
+        "id AS roomid",
+        "double(id) AS score",
     )
     table = KeyedTable(spark, str(tmp_path), ["orderid"])
     assert submission.merge_batches(scores, table).count() == 1000
