@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
@@ -83,9 +84,9 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = tuple(TABLE_TYPES)) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLE_TYPES:
+        for name in tables:
             database.read_parquet(table_path(data_dir, name)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
