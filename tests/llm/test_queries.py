@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 
-import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from innpick.llm import queries, queries_sql
 from innpick.sources.catalog import table_path
-from tests.helpers import assert_same_rows, final_plan, pairwise_auc
+from tests.helpers import assert_same_rows, final_plan, pairwise_auc, run_sql
 
 
 def with_labels(rows, data_dir: str) -> pd.DataFrame:
@@ -30,10 +29,7 @@ def with_labels(rows, data_dir: str) -> pd.DataFrame:
     ids=["quality rules", "jaccard join", "warc", "mixing", "exact dedup"],
 )
 def test_results_match_their_sql(spark, sample_dir, query, sql):
-    with duckdb.connect() as database:
-        for name in ("documents", "pages"):
-            database.read_parquet(table_path(sample_dir, name)).create_view(name)
-        expected = database.sql(sql).to_arrow_table()
+    expected = run_sql(sql, sample_dir, ["documents", "pages"])
     assert_same_rows(query(spark, sample_dir).select(expected.column_names).toArrow(), expected)
 
 
