@@ -50,6 +50,15 @@ def failing(rows: DataFrame, name: str, condition: str) -> DataFrame:
     return derive(rows, {name: f"IF({condition}, raise_error('stopped by the test'), {name})"})
 
 
+def lose_all_that_executors_hold(spark: SparkSession) -> None:
+    """Drop every shuffle output and cached block, as if all executors had been replaced."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def final_plan(rows: DataFrame) -> str:
     """Compute the rows, and return the formatted plan with the stages that ran."""
     rows.collect()

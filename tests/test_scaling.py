@@ -14,7 +14,7 @@ from innpick.operators.ordering import ArrivalOrder
 from innpick.queries import find_queries
 from innpick.session import checkpointed
 from innpick.sources.catalog import read_table
-from tests.helpers import assert_same_rows, shuffled_columns
+from tests.helpers import assert_same_rows, lose_all_that_executors_hold, shuffled_columns
 
 N_ROWS = 60_000
 
@@ -130,9 +130,5 @@ def test_groups_are_reduced_inside_the_jvm_before_they_are_shuffled(
 def test_a_result_survives_losing_all_that_executors_hold(spark, sample_dir, as_if_large, name):
     result = find_queries()[name](spark, sample_dir)
     before = result.toArrow()
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+    lose_all_that_executors_hold(spark)
     assert_same_rows(result.toArrow(), before)
