@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from innpick.llm import queries, queries_sql
 from innpick.sources.catalog import table_path
-from tests.helpers import assert_same_rows, final_plan, pairwise_auc, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    final_plan,
+    lose_all_that_executors_hold,
+    pairwise_auc,
+    run_sql,
+)
 
 
 def with_labels(rows, data_dir: str) -> pd.DataFrame:
@@ -28,9 +34,12 @@ def with_labels(rows, data_dir: str) -> pd.DataFrame:
     ],
     ids=["quality rules", "jaccard join", "warc", "mixing", "exact dedup"],
 )
-def test_results_match_their_sql(spark, sample_dir, query, sql):
+def test_results_match_their_sql_also_after_losing_the_executors(spark, sample_dir, query, sql):
     expected = run_sql(sql, sample_dir, ["documents", "pages"])
-    assert_same_rows(query(spark, sample_dir).select(expected.column_names).toArrow(), expected)
+    result = query(spark, sample_dir).select(expected.column_names)
+    assert_same_rows(result.toArrow(), expected)
+    lose_all_that_executors_hold(spark)
+    assert_same_rows(result.toArrow(), expected)
 
 
 @pytest.mark.parametrize(
