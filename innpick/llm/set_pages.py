@@ -21,12 +21,13 @@ from innpick.llm.components import connected_components
 from innpick.llm.ngram_sets import HASH_BITS
 from innpick.llm.prefix_tree import PrefixTree, SetFamily
 from innpick.operators.grouping import GROUP_ROWS, attach_group_stats, group_stats
+from innpick.operators.running_totals import with_running_total
 from innpick.session import checkpointed
 
 # On a page, a smaller set takes the room of one of this size.
 MIN_SET_TOKENS = 512
 # A task's visitors have at most about this many times the tokens of a full page.
-VISITORS_PER_PAGE = 4
+VISITORS_PER_PAGE = 2
 
 _SET = ("set_key", "size", "first", "copies")
 _SIZES_FIT = "least_size <= reach AND size <= most_reach"
@@ -64,12 +65,8 @@ class SetPages:
         work on a group of near copies thus grows with its size, not with its links.
         """
         postings = self._postings(self._paged)
-        earliest = {
-            GROUP_ROWS: f"sum({GROUP_ROWS})",
-            "entry": "min(struct(host, least_size, most_reach))",
-        }
-        firsts = group_stats(_index(postings), ["token"], earliest).select("token", GROUP_ROWS, "entry.*")
-        later = checkpointed(attach_group_stats(postings, firsts, ["token"], "set_key").where("host < page"))
+        with_first = attach_group_stats(postings, _first_hosts(postings), ["token"], "set_key")
+        later = checkpointed(with_first.where("host < page"))
         roots = connected_components(self._search(self._paged, later.where(_SIZES_FIT)))
         later = later.select(postings.columns)
         visits = checkpointed(_visits(_outsiders(later, roots), _index(later), "host != page"))
@@ -92,12 +89,12 @@ class SetPages:
             f"slice(shared, 1, int(size(shared) - {self._least_overlap} + 1)) AS prefix",
             f"array_min(transform(shared, x -> x % {1 << HASH_BITS})) AS min_hash",
             f"shiftleft({MIN_SET_TOKENS}L, 2 * {size_class}) AS room",
+            "1 AS one",
         )
-        order = ["room", "min_hash", "set_key"]
-        ranged = outlines.dropDuplicates(["set_key"]).join(owners, "set_key")
-        ranged = ranged.repartitionByRange(*order).sortWithinPartitions(*order)
-        place = f"monotonically_increasing_id() DIV greatest({self._page_tokens} DIV room, 1)"
-        return ranged.selectExpr(*_SET, "prefix", f"struct(room, {place} AS place) AS page")
+        owned = outlines.dropDuplicates(["set_key"]).join(owners, "set_key")
+        numbered = with_running_total(owned, ["room"], ["min_hash", "set_key"], "one")
+        place = f"before DIV greatest({self._page_tokens} DIV room, 1)"
+        return numbered.selectExpr(*_SET, "prefix", f"struct(room, {place} AS place) AS page")
 
     def _postings(self, paged: DataFrame) -> DataFrame:
         """A row per set and ``token`` of its prefix.
@@ -133,11 +130,20 @@ class SetPages:
 
 
 def _index(postings: DataFrame) -> DataFrame:
-    """Per token and page, named ``host``: the sizes that a partner of its holders there can have."""
+    """Per token and page, named ``host``: the sizes that a partner of its holders can have."""
     bounds = {"least_size": "min(size)", "most_reach": "max(reach)"}
     return group_stats(postings.withColumnRenamed("page", "host"), ["token", "host"], bounds)
 
 
+def _first_hosts(postings: DataFrame) -> DataFrame:
+    """Per token, the entry of :func:`_index` for its first page, and the size of all entries."""
+    earliest = {
+        GROUP_ROWS: f"sum({GROUP_ROWS})",
+        "entry": "min(struct(host, least_size, most_reach))",
+    }
+    return group_stats(_index(postings), ["token"], earliest).select("token", GROUP_ROWS, "entry.*")
+
+
 def _visits(postings: DataFrame, index: DataFrame, wanted: str) -> DataFrame:
     """Each set with every ``wanted`` host on which it may have a partner."""
     met = postings.join(index, "token").where(f"{wanted} AND {_SIZES_FIT}")
