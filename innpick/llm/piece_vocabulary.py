@@ -12,7 +12,6 @@ path is possible. Either way the chunks together get the ids of the undivided te
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -51,8 +50,6 @@ class PieceVocabulary:
         self._words_are_apart = not any(map(_WORD_START.search, self._pieces))
         self._adds_space = self.normalise("a").startswith(SPACE_MARK)
         self.longest_piece = max(map(len, self._pieces))
-        # A long run of one character has many states and no word to skip, but its chunks are equal.
-        self.transfer_matrix = lru_cache(16)(self._transfer_matrix)
 
     def normalise(self, text: str) -> str:
         """The text as the model segments it, with its spaces marked."""
@@ -85,7 +82,7 @@ class PieceVocabulary:
         ]
         return pa.array(texts, pa.string())
 
-    def _transfer_matrix(self, before: str, chunk: str, after: str) -> tuple[list[int], np.ndarray]:
+    def transfer_matrix(self, before: str, chunk: str, after: str) -> tuple[list[int], np.ndarray]:
         """For each entry state, how far back its piece starts, and the scores to the exit states.
 
         ``before`` and ``after`` are the chunk's surroundings, as long as the longest piece, and

@@ -20,7 +20,7 @@ from innpick.llm.line_dedup import remove_repeated_chunks
 from innpick.llm.mixing import Mix
 from innpick.llm.quality_classifier import CompressionClassifier
 from innpick.llm.quality_rules import RULES, QualityRules
-from innpick.llm.rows import ROW_KEY, row_key
+from innpick.llm.rows import ROW_KEY
 from innpick.llm.sentence_pieces import SentencePieces
 from innpick.llm.toxicity import ToxicityModel
 from innpick.llm.warc import read_captures, write_archives
@@ -71,9 +71,7 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> CompressionCla
 
 def encoded_and_checked(docs: DataFrame) -> DataFrame:
     """The token ids of each document, and in ``round_trip`` whether they decode to its text."""
-    pieces = SentencePieces.load()
-    decoded = pieces.encode(docs).withColumn("text", pieces.decode(F.col("token_ids")))
-    return decoded.withColumn("round_trip", row_key() == F.col(ROW_KEY)).drop("text", ROW_KEY)
+    return SentencePieces.load().encode(docs, verify=True)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -22,12 +23,17 @@ from pyspark.sql import functions as F
 from innpick.llm.max_plus import best_states
 from innpick.llm.piece_vocabulary import PieceVocabulary
 from innpick.llm.rows import ROW_KEY, doc_id_of, row_key, rows_per_id, with_repeats
-from innpick.llm.words import in_slices, slices_by, valid_text
+from innpick.llm.words import map_texts, send_small_batches, slices_by, valid_text
+from innpick.operators.grouping import broadcast_if_small
+from innpick.sources.tables import staged
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _CHUNK = pa.struct({"before": pa.string(), "chunk": pa.string(), "after": pa.string()})
 _CHUNKS_TYPE = "array<struct<before: string, chunk: string, after: string>>"
+_MATRIX = pa.struct({"back": pa.list_(pa.int32()), "scores": pa.list_(pa.float64())})
+_MATRIX_TYPE = "back array<int>, scores array<double>"
+_ENCODED_TYPE = "doc_id bigint, token_ids array<int>, round_trip boolean"
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class SentencePieces:
     chunk_chars: int = 16_384
 
     def __post_init__(self) -> None:
-        if self.chunk_chars < 2 * PieceVocabulary(self.model).longest_piece:
+        if self.chunk_chars < 2 * self._vocabulary.longest_piece:
             raise ValueError("a chunk must be at least twice as long as the longest piece")
 
     @classmethod
@@ -48,20 +54,27 @@ class SentencePieces:
         with open(path, "rb") as file:
             return cls(file.read(), **settings)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``token_ids``, ``n_tokens``, ``n_chunks`` and the row key of every document.
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
+        """``doc_id``, ``token_ids``, ``n_tokens`` and ``n_chunks`` of every document.
 
         The ids are those that the model gives the whole text, without marks for its start and end.
-        A null text has null ids and an empty text none; both count 0 tokens. Repeated rows are all
-        returned. Other columns are ignored.
+        With ``verify`` they are also decoded, and ``round_trip`` says whether that gives the text.
+
+        A null text has null ids and an empty text none; both count 0 tokens and pass the round
+        trip. Repeated rows are all returned. Other columns are ignored.
         """
-        texts = docs.select(row_key(), valid_text(F.col("text")).alias("text"))
+        send_small_batches(docs.sparkSession)
+        texts = docs.select(F.col("doc_id").cast("bigint"), valid_text(F.col("text")).alias("text"))
         is_long = F.coalesce(F.octet_length("text") > self.chunk_chars, F.lit(False))
-        short = self._in_place(texts.where(~is_long))
+        short = self._in_place(texts.where(~is_long), verify).withColumn("n_chunks", F.lit(1))
         long = with_repeats(self._by_scan(texts.where(is_long)), rows_per_id(docs))
-        encoded = short.union(long.select(short.columns))
-        n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens")
-        return encoded.select(doc_id_of(), "token_ids", n_tokens, "n_chunks", ROW_KEY)
+        return short.union(long.select(short.columns)).selectExpr(
+            "doc_id",
+            "token_ids",
+            "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens",
+            "n_chunks",
+            *(["round_trip"] if verify else []),
+        )
 
     def decode(self, token_ids: Column) -> Column:
         """The text of an array of ids, and null for null.
@@ -70,86 +83,87 @@ class SentencePieces:
         literal U+2581 comes back as a space. Control ids spell nothing, ids that the model lacks
         spell its mark for the unknown, and bytes that are not UTF-8 become U+FFFD.
         """
-        model = self.model
+        vocabulary = self._vocabulary
 
-        def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = PieceVocabulary(model)
-            for ids in batches:
-                parts = slices_by(ids, 4 * pc.list_value_length(ids).fill_null(0).to_numpy())
-                yield pa.concat_arrays([vocabulary.spell(part) for part in parts])
+        def spell(ids: pa.Array) -> pa.Array:
+            parts = slices_by(ids, 4 * pc.list_value_length(ids).fill_null(0).to_numpy())
+            return pa.concat_arrays([vocabulary.spell(part) for part in parts])
 
         return F.arrow_udf(spell, "string")(token_ids)
 
-    def _in_place(self, texts: DataFrame) -> DataFrame:
-        ids = F.when(F.isnotnull("text"), self._traced(F.col("text"), is_normalised=False))
-        return texts.select(ROW_KEY, ids.alias("token_ids"), F.lit(1).alias("n_chunks"))
+    @cached_property
+    def _vocabulary(self) -> PieceVocabulary:
+        return PieceVocabulary(self.model)
+
+    def _in_place(self, texts: DataFrame, verify: bool) -> DataFrame:
+        """Ids take more room than their text, so each slice is handed back before the next."""
+        vocabulary = self._vocabulary
+
+        def encoded(rows: pa.RecordBatch) -> pa.RecordBatch:
+            text = rows["text"]
+            normalised = map(vocabulary.normalise, text.fill_null("").to_pylist())
+            ids = vocabulary.segment(pa.array(normalised, pa.string()))
+            ids = pc.if_else(text.is_valid(), ids, None)
+            same = pc.equal(vocabulary.spell(ids), text) if verify else pa.nulls(len(rows), "bool")
+            columns = [rows["doc_id"], ids, same.fill_null(True)]
+            return pa.record_batch(columns, ["doc_id", "token_ids", "round_trip"])
+
+        def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                n_bytes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+                yield from map(encoded, slices_by(batch, n_bytes))
+
+        return texts.mapInArrow(encode_all, _ENCODED_TYPE)
 
     def _by_scan(self, texts: DataFrame) -> DataFrame:
+        """Each distinct row's ids, and in ``n_rows`` how often the row is there."""
         place = [ROW_KEY, "chunk_no"]
-        cut = texts.select(ROW_KEY, F.posexplode(self._chunks()).alias("chunk_no", "window"))
-        # One shuffle spreads a document's chunks, merges repeated rows, and serves both passes.
-        chunks = cut.groupBy(*place).agg(F.first("window").alias("window"), F.count("*").alias("n"))
-        matrices = chunks.select(*place, "n", self._matrix(F.col("window")).alias("matrix"))
-        scanned = matrices.groupBy(ROW_KEY).agg(_in_order("matrix"), F.max("n").alias("n_rows"))
+        cut = texts.select(row_key(), F.posexplode(self._chunks()).alias("chunk_no", "window"))
+        # One shuffle spreads a document's chunks and merges repeated rows, for both passes.
+        spread = cut.groupBy(*place).agg(F.first("window").alias("window"), F.count("*").alias("n"))
+        chunks = staged(spread)
+        matrices = chunks.select(*place, self._matrix(F.col("window")).alias("matrix"))
         overhangs = F.arrow_udf(_overhangs, "array<array<int>>")("matrix")
-        per_chunk = F.posexplode(overhangs).alias("chunk_no", "back")
-        states = scanned.select(ROW_KEY, "n_rows", per_chunk)
+        scanned = matrices.groupBy(ROW_KEY).agg(_in_order("matrix"))
+        states = staged(scanned.select(ROW_KEY, F.posexplode(overhangs).alias("chunk_no", "back")))
         stretch = F.expr(
             "right(window.before, back[0]) || left(window.chunk, length(window.chunk) - back[1])"
         )
-        traced = chunks.join(states, place, "left").select(
-            *place,
-            F.greatest("n", "n_rows").alias("n"),
-            self._traced(stretch, is_normalised=True).alias("ids"),
-        )
+        ids = map_texts(self._vocabulary.segment, "array<int>", stretch)
+        bordered = chunks.join(broadcast_if_small(states, states.count()), place)
+        traced = bordered.select(*place, "n", ids.alias("ids"))
         joined = traced.groupBy(ROW_KEY).agg(_in_order("ids"), F.max("n").alias("n_rows"))
-        return joined.withColumns({"token_ids": F.flatten("ids"), "n_chunks": F.size("ids")})
+        whole = joined.select("*", doc_id_of(), F.flatten("ids").alias("token_ids"))
+        decoded = whole.withColumn("text", self.decode(F.col("token_ids")))
+        same_key = row_key() == F.col(ROW_KEY)
+        return decoded.withColumns({"n_chunks": F.size("ids"), "round_trip": same_key})
 
     def _chunks(self) -> Column:
-        model, length = self.model, self.chunk_chars
+        vocabulary, length = self._vocabulary, self.chunk_chars
+        margin = vocabulary.longest_piece
 
-        def windows(text: str, margin: int) -> list[tuple[str, str, str]]:
+        def windows(text: str) -> list[tuple[str, str, str]]:
             return [
                 (text[max(start - margin, 0) : start], text[start:end], text[end : end + margin])
                 for start, end in pairwise(range(0, max(len(text), 1) + length, length))
             ]
 
-        def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = PieceVocabulary(model)
-            for texts in batches:
-                normalised = (vocabulary.normalise(text.as_py()) for text in texts)
-                found = (windows(text, vocabulary.longest_piece) for text in normalised)
-                yield pa.concat_arrays([pa.array([own], pa.list_(_CHUNK)) for own in found])
+        def cut(texts: pa.Array) -> pa.Array:
+            normalised = map(vocabulary.normalise, texts.to_pylist())
+            return pa.array(map(windows, normalised), pa.list_(_CHUNK))
 
-        return F.arrow_udf(cut, _CHUNKS_TYPE)("text")
+        return map_texts(cut, _CHUNKS_TYPE, F.col("text"))
 
     def _matrix(self, window: Column) -> Column:
-        model = self.model
-        result = pa.struct({"back": pa.list_(pa.int32()), "scores": pa.list_(pa.float64())})
-
-        def transfer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = PieceVocabulary(model)
-            for windows in batches:
-                found = (vocabulary.transfer_matrix(**window.as_py()) for window in windows)
-                yield pa.array([(back, matrix.ravel()) for back, matrix in found], result)
-
-        return F.arrow_udf(transfer, "back array<int>, scores array<double>")(window)
-
-    def _traced(self, stretch: Column, is_normalised: bool) -> Column:
-        model = self.model
-
-        def trace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = PieceVocabulary(model)
-
-            def prepared(part: pa.Array) -> pa.Array:
-                if is_normalised:
-                    return part
-                return pa.array(map(vocabulary.normalise, part.to_pylist()), pa.string())
+        vocabulary = self._vocabulary
 
-            for texts in batches:
-                yield pa.concat_arrays([vocabulary.segment(prepared(x)) for x in in_slices(texts)])
+        def transfer(windows: pa.Array) -> pa.Array:
+            # A long run of one character has many states and no word to skip, but equal chunks.
+            matrix_of = lru_cache(16)(vocabulary.transfer_matrix)
+            found = (matrix_of(**window.as_py()) for window in windows)
+            return pa.array([(back, matrix.ravel()) for back, matrix in found], _MATRIX)
 
-        return F.arrow_udf(trace, "array<int>")(stretch)
+        return F.arrow_udf(transfer, _MATRIX_TYPE)(window)
 
 
 def _in_order(name: str) -> Column:

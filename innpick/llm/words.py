@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The ASCII white space characters; a word is a longest run of any others.
@@ -21,7 +21,17 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
 
 
-def slices_by(values: pa.Array, n_bytes: np.ndarray) -> Iterator[pa.Array]:
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a slice at a time instead of 64 MB, unless the session sets a size.
+
+    A batch is held several times over, outside the heap. No result depends on its size.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, SLICE_BYTES)
+
+
+def slices_by[T: (pa.Array, pa.RecordBatch)](values: T, n_bytes: np.ndarray) -> Iterator[T]:
     """Consecutive runs of whole values, whose ``n_bytes`` add up to about :data:`SLICE_BYTES`."""
     cuts = np.flatnonzero(np.diff(np.cumsum(n_bytes) // SLICE_BYTES)) + 1
     for start, end in pairwise([0, *cuts, len(values)]):
