@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innpick.llm.chunking import let, pieces_in, pieces_outside, positions, spans_between
+from innpick.llm.chunking import let, pieces_in, pieces_outside, positions, span, spans_between
 from innpick.llm.rows import ROW_KEY, doc_id_of, row_key, rows_per_id, with_repeats
 from innpick.llm.words import WORD_PATTERN
 from innpick.operators.grouping import GROUP_ROWS, attach_group_stats, group_stats
@@ -25,7 +25,7 @@ from innpick.session import checkpointed
 # Reached only where the rolling hash stands still, as in a run of equal lines.
 MAX_CHUNK_LINES = 16
 
-_SPANS_TYPE = "array<struct<start: int, end: int>>"
+_N_LENGTHS = MAX_CHUNK_LINES + 1
 
 
 def line_chunks(lines: Column) -> Column:
@@ -70,7 +70,7 @@ def remove_repeated_chunks(
     judged = with_repeats(compared, rows_per_id(docs))
 
     def suspects_except(spared: Column) -> Column:
-        none = F.array().cast(_SPANS_TYPE)
+        none = F.array().cast("array<bigint>")
         return F.array_except(F.coalesce("suspects", none), F.coalesce(spared, none))
 
     is_first_row = F.lit(keep_first) & (F.col("repeat_no") == 0)
@@ -78,7 +78,7 @@ def remove_repeated_chunks(
     decided = judged.select(
         doc_id_of(),
         lines.alias("lines"),
-        F.sort_array(suspects_except(spared)).alias("removed"),
+        _unpacked(F.sort_array(suspects_except(spared))).alias("removed"),
         F.size(suspects_except(F.col("singles"))).alias("n_repeated_chunks"),
     )
     remaining = F.array_join(pieces_outside(F.col("lines"), F.col("removed")), "\n")
@@ -94,13 +94,27 @@ def remove_repeated_chunks(
 
 
 def _with_bytes(lines: Column, spans: Column) -> Column:
-    def chunk(span: Column) -> Column:
-        joined = F.array_join(pieces_in(lines, span), "\n")
-        return F.struct(span.alias("span"), joined.alias("chunk"))
+    """Each chunk with the start and length of its span packed into one number.
+
+    Spark subtracts arrays of numbers through a hash set, but arrays of structs pair by pair.
+    """
+
+    def chunk(within: Column) -> Column:
+        packed = within["start"].cast("bigint") * _N_LENGTHS + within["end"] - within["start"]
+        joined = F.array_join(pieces_in(lines, within), "\n")
+        return F.struct(packed.alias("span"), joined.alias("chunk"))
 
     return F.transform(spans, chunk)
 
 
+def _unpacked(spans: Column) -> Column:
+    def unpack(packed: Column) -> Column:
+        start = (packed / _N_LENGTHS).cast("int")
+        return span(start, start + (packed % _N_LENGTHS).cast("int"))
+
+    return F.transform(spans, unpack)
+
+
 def _suspects(split: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
     """Per document, the spans of the chunks whose hash occurs more than once."""
     chunks = let(F.col("lines"), lambda lines: _with_bytes(lines, line_chunks(lines)))
@@ -113,7 +127,7 @@ def _suspects(split: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataF
 
 def _first_occurrences(marked: DataFrame, lines: Column) -> DataFrame:
     """Per document, the suspects that are the first with their bytes, and those that are alone."""
-    chunks = let(lines, lambda split: _with_bytes(split, F.col("suspects")))
+    chunks = let(lines, lambda split: _with_bytes(split, _unpacked(F.col("suspects"))))
     suspected = marked.where(F.isnotnull("suspects")).select(ROW_KEY, "n_rows", F.inline(chunks))
     by_bytes = suspected.groupBy("chunk").agg(
         F.min(F.struct(ROW_KEY, "span")).alias("first"), F.sum("n_rows").alias("n")

@@ -78,5 +78,10 @@ def test_a_shared_passage_goes_but_its_first_copy_and_single_common_lines_stay(s
     assert second.n_removed_lines >= 30
 
 
+def test_a_text_of_a_million_equal_lines_keeps_its_first_chunk(spark):
+    found = remove_repeated_chunks(corpus(spark, "\n".join("a" * 1_000_000)))
+    assert bag(found, "text", "n_repeated_chunks") == {("\n".join("a" * 16), 62_500): 1}
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_chunks(corpus(spark)).collect() == []
