@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from innpick.operators.grouping import GROUP_ROWS, attach_group_stats, group_stats
 from innpick.session import checkpointed

@@ -15,7 +15,6 @@ from tests.llm.corpora import (
     bag,
     by_id,
     corpus,
-    prose,
     sentences,
     with_clashing_columns,
     words_of,
