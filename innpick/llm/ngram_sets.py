@@ -6,8 +6,9 @@ n-gram of one text only can be in no overlap, so just their number is kept, and
 of them is known to have no partner. In most corpora that settles most texts.
 
 An n-gram is a 58-bit hash, and the bits above hold the logarithm of its frequency, so that sorting
-the numbers gives the order. Counting uses a shorter hash. Where that collides, an n-gram seems
-more frequent to all blocks alike, which may cost work but changes no overlap.
+the numbers gives the order. The chance that it confuses any two n-grams of a pair of 1,000-word
+texts is below 1 in 10^11. Counting uses a shorter hash. Where that collides, an n-gram seems more
+frequent to all blocks alike, which may cost work but changes no overlap.
 """
 
 from __future__ import annotations

@@ -21,7 +21,11 @@ from innpick.llm.words import offsets_of, positions_in
 
 
 class SetFamily:
-    """Sets stored one after another, with their tokens renumbered from 0 in the same order."""
+    """Sets stored one after another, with their tokens renumbered from 0 in the same order.
+
+    Each token lists its exceptions: the sets that have it or, if most do, those that lack it. So
+    counting overlaps among near copies costs what they differ in, not what they share.
+    """
 
     def __init__(self, tokens: np.ndarray, lengths: np.ndarray, sizes: np.ndarray):
         self.sizes = sizes
@@ -30,8 +34,12 @@ class SetFamily:
         self._offsets = offsets_of(lengths)
         owners = np.repeat(np.arange(len(lengths)), lengths)
         self._by_set = owners * self._n_tokens + self._tokens
-        self._holders = owners[np.argsort(self._tokens)]
-        self._holder_offsets = offsets_of(counts)
+        self._is_usual = 2 * counts > len(lengths)
+        expected = np.flatnonzero(self._is_usual)[:, None] * len(lengths) + np.arange(len(lengths))
+        held = self._tokens * len(lengths) + owners
+        unexpected = np.setxor1d(held, expected.ravel(), assume_unique=True)
+        of_token, self._exceptions = np.divmod(unexpected, len(lengths))
+        self._exception_offsets = offsets_of(np.bincount(of_token, minlength=len(counts)))
 
     def __getitem__(self, set_no: int) -> np.ndarray:
         return self._tokens[self._offsets[set_no] : self._offsets[set_no + 1]]
@@ -43,8 +51,12 @@ class SetFamily:
 
     def n_among(self, tokens: np.ndarray) -> np.ndarray:
         """How many of ``tokens`` each set of the family has."""
-        holders = self._holders[positions_in(self._holder_offsets, tokens)]
-        return np.bincount(holders, minlength=len(self.sizes))
+        usual, rare = tokens[self._is_usual[tokens]], tokens[~self._is_usual[tokens]]
+        return len(usual) - self._n_exceptions(usual) + self._n_exceptions(rare)
+
+    def _n_exceptions(self, tokens: np.ndarray) -> np.ndarray:
+        sets = self._exceptions[positions_in(self._exception_offsets, tokens)]
+        return np.bincount(sets, minlength=len(self.sizes))
 
 
 @dataclass
