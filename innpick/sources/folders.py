@@ -89,21 +89,24 @@ class VersionedFolder:
         return self._read_json(f"{version.path}/{_DOCUMENT}")
 
     def _recent(self) -> list[Version]:
-        """The versions of the head record, finished or not; without a record, all of them."""
-        try:
-            return self._versions(self._read_json(f"{self.path}/{_HEAD}"))
-        except (Py4JJavaError, ValueError):
-            return self._versions([folder.getName() for folder in self._glob("v*")])
+        """The versions of the head record, finished or not; without a whole record, all of them."""
+        if self._exists(f"{self.path}/{_HEAD}"):
+            with suppress(Py4JJavaError, ValueError):
+                return self._versions(self._read_json(f"{self.path}/{_HEAD}"))
+        return self._versions([folder.getName() for folder in self._glob("v*")])
 
     def _in_force(self, versions: list[Version]) -> list[Version]:
         found = []
         for version in reversed(versions):
-            if self._files.exists(self._hadoop_path(f"{version.path}/{SUCCESS_MARKER}")):
+            if self._exists(f"{version.path}/{SUCCESS_MARKER}"):
                 found.insert(0, version)
                 if not version.label.startswith(CHANGES):
                     break
         return found
 
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._hadoop_path(path))
+
     def _read_json(self, path: str) -> dict | list:
         stream = self._files.open(self._hadoop_path(path))
         try:

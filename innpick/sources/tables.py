@@ -52,7 +52,9 @@ class Table:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, as Parquet so that readers can skip columns."""
-    return Table(rows.sparkSession, new_run_folder(rows.sparkSession, "staged")).replace(rows)
+    folder = new_run_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class KeyedTable(Table):
