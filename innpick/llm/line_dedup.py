@@ -5,8 +5,13 @@ at both neighbouring lines. A boundary thus depends on four lines only, and a sh
 alike whatever stands before it. Boundaries are never adjacent, and a chunk has three lines on
 average. A single common line, such as a heading, is left alone.
 
-Chunk hashes find the suspects. Only these are then shuffled with their bytes and compared, so a
-hash collision removes nothing. The texts themselves are shuffled once.
+Chunks can miss the ends of a shared passage, or all of a short one. So a passage, a run of lines
+with over ``SHORT_RUN_WORDS`` words on two or more of them, is also compared by its windows: the
+whole lines around each stretch of just that length. Windows cover a passage from its first word to
+its last, and are the same in every copy.
+
+Hashes of chunks and of pairs of lines find the suspects. Only these are then shuffled with their
+bytes and compared, so a hash collision removes nothing. The texts themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -25,7 +30,11 @@ from innpick.session import checkpointed
 # Reached only where the rolling hash stands still, as in a run of equal lines.
 MAX_CHUNK_LINES = 16
 
-_N_LENGTHS = MAX_CHUNK_LINES + 1
+# A repeated run of at most so many words goes only where it holds a whole chunk.
+SHORT_RUN_WORDS = 50
+
+# Windows overlap and may be many times the size of their text, so their bytes are made in lots.
+SPANS_PER_LOT = 1024
 
 
 def line_chunks(lines: Column) -> Column:
@@ -52,15 +61,16 @@ def line_chunks(lines: Column) -> Column:
 def remove_repeated_chunks(
     docs: DataFrame, keep_first: bool = True, chunk_hash: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
-    """Every document without the chunks of lines that also occur elsewhere, in it or in another.
+    """Every document without the chunks and passages that also occur elsewhere, in it or another.
 
-    The first occurrence, by ``doc_id`` with null last and then by line, stays if ``keep_first``.
+    The first occurrence, by ``doc_id`` with null last and then by line, is no repeat if
+    ``keep_first``, nor is one that overlaps it. It loses only the parts that occur still earlier.
     Returns ``doc_id``, the remaining ``text``, ``removed`` (the spans of the lines that went,
     numbered from 0), ``n_lines``, ``n_removed_lines`` and ``n_repeated_chunks`` (a first occurrence
     included). The result does not depend on ``chunk_hash``, only the work does.
 
     A null text stays null and has no lines; an empty one stays empty. A repeated row is a later
-    occurrence of all its chunks. Other columns are ignored.
+    occurrence of all its chunks and passages. Other columns are ignored.
     """
     lines = F.split(F.col("text").cast("string"), "\n")
     suspects = _suspects(docs.select(row_key(), lines.alias("lines")), chunk_hash)
@@ -69,17 +79,17 @@ def remove_repeated_chunks(
     compared = marked.join(_first_occurrences(marked, lines), ROW_KEY, "left")
     judged = with_repeats(compared, rows_per_id(docs))
 
-    def suspects_except(spared: Column) -> Column:
+    def without(spans: Column, spared: Column) -> Column:
         none = F.array().cast("array<bigint>")
-        return F.array_except(F.coalesce("suspects", none), F.coalesce(spared, none))
+        return F.array_except(F.coalesce(spans, none), F.coalesce(spared, none))
 
     is_first_row = F.lit(keep_first) & (F.col("repeat_no") == 0)
     spared = F.when(is_first_row, F.col("firsts")).otherwise(F.col("singles"))
     decided = judged.select(
         doc_id_of(),
         lines.alias("lines"),
-        _unpacked(F.sort_array(suspects_except(spared))).alias("removed"),
-        F.size(suspects_except(F.col("singles"))).alias("n_repeated_chunks"),
+        _merged(without(let(lines, _chunks_and_windows), spared)).alias("removed"),
+        F.size(without(F.col("chunks"), F.col("singles"))).alias("n_repeated_chunks"),
     )
     remaining = F.array_join(pieces_outside(F.col("lines"), F.col("removed")), "\n")
     n_removed = F.aggregate("removed", F.lit(0), lambda n, x: n + x["end"] - x["start"])
@@ -93,47 +103,145 @@ def remove_repeated_chunks(
     )
 
 
-def _with_bytes(lines: Column, spans: Column) -> Column:
-    """Each chunk with the start and length of its span packed into one number.
+def _packed(within: Column, is_chunk: bool = False) -> Column:
+    """A span, and whether it is that of a chunk, as one number that sorts by the start.
 
     Spark subtracts arrays of numbers through a hash set, but arrays of structs pair by pair.
     """
+    start, end = within["start"].cast("bigint"), within["end"].cast("bigint")
+    return F.shiftleft(start, 32) + F.shiftleft(end, 1) + int(is_chunk)
+
+
+def _unpacked(packed: Column) -> Column:
+    start, end = F.shiftright(packed, 32), F.shiftright(packed % (1 << 32), 1)
+    return span(start.cast("int"), end.cast("int"))
+
+
+def _is_chunk(packed: Column) -> Column:
+    return packed % 2 == 1
+
+
+def _merged(packed: Column) -> Column:
+    """Sorted, disjoint spans over the same lines: those that share a line become one."""
+
+    def between_gaps(bounds: Column) -> Column:
+        starts, ends = bounds[0], bounds[1]
+        opening = F.filter(starts, lambda x, at: x >= F.coalesce(F.get(ends, at - 1), x))
+        closing = F.filter(ends, lambda x, at: x <= F.coalesce(F.get(starts, at + 1), x))
+        return F.zip_with(opening, closing, span)
 
-    def chunk(within: Column) -> Column:
-        packed = within["start"].cast("bigint") * _N_LENGTHS + within["end"] - within["start"]
-        joined = F.array_join(pieces_in(lines, within), "\n")
-        return F.struct(packed.alias("span"), joined.alias("chunk"))
+    def sorted_bounds(spans: Column) -> Column:
+        return F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
+
+    return let(let(F.transform(packed, _unpacked), sorted_bounds), between_gaps)
+
+
+def _line_pairs(lines: Column) -> Column:
+    """The packed spans from each line that has a word through the next such line."""
+
+    def pairs(worded: Column) -> Column:
+        later = positions(F.lit(1), F.size(worded))
+        return F.transform(later, lambda at: _packed(span(worded[at - 1], worded[at] + 1)))
+
+    line_nos = positions(F.lit(0), F.size(lines))
+    return let(F.filter(line_nos, lambda at: lines[at].rlike(WORD_PATTERN)), pairs)
+
+
+def _windows(lines: Column, run: Column) -> Column:
+    """The packed spans of the windows inside a run of lines.
+
+    A line counts for one word less than a window at most, so that every window has two lines.
+    """
 
-    return F.transform(spans, chunk)
+    def once_per_word(line_no: Column) -> Column:
+        n_words = F.regexp_count(lines[line_no], F.lit(WORD_PATTERN))
+        return F.array_repeat(line_no, F.least(n_words, F.lit(SHORT_RUN_WORDS)))
 
+    def slide(line_of: Column) -> Column:
+        def window(at: Column) -> Column:
+            return _packed(span(line_of[at], line_of[at + SHORT_RUN_WORDS] + 1))
 
-def _unpacked(spans: Column) -> Column:
-    def unpack(packed: Column) -> Column:
-        start = (packed / _N_LENGTHS).cast("int")
-        return span(start, start + (packed % _N_LENGTHS).cast("int"))
+        return F.transform(positions(F.lit(0), F.size(line_of) - SHORT_RUN_WORDS), window)
 
-    return F.transform(spans, unpack)
+    line_nos = positions(run["start"], run["end"])
+    return F.array_distinct(let(F.flatten(F.transform(line_nos, once_per_word)), slide))
+
+
+def _chunks_and_windows(lines: Column) -> Column:
+    """The packed spans to compare: the suspect ``chunks``, and the windows of suspect ``pairs``."""
+    windows = F.transform(_merged(F.col("pairs")), lambda run: _windows(lines, run))
+    return F.concat("chunks", F.flatten(windows))
 
 
 def _suspects(split: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
-    """Per document, the spans of the chunks whose hash occurs more than once."""
-    chunks = let(F.col("lines"), lambda lines: _with_bytes(lines, line_chunks(lines)))
-    exploded = split.select(ROW_KEY, F.inline(chunks))
-    places = checkpointed(exploded.withColumn("hash", chunk_hash(F.col("chunk"))).drop("chunk"))
+    """Per document, the packed spans of the ``chunks`` and ``pairs`` whose hash occurs again."""
+
+    def hashed(lines: Column) -> Column:
+        def hash_of(packed: Column) -> Column:
+            joined = F.array_join(let(_unpacked(packed), lambda x: pieces_in(lines, x)), "\n")
+            return F.xxhash64(chunk_hash(joined), _is_chunk(packed))
+
+        def with_hashes(spans: Column) -> Column:
+            return F.struct(spans.alias("span"), F.transform(spans, hash_of).alias("hash"))
+
+        chunks = F.transform(line_chunks(lines), lambda x: _packed(x, is_chunk=True))
+        return let(F.concat(chunks, _line_pairs(lines)), with_hashes)
+
+    stored = checkpointed(split.select(ROW_KEY, F.inline(F.array(let(F.col("lines"), hashed)))))
+    places = stored.select(ROW_KEY, F.inline(F.arrays_zip("span", "hash")))
     shared = group_stats(places, ["hash"], {}).where(F.col(GROUP_ROWS) > 1)
     counted = attach_group_stats(places, shared, ["hash"], ROW_KEY).where(F.col(GROUP_ROWS) > 1)
-    return counted.groupBy(ROW_KEY).agg(F.collect_set("span").alias("suspects"))
+    packed = F.col("span")
+    return counted.groupBy(ROW_KEY).agg(
+        F.collect_set(F.when(_is_chunk(packed), packed)).alias("chunks"),
+        F.collect_set(F.when(~_is_chunk(packed), packed)).alias("pairs"),
+    )
+
+
+def _with_bytes(marked: DataFrame, lines: Column) -> DataFrame:
+    """One row for each chunk and window to compare, with its packed ``span`` and its ``bytes``."""
+
+    def lots(split: Column) -> Column:
+        def lot(spans: Column) -> Column:
+            start = _unpacked(spans[0])["start"]
+            end = F.array_max(F.transform(spans, _unpacked)["end"])
+            covered = pieces_in(split, span(start, end))
+            return F.struct(spans.alias("spans"), start.alias("offset"), covered.alias("lines"))
+
+        def in_lots(spans: Column) -> Column:
+            parts = spans_between(F.array().cast("array<int>"), F.size(spans), SPANS_PER_LOT)
+            return F.transform(parts, lambda part: let(pieces_in(spans, part), lot))
+
+        return let(F.sort_array(_chunks_and_windows(split)), in_lots)
+
+    def joined(packed: Column) -> Column:
+        within = span(*(_unpacked(packed)[x] - F.col("offset") for x in ("start", "end")))
+        content = F.array_join(pieces_in(F.col("lines"), within), "\n")
+        return F.struct(packed.alias("span"), content.alias("bytes"))
+
+    suspected = marked.where(F.isnotnull("chunks"))
+    by_lot = suspected.select(ROW_KEY, "n_rows", F.inline(let(lines, lots)))
+    return by_lot.select(ROW_KEY, "n_rows", F.inline(F.transform("spans", joined)))
 
 
 def _first_occurrences(marked: DataFrame, lines: Column) -> DataFrame:
-    """Per document, the suspects that are the first with their bytes, and those that are alone."""
-    chunks = let(lines, lambda split: _with_bytes(split, _unpacked(F.col("suspects"))))
-    suspected = marked.where(F.isnotnull("suspects")).select(ROW_KEY, "n_rows", F.inline(chunks))
-    by_bytes = suspected.groupBy("chunk").agg(
-        F.min(F.struct(ROW_KEY, "span")).alias("first"), F.sum("n_rows").alias("n")
+    """Per document, the spans that overlap the first with their bytes, and those that are alone."""
+
+    def overlapping_first(spans: Column) -> Column:
+        first_end = _unpacked(F.array_min(spans))["end"]
+        return let(first_end, lambda end: F.filter(spans, lambda x: _unpacked(x)["start"] < end))
+
+    by_document = (
+        _with_bytes(marked, lines)
+        .groupBy(ROW_KEY, "bytes", _is_chunk(F.col("span")).alias("is_chunk"))
+        .agg(F.collect_list("span").alias("spans"), F.sum("n_rows").alias("n"))
+        .withColumn("spans", overlapping_first(F.col("spans")))
+    )
+    by_bytes = by_document.groupBy("bytes", "is_chunk").agg(
+        F.min(F.struct(ROW_KEY, "spans")).alias("first"), F.sum("n").alias("n")
     )
     return (
-        by_bytes.select("first.*", "n")
+        by_bytes.select(f"first.{ROW_KEY}", "n", F.explode("first.spans").alias("span"))
         .groupBy(ROW_KEY)
         .agg(
             F.collect_list("span").alias("firsts"),

@@ -1,13 +1,24 @@
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from innpick.llm.line_dedup import MAX_CHUNK_LINES, line_chunks, remove_repeated_chunks
 from tests.helpers import frame
-from tests.llm.corpora import DOCS, ODD_ROWS, bag, by_id, corpus, sentences, with_clashing_columns
+from tests.llm.corpora import (
+    DOCS,
+    ODD_ROWS,
+    bag,
+    by_id,
+    corpus,
+    sentences,
+    with_clashing_columns,
+    words,
+    words_of,
+)
 
 PASSAGE = sentences(100, 40)
 ROWS = [
@@ -22,8 +33,34 @@ def chunks_of(spark, *texts: str) -> list[list[range]]:
     return [[range(*span) for span in spans] for _, spans in found]
 
 
+def paragraphs(seed: int, *lengths: int) -> list[str]:
+    return [" ".join(words(1000 * seed + no, length)) for no, length in enumerate(lengths)]
+
+
+def repeated_passages(texts: list[list[str]], keep_first: bool) -> list[set[int]]:
+    """Per text, the lines in a repeated run of over 50 words that has two or more worded lines.
+
+    Runs of over 60 worded lines are not listed, since the shorter ones inside cover them.
+    """
+    places = defaultdict(list)
+    for text_no, lines in enumerate(texts):
+        counts = [len(words_of(line)) for line in lines]
+        worded = [no for no, count in enumerate(counts) if count]
+        for at, start in enumerate(worded):
+            for last in worded[at + 1 : at + 60]:
+                if sum(counts[start : last + 1]) > 50:
+                    places[tuple(lines[start : last + 1])].append((text_no, start, last + 1))
+    gone = [set() for _ in texts]
+    for found in places.values():
+        first_text, _, first_end = found[0]
+        for text_no, start, end in found:
+            if (text_no, start) >= (first_text, first_end) or len(found) > 1 and not keep_first:
+                gone[text_no].update(range(start, end))
+    return gone
+
+
 def brute_force(spark, rows, keep_first: bool) -> Counter:
-    """Compare the lines of every chunk with those of all others."""
+    """Compare the lines of every chunk and every passage with those of all others."""
     present = sorted((row for row in rows if row[1] is not None), key=lambda row: by_id(row[0]))
     cut = [
         (doc_id, text.split("\n"), spans)
@@ -31,8 +68,8 @@ def brute_force(spark, rows, keep_first: bool) -> Counter:
     ]
     counts = Counter(tuple(lines[x.start : x.stop]) for _, lines, spans in cut for x in spans)
     seen, result = set(), Counter(row for row in rows if row[1] is None)
-    for doc_id, lines, spans in cut:
-        gone = set()
+    in_passages = repeated_passages([lines for _, lines, _ in cut], keep_first)
+    for (doc_id, lines, spans), gone in zip(cut, in_passages):
         for span in spans:
             chunk = tuple(lines[span.start : span.stop])
             if chunk in seen or counts[chunk] > 1 and not keep_first:
@@ -53,6 +90,27 @@ def test_removals_are_those_of_brute_force(spark, as_if_large, keep_first, chunk
     assert bag(found, "doc_id", "text") == brute_force(spark, ROWS, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_overlapping_passages_go_as_by_brute_force(spark, keep_first):
+    draw, stock = random.Random(0), [*paragraphs(1, 1, 10, 25, 26, 49, 50, 120), "", " \t"]
+    rows = [(n, "\n".join(draw.choices(stock, k=draw.randint(1, 14)))) for n in range(80)]
+    found = remove_repeated_chunks(frame(spark, DOCS, *rows), keep_first)
+    assert bag(found, "doc_id", "text") == brute_force(spark, rows, keep_first)
+
+
+def test_a_passage_of_few_lines_goes_whole_amid_different_text(spark):
+    shapes = [*([27] * n for n in range(2, 7)), [25, 26], [1, 200], [30, 0, 0, 30, 2], [1] * 51]
+    texts, expected = [], []
+    for no, shape in enumerate(shapes):
+        for copy in range(4):
+            before, after = sentences(2 * len(texts), copy), sentences(2 * len(texts) + 1, 3)
+            texts.append("\n".join(before + paragraphs(no + 1, *shape) + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    found = sorted(remove_repeated_chunks(corpus(spark, *texts)).collect())
+    assert [row.text for row in found] == expected
+    assert [row.removed for row in found[1::4]] == [[(1, 1 + len(shape))] for shape in shapes]
+
+
 def test_a_passage_is_cut_alike_whatever_stands_before_it(spark):
     shifts = range(5)
     found = chunks_of(spark, *("\n".join([*sentences(n, n), *PASSAGE]) for n in shifts))
