@@ -1,4 +1,4 @@
-"""A two-class factorization machine over sets of features, fitted on a bounded table."""
+"""A two-class factorization machine over sets of features, fitted on a sparse table."""
 
 from __future__ import annotations
 
@@ -53,6 +53,8 @@ class FactorizationMachine:
             np.zeros(len(evidence), np.float32),
             random.normal(0, 0.05, (len(evidence), training.n_factors)).astype(np.float32),
         )
+        is_unseen = np.bincount(rows.flatten().to_numpy(), minlength=len(evidence)) == 0
+        machine.factors[is_unseen] = 0
         if len(rows):
             machine._descend(rows, labels, evidence, training, random)
         return machine
@@ -93,16 +95,29 @@ class FactorizationMachine:
     def _gradients(
         self, row_no: np.ndarray, features: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        present = np.zeros((len(labels), len(self.weights)), np.float32)
-        present[row_no, features] = 1
-        scale = _pair_scale(row_no, len(labels)).astype(np.float32)
-        summed = present @ self.factors
-        pairs = (summed**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)
-        logits = self.bias + present @ self.weights + pairs / 2 * scale
-        errors = ((sigmoid(logits) - labels) / len(labels)).astype(np.float32)
-        scaled = (errors * scale)[:, None]
-        by_factor = present.T @ (summed * scaled) - self.factors * (present.T @ scaled)
-        return errors.sum(keepdims=True), present.T @ errors, by_factor
+        """Of the bias, the weights and the factors; ``row_no`` must be ascending."""
+        counts, features = np.bincount(row_no, minlength=len(labels)), features.astype(np.intp)
+        starts = (np.cumsum(counts) - counts)[counts > 0]
+
+        def per_row(of_features: np.ndarray) -> np.ndarray:
+            sums = np.zeros(len(labels))
+            sums[counts > 0] = np.add.reduceat(of_features.take(features), starts)
+            return sums
+
+        def per_feature(of_rows: np.ndarray) -> np.ndarray:
+            sums = np.bincount(features, np.repeat(of_rows, counts), len(self.weights))
+            return sums.astype(np.float32)
+
+        scale = _pair_scale(row_no, len(labels))
+        summed = [per_row(factor) for factor in self.factors.T]
+        squares = np.einsum("ij,ij->i", self.factors, self.factors)
+        pairs = sum(x**2 for x in summed) - per_row(squares)
+        logits = self.bias + per_row(self.weights) + pairs / 2 * scale
+        errors = (sigmoid(logits) - labels) / len(labels)
+        by_factor = self.factors * per_feature(-errors * scale)[:, None]
+        for no, sums in enumerate(summed):
+            by_factor[:, no] += per_feature(sums * errors * scale)
+        return errors.sum(keepdims=True), per_feature(errors), by_factor
 
 
 class _Adam:

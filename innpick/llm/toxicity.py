@@ -6,7 +6,8 @@ the mention of a group, which no sum of single weights can state. All pairs are
 linear in the terms.
 
 A term is a run of letters and digits in lower case, or the first few characters of one, so that
-inflections of a word share what is learned about it. Only its presence counts.
+inflections of a word share what is learned about it. Only its presence counts. The most telling and
+the most common terms have a feature each, and all others share buckets by their hash.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from innpick.llm.scores import with_score
 from innpick.llm.words import Words, hashes, map_texts, offsets_of, positions_in, sorted_distinct
 
 TERM_BITS = 31
+SHARED_BUCKETS = 1 << 16
 STEM_LENGTHS = (5, 7)
 TERM_BREAK = r"[^\pL\pM\pN]+"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that the model knows, and the machine over them."""
+    """The sorted hashes of the terms with a feature of their own, and the machine over all."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -47,12 +49,13 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``labels`` of ``doc_id`` and ``label``, 1 for toxic and 0 for harmless.
 
-        At most ``max_rows`` labelled documents are used. Spark counts their terms and keeps at most
-        ``n_terms``, so the machine is fitted on a table of at most ``max_rows`` by ``n_terms``
-        flags. Without labels every text scores 0.5.
+        At most ``max_rows`` labelled documents are used. Spark counts their terms and gives at most
+        ``n_terms`` a feature of their own. Every other term counts through one of
+        :data:`SHARED_BUCKETS` further features. Without labels every text scores 0.5.
         """
         sample = labelled_sample(docs, labels, max_rows)
         terms, evidence = _chosen_terms(sample, n_terms)
+        evidence = np.pad(evidence, (0, SHARED_BUCKETS))
         present = map_texts(lambda texts: term_sets(texts, terms), "array<int>", F.col("text"))
         examples = sample.select("lot", "label", present.alias("terms")).toArrow().sort_by("lot")
         rows, is_toxic = examples["terms"].combine_chunks(), examples["label"].to_numpy() == 1
@@ -61,9 +64,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Append ``score``, the chance that the whole text is toxic, and ``predicted``.
 
-        A null or empty text scores like any without a known term. Rows are scored one by one from
-        their text alone, without a shuffle. Other columns pass through, unless an output column
-        has their name and replaces them.
+        A null or empty text scores like any without a term. Rows are scored one by one from their
+        text alone, without a shuffle. Other columns pass through, unless an output column has
+        their name and replaces them.
         """
         return with_score(docs, map_texts(self._logits, "double", F.col("text")))
 
@@ -72,12 +75,15 @@ class ToxicityModel:
 
 
 def term_sets(texts: pa.Array, known: np.ndarray | None = None) -> pa.ListArray:
-    """The distinct terms of each text: their hashes, or their places among the ``known`` hashes."""
+    """The distinct terms of each text: their hashes, or with ``known`` their features.
+
+    A term's feature is its place among the ``known`` hashes, or else a shared bucket after these.
+    """
     words = Words.of(texts)
     word_ids, terms = _terms_of(words.vocabulary)
     if known is not None:
-        terms = pc.index_in(terms, pa.array(known, pa.int64())).fill_null(-1).to_numpy()
-        word_ids, terms = word_ids[terms >= 0], terms[terms >= 0]
+        places = pc.index_in(terms, pa.array(known, pa.int64())).fill_null(-1).to_numpy()
+        terms = np.where(places >= 0, places, len(known) + terms % SHARED_BUCKETS)
     per_word = np.bincount(word_ids, minlength=len(words.vocabulary))
     found = terms[positions_in(offsets_of(per_word), words.ids)]
     pairs = sorted_distinct(np.repeat(words.text_no, per_word[words.ids]) << TERM_BITS | found)
@@ -101,10 +107,10 @@ def _terms_of(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chosen_terms(sample: DataFrame, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms for the machine, and for each the evidence that it goes with toxicity alone.
+    """The terms that get their own feature, and the evidence that each goes with toxicity alone.
 
     Half are those with the most evidence, a log-likelihood ratio. Half are the most common ones,
-    among which are the terms that mean nothing alone and much in a pair.
+    which would drown the other terms of a shared bucket.
     """
     n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (n_toxic + 1) / (n_rows + 2)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from innpick.llm.factorization import Training
 from innpick.llm.quality_classifier import CompressionClassifier, fit_curve
 from innpick.llm.samples import labelled_sample
 from innpick.llm.scores import sigmoid
-from innpick.llm.toxicity import ToxicityModel
+from innpick.llm.toxicity import ToxicityModel, term_sets
 from tests.helpers import frame, tuples
 from tests.llm.corpora import DOCS, ODD_ROWS, bag, corpus, prose, with_clashing_columns, words
 
@@ -64,6 +65,17 @@ def test_factors_learn_a_pair_that_weights_alone_cannot(spark):
     assert accuracy(spark, additive, unseen) < 0.8
 
 
+def test_a_pair_is_learned_of_terms_that_are_neither_telling_nor_the_most_common(spark):
+    def signed(seed: int) -> tuple[str, int]:
+        text, label = remark(seed)
+        return f"{text} Sent from my phone, so please excuse any typing mistakes.", label
+
+    model = fitted(spark, ToxicityModel, list(map(signed, range(1500))), n_terms=16)
+    of_pairs = term_sets(pa.array(["slimy dusty Martians Venusians"])).flatten()
+    assert not np.isin(of_pairs, model.terms).any()
+    assert accuracy(spark, model, list(map(signed, range(2000, 2300)))) > 0.97
+
+
 def test_an_insult_counts_at_the_end_of_a_long_text_and_length_alone_does_not(spark, toxicity):
     unseen = [insult(seed) for seed in range(1000, 1100)]
     unseen += [(prose(1, 3000), 0), (prose(1, 3000) + " you NITWITS, you (blockhead)", 1)]
