@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
-from innpick.operators import encoding, grouping
+import pytest
+
+from innpick.operators import encoding, grouping, layout
+from innpick.plans import feature_store, features, training
+from innpick.plans.cleaning import with_id_numbers
 from innpick.session import checkpointed
-from tests.helpers import assert_same_rows, shuffled_columns
+from innpick.sources.tables import Table
+from tests.helpers import assert_same_rows, frame, offers, shuffled_columns, tuples
+
+
+@pytest.fixture(scope="module")
+def shown(spark):
+    """Ten orders of four offers. Some prices are missing and some are 0."""
+    rows = (
+        {
+            "orderid": f"ORDER_{i // 4}",
+            "uid": f"USER_{i // 8}",
+            "roomid": f"ROOM_{i % 7}",
+            "orderlabel": int(i % 4 == 0),
+            "price_deduct": None if i % 9 == 0 else i % 11 * 10.1,
+            "returnvalue": i / 3,
+        }
+        for i in range(40)
+    )
+    return checkpointed(offers(spark, *rows))
 
 
 def test_rows_stay_in_place_for_the_rates_of_few_patterns(spark, as_if_large, monkeypatch):
@@ -17,3 +39,25 @@ def test_rows_stay_in_place_for_the_rates_of_few_patterns(spark, as_if_large, mo
     moved = encoding.add_model_inputs(rows, rates)
     assert any("seq" in columns for columns in shuffled_columns(moved))
     assert_same_rows(in_place.toArrow(), moved.toArrow())
+
+
+def test_packed_columns_come_back_unchanged(spark):
+    schema = "a float, seq long, b int, c double, d float, e long"
+    rows = frame(spark, schema, (0.1, 1, None, 0.1, float("inf"), 2**40), (None, 1, 7, 0.2, 1.5, 3))
+    moved = layout.by_seq(rows, 2, rows.columns)
+    assert (moved.dtypes, tuples(moved)) == (rows.dtypes, tuples(rows))
+
+
+def test_examples_take_one_shuffle_of_their_packed_inputs(
+    spark, shown, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(layout, "partitions_for", lambda n_rows: 2)
+    group_table = Table(spark, str(tmp_path))
+    data = training.prepare(shown, group_table)
+    monkeypatch.setattr(training, "checkpointed", lambda rows: rows)
+    shuffled = shuffled_columns(data.examples)
+    assert sum("orderlabel" in columns for columns in shuffled) == 1
+    assert not {"features", "user_avgprice", "price_diff_ordermin"} & set().union(*shuffled)
+    groups = group_table.read().drop("inputs_hash")
+    joined = feature_store.attach_by_seq(with_id_numbers(shown), groups)
+    assert tuples(data.rows.drop("side")) == tuples(features.featurize(joined, data.recipe))
