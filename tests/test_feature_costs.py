@@ -52,12 +52,19 @@ def test_packed_columns_come_back_unchanged(spark):
     assert (moved.dtypes, tuples(moved)) == (rows.dtypes, tuples(rows))
 
 
+@pytest.mark.parametrize(
+    "options",
+    [
+        {},
+        {"train_share": 1},
+    ],
+)
 def test_examples_take_one_shuffle_of_their_packed_inputs(
-    spark, shown, tmp_path, as_if_large, monkeypatch
+    spark, shown, tmp_path, as_if_large, monkeypatch, options
 ):
     monkeypatch.setattr(layout, "partitions_for", lambda n_rows: 2)
     group_table = Table(spark, str(tmp_path))
-    data = training.prepare(shown, group_table)
+    data = training.prepare(shown, group_table, **options)
     monkeypatch.setattr(training, "checkpointed", lambda rows: rows)
     shuffled = shuffled_columns(data.examples)
     assert sum("orderlabel" in columns for columns in shuffled) == 1
