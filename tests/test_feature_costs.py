@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from innpick.operators import encoding, grouping, layout
 from innpick.plans import feature_store, features, training
 from innpick.plans.cleaning import cleaned, with_id_numbers
-from innpick.session import checkpointed
+from innpick.session import METHOD_LIMIT, checkpointed, short_methods
 from innpick.sources.tables import Table, staged
-from tests.helpers import assert_same_rows, frame, offers, shuffled_columns, tuples
+from tests.helpers import assert_same_rows, final_plan, frame, offers, shuffled_columns, tuples
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +127,34 @@ def test_saved_and_staged_tables_are_compressed_with_zstandard(spark, tmp_path):
 def test_neighbouring_offers_are_written_to_the_same_file(shown, tmp_path, as_if_large):
     table = features.build_training_features(shown, str(tmp_path))
     assert [size for _, size in table.groupBy(F.input_file_name()).count().collect()] == [40]
+
+
+def test_inputs_stay_packed_while_they_are_sorted(spark, shown, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(layout, "partitions_for", lambda n_rows: 2)
+    data = training.prepare(shown, Table(spark, str(tmp_path)))
+    sorts = re.findall(r"\) Sort(?: .*)?\nInput \[\d+\]: (.*)", final_plan(data.rows))
+    sorted_columns = set(re.findall(r"(\w+)#", " ".join(sorts)))
+    assert "orderlabel" in sorted_columns
+    assert not {"discount_ratio", "price_diff_ordermin"} & sorted_columns
+
+
+def test_the_split_takes_its_order_numbers_from_the_group_table(
+    spark, shown, tmp_path, monkeypatch
+):
+    expected = [(seq, "train" if seq <= 28 else "holdout") for seq in range(1, 41)]
+    assert sorted(tuples(training.prepare(shown, None).rows.select("seq", "side"))) == expected
+    monkeypatch.setattr(training, "staged", lambda rows: pytest.fail("ids were parsed again"))
+    data = training.prepare(shown, Table(spark, str(tmp_path)))
+    assert sorted(tuples(data.rows.select("seq", "side"))) == expected
+
+
+def test_the_limit_on_methods_is_temporary_and_yields_to_the_session(spark):
+    session = spark.newSession()
+    session.conf.unset(METHOD_LIMIT)
+    with short_methods(session):
+        assert session.conf.get(METHOD_LIMIT) == "8000"
+    assert session.conf.get(METHOD_LIMIT, None) is None
+    session.conf.set(METHOD_LIMIT, "9000")
+    with short_methods(session):
+        assert session.conf.get(METHOD_LIMIT) == "9000"
+    assert session.conf.get(METHOD_LIMIT) == "9000"
