@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from innpick.models import stacking
 from innpick.operators import encoding, grouping, layout
 from innpick.plans import feature_store, features, training
 from innpick.plans.cleaning import cleaned, with_id_numbers
+from innpick.queries import models
 from innpick.session import METHOD_LIMIT, checkpointed, short_methods
 from innpick.sources.tables import Table, staged
 from tests.helpers import assert_same_rows, final_plan, frame, offers, shuffled_columns, tuples
@@ -158,3 +160,39 @@ def test_the_limit_on_methods_is_temporary_and_yields_to_the_session(spark):
     with short_methods(session):
         assert session.conf.get(METHOD_LIMIT) == "9000"
     assert session.conf.get(METHOD_LIMIT) == "9000"
+
+
+@pytest.fixture
+def short_runs(monkeypatch):
+    """Lay even a few rows out over three partitions, in runs of eight."""
+    monkeypatch.setattr(layout, "partitions_for", lambda n_rows: 3)
+    monkeypatch.setattr(layout, "RUN_LENGTH", 8)
+
+
+@pytest.fixture
+def fitted_runs(spark, shown, tmp_path, as_if_large, short_runs, monkeypatch):
+    """A function that gives the (run, partition) pairs of the rows that a stacking query fits."""
+
+    def places(query) -> set[tuple]:
+        fitted = []
+        monkeypatch.setattr(stacking, "fit_stack", lambda examples, *_: fitted.append(examples))
+        shown.write.parquet(f"{tmp_path}/train_offers.parquet")
+        query(spark, str(tmp_path))
+        parts = (rows.selectExpr("seq DIV 8", "spark_partition_id()") for rows in fitted)
+        return {place for part in parts for place in tuples(part)}
+
+    return places
+
+
+def test_examples_in_runs_are_the_same_examples(spark, shown, tmp_path, as_if_large, short_runs):
+    table = Table(spark, str(tmp_path))
+    scattered, in_runs = (training.prepare(shown, table, 1, in_runs=x) for x in (False, True))
+    assert sorted(in_runs.examples.collect()) == sorted(scattered.examples.collect())
+    with pytest.raises(ValueError, match="no holdout"):
+        training.prepare(shown, table, in_runs=True)
+
+
+def test_folds_are_stacked_on_examples_that_keep_neighbours_together(fitted_runs):
+    places = fitted_runs(models.stack_logistic_out_of_fold)
+    assert sorted(run for run, _ in places) == list(range(6))
+    assert len({partition for _, partition in places}) > 1
