@@ -196,3 +196,9 @@ def test_folds_are_stacked_on_examples_that_keep_neighbours_together(fitted_runs
     places = fitted_runs(models.stack_logistic_out_of_fold)
     assert sorted(run for run, _ in places) == list(range(6))
     assert len({partition for _, partition in places}) > 1
+
+
+def test_the_whole_stack_is_fitted_on_examples_that_keep_neighbours_together(fitted_runs):
+    places = fitted_runs(models.stack_logistic)
+    assert sorted(run for run, _ in places) == list(range(6))
+    assert len({partition for _, partition in places}) > 1
