@@ -202,3 +202,28 @@ def test_the_whole_stack_is_fitted_on_examples_that_keep_neighbours_together(fit
     places = fitted_runs(models.stack_logistic)
     assert sorted(run for run, _ in places) == list(range(6))
     assert len({partition for _, partition in places}) > 1
+
+
+def test_a_models_group_features_move_the_rows_once(
+    spark, shown, tmp_path, as_if_large, short_runs, monkeypatch
+):
+    table = Table(spark, str(tmp_path))
+    monkeypatch.setattr(table, "replace", lambda rows: rows)
+    shuffled = shuffled_columns(feature_store.model_group_features(cleaned(shown), table).rows)
+    assert sum("seq" in columns for columns in shuffled) == 1
+
+
+def test_statistics_sent_to_runs_serve_hot_groups_null_keys_and_repeats(spark, as_if_large):
+    rows = spark.range(120_000).selectExpr(
+        "nullif(id DIV 2, 5) AS seq",
+        "IF(id % 4 > 0, 0, nullif(id % 1000, 8)) AS key",
+        "nullif(id % 3, 1) AS part",
+        "nullif(string(id % 7), '2') AS other",
+    )
+    families = [
+        grouping.GroupFeatures(keys, {f"_sum{i}": "sum(seq)"}, {f"rest{i}": f"_sum{i} - seq"})
+        for i, keys in enumerate([("key",), ("key", "part"), ("other",)])
+    ]
+    found = checkpointed(grouping.add_group_features(rows, families, in_runs=True))
+    assert_same_rows(found.toArrow(), grouping.add_group_features(rows, families).toArrow())
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 30_000
