@@ -227,3 +227,19 @@ def test_statistics_sent_to_runs_serve_hot_groups_null_keys_and_repeats(spark, a
     found = checkpointed(grouping.add_group_features(rows, families, in_runs=True))
     assert_same_rows(found.toArrow(), grouping.add_group_features(rows, families).toArrow())
     assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 30_000
+
+
+def test_flags_travel_as_bits_and_come_back_unchanged(spark):
+    flags = {f"flag{i}": f"pmod(hash(id, {i}), 2) AS flag{i}" for i in range(40)}
+    rows = spark.range(50).selectExpr("id AS seq", "int(nullif(id, 3)) AS code", *flags.values())
+    packed, restored = layout.pack(rows, rows.columns, "own", flags)
+    assert [kind for _, kind in packed.dtypes] == ["bigint", "int", "int", "array<int>"]
+    unpacked = checkpointed(packed).selectExpr(*(restored.get(x, x) for x in rows.columns))
+    assert_same_rows(unpacked.toDF(*rows.columns).toArrow(), rows.toArrow())
+
+
+def test_derived_inputs_need_no_array_of_ints(spark, shown, tmp_path, as_if_large, short_runs):
+    derived_only = training.InputChoices(raw_inputs=())
+    data = training.prepare(shown, Table(spark, str(tmp_path)), 1, derived_only)
+    shuffled = shuffled_columns(data.rows.select(*data.inputs))
+    assert {"_seq", "_own_flags0", "_own_floats"} in shuffled
